@@ -6,11 +6,18 @@ folder of the shared checkpoint root and return what they read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hashtally.operators import authors, daily, mentions, quality, records, reports
+from hashtally.plans import counts, export, loads, resumable, run, storage
+from hashtally.schemas import TWEET_COLUMNS, TWEET_SCHEMA
+from hashtally.session import run_folder
 from hashtally.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def _tweets(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "tweets")
@@ -224,3 +231,109 @@ def quarantine_bad_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def input_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     return records.input_file_audit(_files(spark, folder))
+
+
+# Loads, tables and exports ---------------------------------------------------------
+#
+# Each run writes under a new folder of the shared checkpoint root and returns what it
+# reads back.  A load that rejects its input returns its table as the fresh run left
+# it: empty, with the table's columns.
+
+
+def _empty(spark: SparkSession, schema) -> DataFrame:
+    return spark.createDataFrame([], schema)
+
+
+def write_tweets_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The tweets table rewritten with one partition per UTC day, read back."""
+    path = loads.write_tweets_by_day(_tweets(spark, folder), run_folder(spark, "write_tweets_by_day"))
+    return storage.read_version(spark, path).select(*TWEET_COLUMNS, "day")
+
+
+def load_tweets(spark: SparkSession, folder: str) -> DataFrame:
+    """All landing files loaded into the tweets table; any bad input rejects the load."""
+    try:
+        path = loads.load_tweets(_files(spark, folder), run_folder(spark, "load_tweets"))
+    except loads.LoadRejected as rejected:
+        log.warning("load rejected: %s", rejected)
+        return _empty(spark, TWEET_SCHEMA.add("day", "date"))
+    return storage.read_version(spark, path).select(*TWEET_COLUMNS, "day")
+
+
+def load_tweets_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Good landing records loaded with their file path; bad ones quarantined."""
+    versions = loads.load_tweets_quarantine(_files(spark, folder), run_folder(spark, "load_tweets_quarantine"))
+    return storage.read_version(spark, versions["tweets"]).select(*TWEET_COLUMNS, "day", "path")
+
+
+def resumable_file_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing files loaded chunk by chunk with a commit log, each file exactly once."""
+    root = run_folder(spark, "resumable_file_load")
+    resumable.resume_file_load(_files(spark, folder), root)
+    return resumable.loaded_tweets(spark, root)
+
+
+def merge_tweet_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The tweets table with the latest valid delivery of each post id merged in."""
+    path = loads.merge_tweet_records(_tweets(spark, folder), _records(spark, folder),
+                                     run_folder(spark, "merge_tweet_records"))
+    return storage.read_version(spark, path).select(*TWEET_COLUMNS)
+
+
+def refresh_hashtag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The counts table replaced by fresh counts stamped with the run time."""
+    path = counts.refresh_hashtag_counts(_tweets(spark, folder), run_folder(spark, "refresh_hashtag_counts"))
+    return storage.read_version(spark, path).select(*counts.COUNTS_COLUMNS)
+
+
+def incremental_hashtag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored counts (latest run per tag) upserted with all delivery records."""
+    path = counts.incremental_hashtag_counts(_prior(spark, folder), _records(spark, folder),
+                                             run_folder(spark, "incremental_hashtag_counts"))
+    return storage.read_version(spark, path).select(*counts.COUNTS_COLUMNS)
+
+
+def dedupe_prior_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The counts table repaired to each tag's latest run."""
+    path = counts.repaired_counts(_prior(spark, folder), run_folder(spark, "dedupe_prior_counts"))
+    return storage.read_version(spark, path).select(*counts.COUNTS_COLUMNS)
+
+
+def export_top_hashtags(spark: SparkSession, folder: str) -> DataFrame:
+    """The top-50 search documents as written: ``rank, hashtag, count``."""
+    fresh = mentions.hashtag_counts(_tweets(spark, folder))
+    path, n = export.export_top_hashtags(fresh, run_folder(spark, "export_top_hashtags"))
+    log.info("exported %d documents", n)
+    return export.ranked_documents(export.read_documents(spark, path))
+
+
+def export_counts_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The top 50 rows of the stored counts table as written, duplicates included."""
+    path, _ = export.export_counts_table(_prior(spark, folder), run_folder(spark, "export_counts_table"))
+    return export.ranked_documents(export.read_documents(spark, path))
+
+
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The four dashboard views rebuilt from the export; returns the data table."""
+    root = run_folder(spark, "dashboard_refresh")
+    path, _ = export.export_top_hashtags(mentions.hashtag_counts(_tweets(spark, folder)), root)
+    views = export.refresh_dashboard(export.read_documents(spark, path), root)
+    return storage.read_version(spark, views["data_table"]).select("hashtag", "count", "percentage")
+
+
+def full_hashtag_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Load, count and export in order; the exported documents, or none on failure."""
+    report = run.full_run(_files(spark, folder), run_folder(spark, "full_hashtag_run"))
+    log.info("run %s at stage %s: %s", "succeeded" if report.succeeded else "failed",
+             report.stage, report.message or f"{report.documents} documents")
+    if not report.succeeded:
+        return _empty(spark, "rank int, hashtag string, count int")
+    return export.ranked_documents(export.read_documents(spark, report.versions["export"]))
+
+
+def hashtag_counts_for_days(spark: SparkSession, folder: str,
+                            from_day: str = "2025-03-01", to_day: str = "2025-03-07") -> DataFrame:
+    """Counts over posts of a day range, reading only those days' partitions."""
+    path = loads.write_tweets_by_day(_tweets(spark, folder), run_folder(spark, "hashtag_counts_for_days"))
+    table = storage.read_version(spark, path)
+    return mentions.counts_for_days(table, from_day, to_day)

@@ -73,6 +73,16 @@ def counts_by_source(tweets: DataFrame) -> DataFrame:
     )
 
 
+def counts_for_days(table: DataFrame, from_day: str, to_day: str) -> DataFrame:
+    """``hashtag, count`` over posts whose ``day`` lies in ``[from_day, to_day]``.
+
+    On a table partitioned by ``day`` the filter prunes partitions, so only those days'
+    files are read.
+    """
+    in_range = F.col("day").between(F.lit(from_day).cast("date"), F.lit(to_day).cast("date"))
+    return hashtag_counts(table.where(in_range))
+
+
 def total_mentions(tweets: DataFrame) -> DataFrame:
     """Exactly one row: ``mentions, hashtags, posts`` (posts having any mention).
 
@@ -117,6 +127,11 @@ TOTAL_MENTIONS_SQL = MENTIONS_CTE_SQL + """
 SELECT count(*) AS mentions, count(DISTINCT hashtag) AS hashtags, count(DISTINCT post_no) AS posts
 FROM mentions
 """
+HASHTAG_COUNTS_FOR_DAYS_SQL = MENTIONS_CTE_SQL.replace(
+    "SELECT row_number() OVER () AS post_no, * FROM tweets",
+    "SELECT row_number() OVER () AS post_no, * FROM tweets "
+    "WHERE CAST(date AS DATE) BETWEEN DATE '2025-03-01' AND DATE '2025-03-07'",
+) + "SELECT hashtag, count FROM counts"
 MENTIONS_PER_POST_HISTOGRAM_SQL = MENTIONS_CTE_SQL + """
 SELECT CAST(n AS INTEGER) AS mentions, count(*) AS posts FROM per_post GROUP BY n
 """

@@ -4,6 +4,7 @@ import pytest
 
 from hashtally import jobs
 from hashtally.operators import authors, daily, mentions, quality, records, reports
+from hashtally.plans import export, loads
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
@@ -46,6 +47,13 @@ CASES = {
     "record_error_summary": records.RECORD_ERROR_SUMMARY_SQL,
     "late_records": records.LATE_RECORDS_SQL,
     "redelivered_records": records.REDELIVERED_RECORDS_SQL,
+    "write_tweets_by_day": loads.WRITE_TWEETS_BY_DAY_SQL,
+    "merge_tweet_records": loads.MERGE_TWEET_RECORDS_SQL,
+    "dedupe_prior_counts": quality.DEDUPE_PRIOR_COUNTS_SQL,
+    "export_top_hashtags": mentions.TOP_50_HASHTAGS_SQL,
+    "export_counts_table": export.EXPORT_COUNTS_TABLE_SQL,
+    "dashboard_refresh": reports.HASHTAG_SHARE_TOP50_SQL,
+    "hashtag_counts_for_days": mentions.HASHTAG_COUNTS_FOR_DAYS_SQL,
 }
 
 
