@@ -1,19 +1,22 @@
 """Hashtag extraction from the two tag sources of a post.
 
-Both sources are matched case-insensitively: a tag is the lower-cased form of a run of
-characters whose lower case is ``a-z``, ``0-9`` or ``_``.  Lower-casing follows Unicode,
-except that dotted capital I becomes a plain ``i`` (Unicode would add a combining dot,
-which would end the tag).  Besides ASCII letters, only two characters lower-case into
-that alphabet: dotted capital I (U+0130) and the Kelvin sign (U+212A, to ``k``).  So the
-patterns below match the original text, and each match keeps its original spelling.
+Both sources are lower-cased first (Unicode lower case, except that dotted capital I
+becomes a plain ``i``; Unicode would add a combining dot, which would end the tag).
 
 * list source: the ``hashtags`` column holds a list literal such as ``['One', 'Two']``;
-  every single-quoted run counts, unless the column is NULL or exactly ``[]``.
-* text source: every run directly after a ``#`` in ``text``.  No word boundary is needed,
-  so ``a#dd``, ``##ee`` and the entity ``&#39;`` all match; a hyphen or any other
-  character ends a tag.
+  every single-quoted run of ``a-z``, ``0-9`` or ``_`` counts, unless the column is NULL
+  or exactly ``[]``.
+* text source: every maximal run of those characters directly after a ``#`` in
+  ``text``.  No word boundary is needed, so ``a#dd``, ``##ee`` and the entity ``&#39;``
+  all match; a hyphen or any other character ends a tag.
 
 Tags shorter than two characters are dropped.  A tag in both sources counts twice.
+
+The expressions avoid lambdas, which Spark evaluates outside generated code, and never
+lower-case a whole text: the patterns match the original characters, and only the
+matched tags are folded.  Each pattern's second alternative consumes a one-character tag
+without capturing it, so the matches (and where each next match starts) are those of
+the plain pattern, and the empty captures are then removed.
 """
 
 from __future__ import annotations
@@ -21,13 +24,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters whose lower case is a tag character: ASCII letters, digits, underscore,
-# dotted capital I and the Kelvin sign.
-TAG_CHARS = "A-Za-z0-9_İK"
-# A quoted item of the tag-list literal.
-LIST_TAG_PATTERN = f"'([{TAG_CHARS}]+)'"
-# A tag in the post text.
-TEXT_TAG_PATTERN = f"#([{TAG_CHARS}]+)"
+# Besides ASCII letters only two characters lower-case into the tag alphabet: dotted
+# capital I (U+0130) and the Kelvin sign (U+212A, to k).  Matching this class in the
+# original text finds exactly the runs that the lower-cased text would give.
+TAG_CHARS = "A-Za-z0-9_\u0130\u212a"
+# A quoted item of the tag-list literal: two or more tag characters, or one (dropped).
+LIST_TAG_PATTERN = f"'([{TAG_CHARS}]{{2,}})'|'[{TAG_CHARS}]'"
+# A tag in the post text: a maximal run after '#', two or more characters, or one.
+TEXT_TAG_PATTERN = f"#([{TAG_CHARS}]{{2,}})|#[{TAG_CHARS}]"
+# Tags never contain this, so joined tags can be lower-cased at once and split again.
+_JOIN = ","
 # The shortest tag that counts.
 MIN_TAG_LENGTH = 2
 # The list literal of a post without tags.
@@ -39,36 +45,37 @@ TEXT = "text"
 
 def fold_case(col: Column) -> Column:
     """Unicode lower case, with dotted capital I folded to a plain i."""
-    return F.lower(F.translate(col, "İ", "i"))
-
-
-def _keep_long(tags: Column) -> Column:
-    return F.filter(tags, lambda t: F.length(t) >= MIN_TAG_LENGTH)
+    return F.lower(F.translate(col, "\u0130", "i"))
 
 
 def _empty() -> Column:
     return F.array().cast("array<string>")
 
 
+def _extract(text: Column, pattern: str) -> Column:
+    return F.array_remove(F.regexp_extract_all(text, F.lit(pattern), 1), "")
+
+
+def _folded(spellings: Column) -> Column:
+    """Lower-case every element: one short string is folded instead of the whole text."""
+    joined = fold_case(F.array_join(spellings, _JOIN))
+    return F.array_remove(F.split(joined, _JOIN), "")
+
+
 def list_tags(hashtags: Column) -> Column:
     """Tags of the list source, in order, as ``array<string>``; empty when it has none."""
-    found = F.transform(
-        F.regexp_extract_all(hashtags, F.lit(LIST_TAG_PATTERN), 1), fold_case
-    )
     present = hashtags.isNotNull() & (hashtags != EMPTY_TAG_LIST)
-    return F.when(present, _keep_long(found)).otherwise(_empty())
+    return F.when(present, _folded(_extract(hashtags, LIST_TAG_PATTERN))).otherwise(_empty())
 
 
 def text_spellings(text: Column) -> Column:
     """Original spellings of the text-source tags, in order; empty when it has none."""
-    found = F.regexp_extract_all(text, F.lit(TEXT_TAG_PATTERN), 1)
-    kept = F.filter(found, lambda s: F.length(s) >= MIN_TAG_LENGTH)
-    return F.when(text.isNotNull(), kept).otherwise(_empty())
+    return F.coalesce(_extract(text, TEXT_TAG_PATTERN), _empty())
 
 
 def text_tags(text: Column) -> Column:
     """Tags of the text source, in order, as ``array<string>``; empty when it has none."""
-    return F.transform(text_spellings(text), fold_case)
+    return _folded(text_spellings(text))
 
 
 def all_tags(text: Column, hashtags: Column) -> Column:
@@ -76,21 +83,9 @@ def all_tags(text: Column, hashtags: Column) -> Column:
     return F.concat(list_tags(hashtags), text_tags(text))
 
 
-def sourced_tags(text: Column, hashtags: Column) -> Column:
-    """Every mention as ``struct(source, hashtag)``, ready for one explode."""
-
-    def tagged(source: str):
-        return lambda t: F.struct(F.lit(source).alias("source"), t.alias("hashtag"))
-
-    return F.concat(
-        F.transform(list_tags(hashtags), tagged(LIST)),
-        F.transform(text_tags(text), tagged(TEXT)),
-    )
-
-
 def tag_set(text: Column, hashtags: Column) -> Column:
     """The distinct tags of a post from both sources, sorted ascending."""
-    return F.array_sort(F.array_distinct(all_tags(text, hashtags)))
+    return F.sort_array(F.array_distinct(all_tags(text, hashtags)))
 
 
 # Reference SQL (DuckDB) for the mentions of the ``tweets`` table, used by the tests to

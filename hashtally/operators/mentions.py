@@ -12,17 +12,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashtally.functions.hashtags import MENTIONS_CTE_SQL, all_tags, sourced_tags, tag_set
+from hashtally.functions.hashtags import LIST, MENTIONS_CTE_SQL, TEXT, all_tags, list_tags, tag_set, text_tags
 from hashtally.operators.ranking import by_count, global_rank, top_k
 
 
 def mentions(posts: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per mention: the ``keep`` columns, ``source`` and ``hashtag``."""
+    """One row per mention: the ``keep`` columns, ``source`` and ``hashtag``.
+
+    The list tags come first in each post's array, so a mention's position tells its
+    source; one explode serves both sources.
+    """
     keep = keep or []
-    exploded = posts.select(
-        *keep, F.explode(sourced_tags(F.col("text"), F.col("hashtags"))).alias("m")
+    arrays = posts.select(
+        *keep,
+        F.size(list_tags(F.col("hashtags"))).alias("_n_list"),
+        F.concat(list_tags(F.col("hashtags")), text_tags(F.col("text"))).alias("_tags"),
     )
-    return exploded.select(*keep, "m.source", "m.hashtag")
+    exploded = arrays.select(*keep, "_n_list", F.posexplode("_tags").alias("_pos", "hashtag"))
+    source = F.when(F.col("_pos") < F.col("_n_list"), F.lit(LIST)).otherwise(F.lit(TEXT))
+    return exploded.select(*keep, source.alias("source"), "hashtag")
 
 
 def tags_only(posts: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -86,16 +94,21 @@ def counts_for_days(table: DataFrame, from_day: str, to_day: str) -> DataFrame:
 def total_mentions(tweets: DataFrame) -> DataFrame:
     """Exactly one row: ``mentions, hashtags, posts`` (posts having any mention).
 
-    One scan and one aggregate: each post's tags are exploded with their positions, so
-    a post with mentions contributes exactly one row at position 0.
+    One scan: each post's tags are exploded with their positions, so a post with
+    mentions contributes exactly one row at position 0.  Counting per tag first keeps
+    the shuffle to one partial row per tag and task; the totals are then summed over
+    the tags.
     """
     exploded = tweets.select(
-        F.posexplode_outer(all_tags(F.col("text"), F.col("hashtags"))).alias("pos", "hashtag")
+        F.posexplode(all_tags(F.col("text"), F.col("hashtags"))).alias("pos", "hashtag")
+    )
+    per_tag = exploded.groupBy("hashtag").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("pos") == 0).alias("first")
     )
-    return exploded.agg(
-        F.count("hashtag").alias("mentions"),
-        F.count_distinct("hashtag").alias("hashtags"),
-        F.count_if(F.col("pos") == 0).alias("posts"),
+    return per_tag.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("mentions"),
+        F.count(F.lit(1)).alias("hashtags"),
+        F.coalesce(F.sum("first"), F.lit(0)).cast("long").alias("posts"),
     )
 
 

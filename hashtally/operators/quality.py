@@ -51,8 +51,8 @@ def list_text_disagreement(tweets: DataFrame) -> DataFrame:
     )
     diff = both.select(
         "id",
-        F.array_sort(F.array_except("l", "t")).alias("list_only"),
-        F.array_sort(F.array_except("t", "l")).alias("text_only"),
+        F.sort_array(F.array_except("l", "t")).alias("list_only"),
+        F.sort_array(F.array_except("t", "l")).alias("text_only"),
     )
     return diff.where((F.size("list_only") > 0) | (F.size("text_only") > 0))
 
