@@ -10,7 +10,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hashtally.operators import authors, daily, mentions, quality, records, reports
+from hashtally.operators import approximate, authors, daily, mentions, quality, records, reports
 from hashtally.plans import counts, export, loads, resumable, run, storage
 from hashtally.schemas import TWEET_COLUMNS, TWEET_SCHEMA
 from hashtally.session import run_folder
@@ -337,3 +337,36 @@ def hashtag_counts_for_days(spark: SparkSession, folder: str,
     path = loads.write_tweets_by_day(_tweets(spark, folder), run_folder(spark, "hashtag_counts_for_days"))
     table = storage.read_version(spark, path)
     return mentions.counts_for_days(table, from_day, to_day)
+
+
+# Approximate answers -------------------------------------------------------------
+
+
+def hashtag_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tag, the case spellings used in post texts and how often each occurs."""
+    return mentions.hashtag_spellings(_tweets(spark, folder))
+
+
+def approx_distinct_hashtags(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_distinct_hashtags(_tweets(spark, folder))
+
+
+def approx_distinct_users_per_hashtag(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_distinct_users_per_hashtag(_tweets(spark, folder))
+
+
+def approx_favorites_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_favorites_quantiles(_tweets(spark, folder))
+
+
+def approx_top_hashtags(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_top_hashtags(_tweets(spark, folder), 50)
+
+
+def sampled_hashtag_share(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.sampled_hashtag_share(_tweets(spark, folder))
+
+
+def follower_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact nearest-rank percentiles of follower counts, one profile per author."""
+    return authors.follower_percentiles(_tweets(spark, folder))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hashtally.functions.hashtags import MENTIONS_CTE_SQL
 from hashtally.operators.mentions import distinct_tags_per_post, mention_count, tags_only
-from hashtally.operators.ranking import by_count, top_k, top_k_per_group
+from hashtally.operators.ranking import by_count, nearest_rank_quantiles, top_k, top_k_per_group
 from hashtally.schemas import PROFILE_COLUMNS
 
 # Posts more than this far apart start a new session; exactly this far stays in it.
@@ -216,3 +216,10 @@ SELECT hashtag, count(*) FILTER (WHERE NOT coalesce(is_retweet, false)) AS origi
        count(*) FILTER (WHERE is_retweet) AS retweet_mentions
 FROM mentions GROUP BY hashtag
 """
+
+
+def follower_percentiles(tweets: DataFrame) -> DataFrame:
+    """``authors, p50, p90, p99`` of follower counts over one profile per author."""
+    profiles = latest_user_profile(tweets).select("user_followers")
+    q = nearest_rank_quantiles(profiles, "user_followers", {"p50": 50, "p90": 90, "p99": 99})
+    return q.select(F.col("n").alias("authors"), "p50", "p90", "p99")

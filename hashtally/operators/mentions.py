@@ -12,7 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashtally.functions.hashtags import LIST, MENTIONS_CTE_SQL, TEXT, all_tags, list_tags, tag_set, text_tags
+from hashtally.functions.hashtags import (
+    LIST,
+    MENTIONS_CTE_SQL,
+    TEXT,
+    all_tags,
+    fold_case,
+    list_tags,
+    tag_set,
+    text_spellings,
+    text_tags,
+)
 from hashtally.operators.ranking import by_count, global_rank, top_k
 
 
@@ -91,6 +101,13 @@ def counts_for_days(table: DataFrame, from_day: str, to_day: str) -> DataFrame:
     return hashtag_counts(table.where(in_range))
 
 
+def hashtag_spellings(tweets: DataFrame) -> DataFrame:
+    """``hashtag, spelling, mentions``: the case spellings of each tag in post texts."""
+    spelled = tweets.select(F.explode(text_spellings(F.col("text"))).alias("spelling"))
+    tagged = spelled.select(fold_case(F.col("spelling")).alias("hashtag"), "spelling")
+    return tagged.groupBy("hashtag", "spelling").agg(F.count(F.lit(1)).alias("mentions"))
+
+
 def total_mentions(tweets: DataFrame) -> DataFrame:
     """Exactly one row: ``mentions, hashtags, posts`` (posts having any mention).
 
@@ -145,6 +162,12 @@ HASHTAG_COUNTS_FOR_DAYS_SQL = MENTIONS_CTE_SQL.replace(
     "SELECT row_number() OVER () AS post_no, * FROM tweets "
     "WHERE CAST(date AS DATE) BETWEEN DATE '2025-03-01' AND DATE '2025-03-07'",
 ) + "SELECT hashtag, count FROM counts"
+HASHTAG_SPELLINGS_SQL = """
+SELECT lower(replace(s, '\u0130', 'i')) AS hashtag, s AS spelling, count(*) AS mentions
+FROM tweets, unnest(regexp_extract_all(text, '#([A-Za-z0-9_\u0130\u212a]+)', 1)) AS u(s)
+WHERE text IS NOT NULL AND length(s) >= 2
+GROUP BY ALL
+"""
 MENTIONS_PER_POST_HISTOGRAM_SQL = MENTIONS_CTE_SQL + """
 SELECT CAST(n AS INTEGER) AS mentions, count(*) AS posts FROM per_post GROUP BY n
 """

@@ -61,3 +61,36 @@ def global_rank(df: DataFrame, order: list[Column], rank: str = "rank") -> DataF
     return ranked.withColumn(rank, F.col("_offset") + F.col("_pos") + 1).drop(
         "_part", "_pos", "_offset"
     )
+
+
+def global_running_sum(
+    df: DataFrame, order: list[Column], weight: str, name: str = "running"
+) -> tuple[DataFrame, int]:
+    """Every row with the running sum of ``weight`` in a total ``order``, and the total.
+
+    As in ``global_rank``: the rows are range-partitioned and checkpointed, each
+    partition sums its own rows in order, and a table with one row per partition
+    supplies the offsets.
+    """
+    ordered = df.orderBy(*order).checkpoint(eager=True).withColumn("_part", F.spark_partition_id())
+    sizes = ordered.groupBy("_part").agg(F.sum(weight).alias("_sum"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_offset"))
+    total = sizes.agg(F.coalesce(F.sum("_sum"), F.lit(0))).first()[0]
+    inside = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = ordered.withColumn("_inside", F.sum(weight).over(inside))
+    # One row per partition of the sort: its size is bounded by the partition count.
+    out = summed.join(F.broadcast(offsets), "_part").withColumn(name, F.col("_offset") + F.col("_inside"))
+    return out.drop("_part", "_offset", "_inside"), int(total)
+
+
+def nearest_rank_quantiles(values: DataFrame, column: str, percents: dict[str, int]) -> DataFrame:
+    """One row: ``n`` and, per name, the smallest value with at least that percent of
+    values at or below it (NULL when there are no values).  Exact, with integer ranks."""
+    counted = values.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    cumulative, total = global_running_sum(counted, [F.col(column).asc()], "_n", "_cum")
+    aggs = [F.lit(total).cast("long").alias("n")]
+    for name, pct in percents.items():
+        need = (pct * total + 99) // 100
+        aggs.append(F.min(F.when(F.col("_cum") >= need, F.col(column))).alias(name))
+    return cumulative.agg(*aggs)

@@ -54,6 +54,8 @@ CASES = {
     "export_counts_table": export.EXPORT_COUNTS_TABLE_SQL,
     "dashboard_refresh": reports.HASHTAG_SHARE_TOP50_SQL,
     "hashtag_counts_for_days": mentions.HASHTAG_COUNTS_FOR_DAYS_SQL,
+    "hashtag_spellings": mentions.HASHTAG_SPELLINGS_SQL,
+    "follower_percentiles": authors.FOLLOWER_PERCENTILES_SQL,
 }
 
 
