@@ -9,8 +9,9 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hashtally.operators import approximate, authors, daily, mentions, quality, records, reports
+from hashtally.operators import approximate, authors, daily, graph, mentions, quality, records, reports
 from hashtally.plans import counts, export, loads, resumable, run, storage
 from hashtally.schemas import TWEET_COLUMNS, TWEET_SCHEMA
 from hashtally.session import run_folder
@@ -370,3 +371,45 @@ def sampled_hashtag_share(spark: SparkSession, folder: str) -> DataFrame:
 def follower_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Exact nearest-rank percentiles of follower counts, one profile per author."""
     return authors.follower_percentiles(_tweets(spark, folder))
+
+
+# Graphs ----------------------------------------------------------------------------
+
+# The leading product tag that hop distances are measured from.
+HOP_SOURCE = "covexa"
+
+
+def hashtag_cooccurrence_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.cooccurrence_pairs(_tweets(spark, folder))
+
+
+def hashtag_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected clusters of tags co-occurring in at least 3 posts."""
+    edges = graph.undirected_edges(graph.cooccurrence_pairs(_tweets(spark, folder)), 3)
+    comps = graph.connected_components(edges)
+    return comps.select(F.col("node").alias("hashtag"), "component", "size")
+
+
+def hashtag_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of tags on the weighted, undirected co-occurrence graph."""
+    edges = graph.undirected_edges(graph.cooccurrence_pairs(_tweets(spark, folder)), 1)
+    return graph.pagerank(edges).select(F.col("node").alias("hashtag"), "rank")
+
+
+def hashtag_hop_distance(spark: SparkSession, folder: str, source: str = HOP_SOURCE) -> DataFrame:
+    """Co-occurrence hops from the leading product tag to every reachable tag."""
+    edges = graph.undirected_edges(graph.cooccurrence_pairs(_tweets(spark, folder)), 1)
+    return graph.hop_distances(edges, source).select(F.col("node").alias("hashtag"), "hops")
+
+
+def hashtag_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Tag communities by weighted label propagation on the co-occurrence graph."""
+    edges = graph.undirected_edges(graph.cooccurrence_pairs(_tweets(spark, folder)), 1)
+    communities = graph.label_propagation(edges)
+    return communities.select(F.col("node").alias("hashtag"), "community", "size")
+
+
+def mention_graph_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts ranked by PageRank over who mentions or reposts whom."""
+    ranks = graph.pagerank(graph.mention_edges(_tweets(spark, folder)))
+    return ranks.select(F.col("node").alias("account"), "rank")
