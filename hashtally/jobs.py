@@ -15,7 +15,9 @@ from hashtally.operators import approximate, authors, daily, graph, mentions, qu
 from hashtally.plans import counts, export, loads, resumable, run, storage
 from hashtally.schemas import TWEET_COLUMNS, TWEET_SCHEMA
 from hashtally.session import run_folder
-from hashtally.sources.tables import read_table
+from hashtally.sources.tables import read_table, table_path
+from hashtally.streaming import deliveries, ledger
+from hashtally.streaming import files as files_stream
 
 log = logging.getLogger(__name__)
 
@@ -413,3 +415,55 @@ def mention_graph_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts ranked by PageRank over who mentions or reposts whom."""
     ranks = graph.pagerank(graph.mention_edges(_tweets(spark, folder)))
     return ranks.select(F.col("node").alias("account"), "rank")
+
+
+# Streams ---------------------------------------------------------------------------
+#
+# The delivery records and landing files are read as file streams; the table file
+# itself is the source, so one micro-batch may carry every delivery.  The results do
+# not depend on how deliveries are grouped into micro-batches.
+
+
+def _source(folder: str, name: str) -> str:
+    return ledger.table_glob(folder, name)
+
+
+def stream_hashtag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_folder(spark, "stream_hashtag_counts")
+    return deliveries.stream_hashtag_counts(spark, _source(folder, "tweet_records"), root)
+
+
+def stream_dedup_hashtag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_folder(spark, "stream_dedup_hashtag_counts")
+    return deliveries.stream_dedup_hashtag_counts(spark, _source(folder, "tweet_records"), root)
+
+
+def stream_hourly_counts_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_folder(spark, "stream_hourly_counts_watermark")
+    return deliveries.hourly_counts(deliveries.hourly_watermark_stream(spark, _source(folder, "tweet_records"), root))
+
+
+def stream_late_records(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_folder(spark, "stream_late_records")
+    return deliveries.late_side_output(deliveries.hourly_watermark_stream(spark, _source(folder, "tweet_records"), root))
+
+
+def stream_running_top_hashtags(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_folder(spark, "stream_running_top_hashtags")
+    return deliveries.stream_running_top_hashtags(spark, _source(folder, "tweet_records"), root)
+
+
+def stream_batch_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_folder(spark, "stream_batch_metrics")
+    return deliveries.stream_batch_metrics(spark, _source(folder, "tweet_records"), root)
+
+
+def stream_upsert_tweets(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_folder(spark, "stream_upsert_tweets")
+    initial = table_path(folder, "tweets")
+    return deliveries.stream_upsert_tweets(spark, _source(folder, "tweet_records"), initial, root)
+
+
+def stream_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_folder(spark, "stream_file_ingest")
+    return files_stream.stream_file_ingest(spark, _source(folder, "landing_files"), root)

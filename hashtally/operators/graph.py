@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashtally.functions.hashtags import tag_set
+from hashtally.functions.hashtags import MENTIONS_CTE_SQL, tag_set
 
 DAMPING = 0.85
 PAGERANK_TOLERANCE = 1e-10
@@ -183,3 +183,12 @@ def mention_edges(tweets: DataFrame) -> DataFrame:
         (F.length("src") > 0) & (F.col("src") != F.col("dst"))
     )
     return edges.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+
+
+# Reference SQL (DuckDB), used by the tests.
+COOCCURRENCE_PAIRS_SQL = MENTIONS_CTE_SQL + """,
+sets AS (SELECT DISTINCT post_no, hashtag FROM mentions)
+SELECT a.hashtag AS tag_a, b.hashtag AS tag_b, count(*) AS posts
+FROM sets a JOIN sets b ON a.post_no = b.post_no AND a.hashtag < b.hashtag
+GROUP BY ALL
+"""

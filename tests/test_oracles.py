@@ -3,7 +3,7 @@
 import pytest
 
 from hashtally import jobs
-from hashtally.operators import authors, daily, mentions, quality, records, reports
+from hashtally.operators import authors, daily, graph, mentions, quality, records, reports
 from hashtally.plans import export, loads
 from tests.compare import assert_same
 from tests.conftest import data_dir
@@ -56,6 +56,7 @@ CASES = {
     "hashtag_counts_for_days": mentions.HASHTAG_COUNTS_FOR_DAYS_SQL,
     "hashtag_spellings": mentions.HASHTAG_SPELLINGS_SQL,
     "follower_percentiles": authors.FOLLOWER_PERCENTILES_SQL,
+    "hashtag_cooccurrence_pairs": graph.COOCCURRENCE_PAIRS_SQL,
 }
 
 
