@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashtally.operators import approximate, authors, daily, graph, mentions, quality, records, reports
+from hashtally.operators import approximate, authors, daily, graph, mentions, quality, records, reports, similarity
 from hashtally.plans import counts, export, loads, resumable, run, storage
 from hashtally.schemas import TWEET_COLUMNS, TWEET_SCHEMA
 from hashtally.session import run_folder
@@ -467,3 +467,11 @@ def stream_upsert_tweets(spark: SparkSession, folder: str) -> DataFrame:
 def stream_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "stream_file_ingest")
     return files_stream.stream_file_ingest(spark, _source(folder, "landing_files"), root)
+
+
+# Similarity ------------------------------------------------------------------------
+
+
+def near_duplicate_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of distinct posts whose texts share most of their three-word runs."""
+    return similarity.near_duplicate_posts(_tweets(spark, folder))
