@@ -11,7 +11,18 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashtally.operators import approximate, authors, daily, graph, mentions, quality, records, reports, similarity
+from hashtally.operators import (
+    approximate,
+    authors,
+    daily,
+    graph,
+    learning,
+    mentions,
+    quality,
+    records,
+    reports,
+    similarity,
+)
 from hashtally.plans import counts, export, loads, resumable, run, storage
 from hashtally.schemas import TWEET_COLUMNS, TWEET_SCHEMA
 from hashtally.session import run_folder
@@ -475,3 +486,32 @@ def stream_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of distinct posts whose texts share most of their three-word runs."""
     return similarity.near_duplicate_posts(_tweets(spark, folder))
+
+
+# Learned models --------------------------------------------------------------------
+
+
+def verified_author_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Per labelled author, the model's probability that the author is verified."""
+    return learning.verified_author_scores(_tweets(spark, folder))
+
+
+def engagement_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Per post, likes predicted from author counters, tags, client and posting time."""
+    return learning.engagement_predictions(_tweets(spark, folder))
+
+
+def hashtag_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.hashtag_embeddings(_tweets(spark, folder))
+
+
+def hashtag_topic_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.hashtag_topic_clusters(_tweets(spark, folder))
+
+
+def hashtag_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.hashtag_recommendations(_tweets(spark, folder))
+
+
+def hashtag_count_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.hashtag_count_forecast(_tweets(spark, folder))
