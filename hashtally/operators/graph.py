@@ -37,13 +37,13 @@ def cooccurrence_pairs(tweets: DataFrame) -> DataFrame:
     """``tag_a, tag_b, posts``: posts whose tag set holds both tags, ``tag_a < tag_b``."""
     sets = tweets.select(tag_set(F.col("text"), F.col("hashtags")).alias("s")).where(F.size("s") >= 2)
     pairs = sets.select(
-        F.explode(
+        F.explode_outer(
             F.expr(
                 "flatten(transform(sequence(1, size(s) - 1), i -> "
                 "transform(slice(s, i + 1, size(s) - i), b -> named_struct('tag_a', s[i - 1], 'tag_b', b))))"
             )
         ).alias("p")
-    )
+    ).where(F.col("p").isNotNull())
     return pairs.groupBy("p.tag_a", "p.tag_b").agg(F.count(F.lit(1)).alias("posts"))
 
 
@@ -177,8 +177,8 @@ def mention_edges(tweets: DataFrame) -> DataFrame:
     """``src, dst, weight``: how often each author's posts mention or repost an account."""
     posts = tweets.where(F.col("user_name").isNotNull() & F.col("text").isNotNull()).select(
         account_key(F.col("user_name")).alias("src"),
-        F.explode(F.regexp_extract_all(F.col("text"), F.lit(MENTION_PATTERN), 1)).alias("handle"),
-    )
+        F.explode_outer(F.regexp_extract_all(F.col("text"), F.lit(MENTION_PATTERN), 1)).alias("handle"),
+    ).where(F.col("handle").isNotNull())
     edges = posts.select("src", F.lower("handle").alias("dst")).where(
         (F.length("src") > 0) & (F.col("src") != F.col("dst"))
     )

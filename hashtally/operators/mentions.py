@@ -26,6 +26,16 @@ from hashtally.functions.hashtags import (
 from hashtally.operators.ranking import by_count, global_rank, top_k
 
 
+def present(exploded: DataFrame, column: str = "hashtag") -> DataFrame:
+    """Rows of an outer explode that hold an element.
+
+    Tag arrays are exploded with the outer variant and the empty rows dropped after:
+    for a plain explode Spark infers a ``size(array) > 0`` filter below the explode,
+    which would evaluate the whole extraction a second time.
+    """
+    return exploded.where(F.col(column).isNotNull())
+
+
 def mentions(posts: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per mention: the ``keep`` columns, ``source`` and ``hashtag``.
 
@@ -33,12 +43,14 @@ def mentions(posts: DataFrame, keep: list[str] | None = None) -> DataFrame:
     source; one explode serves both sources.
     """
     keep = keep or []
-    arrays = posts.select(
-        *keep,
-        F.size(list_tags(F.col("hashtags"))).alias("_n_list"),
-        F.concat(list_tags(F.col("hashtags")), text_tags(F.col("text"))).alias("_tags"),
+    # The two tag arrays are computed once, in their own projection, then combined.
+    sources = posts.select(
+        *keep, list_tags(F.col("hashtags")).alias("_list"), text_tags(F.col("text")).alias("_text")
+    )
+    arrays = sources.select(*keep, F.size("_list").alias("_n_list"), F.concat("_list", "_text").alias("_tags"))
+    exploded = arrays.select(*keep, "_n_list", F.posexplode_outer("_tags").alias("_pos", "hashtag")).where(
+        F.col("hashtag").isNotNull()
     )
-    exploded = arrays.select(*keep, "_n_list", F.posexplode("_tags").alias("_pos", "hashtag"))
     source = F.when(F.col("_pos") < F.col("_n_list"), F.lit(LIST)).otherwise(F.lit(TEXT))
     return exploded.select(*keep, source.alias("source"), "hashtag")
 
@@ -46,13 +58,13 @@ def mentions(posts: DataFrame, keep: list[str] | None = None) -> DataFrame:
 def tags_only(posts: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per mention with the ``keep`` columns and ``hashtag`` only."""
     keep = keep or []
-    return posts.select(*keep, F.explode(all_tags(F.col("text"), F.col("hashtags"))).alias("hashtag"))
+    return present(posts.select(*keep, F.explode_outer(all_tags(F.col("text"), F.col("hashtags"))).alias("hashtag")))
 
 
 def distinct_tags_per_post(posts: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per post and distinct tag of the post (a post counts once per tag)."""
     keep = keep or []
-    return posts.select(*keep, F.explode(tag_set(F.col("text"), F.col("hashtags"))).alias("hashtag"))
+    return present(posts.select(*keep, F.explode_outer(tag_set(F.col("text"), F.col("hashtags"))).alias("hashtag")))
 
 
 def mention_count(posts: DataFrame) -> F.Column:
@@ -103,7 +115,7 @@ def counts_for_days(table: DataFrame, from_day: str, to_day: str) -> DataFrame:
 
 def hashtag_spellings(tweets: DataFrame) -> DataFrame:
     """``hashtag, spelling, mentions``: the case spellings of each tag in post texts."""
-    spelled = tweets.select(F.explode(text_spellings(F.col("text"))).alias("spelling"))
+    spelled = present(tweets.select(F.explode_outer(text_spellings(F.col("text"))).alias("spelling")), "spelling")
     tagged = spelled.select(fold_case(F.col("spelling")).alias("hashtag"), "spelling")
     return tagged.groupBy("hashtag", "spelling").agg(F.count(F.lit(1)).alias("mentions"))
 
@@ -117,8 +129,8 @@ def total_mentions(tweets: DataFrame) -> DataFrame:
     the tags.
     """
     exploded = tweets.select(
-        F.posexplode(all_tags(F.col("text"), F.col("hashtags"))).alias("pos", "hashtag")
-    )
+        F.posexplode_outer(all_tags(F.col("text"), F.col("hashtags"))).alias("pos", "hashtag")
+    ).where(F.col("hashtag").isNotNull())
     per_tag = exploded.groupBy("hashtag").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("pos") == 0).alias("first")
     )

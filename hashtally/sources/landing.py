@@ -19,6 +19,9 @@ RECORD_WIDTH = len(TWEET_COLUMNS)
 def split_landing_records(files: DataFrame) -> DataFrame:
     """One row per record after each file's first line.
 
+    The outer explode (with empty rows dropped) keeps Spark from inferring a filter
+    that would split every file a second time.
+
     Columns: file_id, path, record_no (1 for the first record after the skipped line),
     and fields, the record's field values as ``array<string>`` with ``''`` for an empty
     field.
@@ -26,8 +29,8 @@ def split_landing_records(files: DataFrame) -> DataFrame:
     exploded = files.select(
         "file_id",
         "path",
-        F.posexplode(records_after_first(F.col("body"))).alias("pos", "record"),
-    )
+        F.posexplode_outer(records_after_first(F.col("body"))).alias("pos", "record"),
+    ).where(F.col("record").isNotNull())
     return exploded.select(
         "file_id",
         "path",

@@ -11,6 +11,20 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the session has cores over all cores.
+
+    A small table in one file with one row group scans as a single task, and every
+    CPU-heavy step after it (regular expressions, typing) would run on one core.  A
+    large table has many splits and is returned as it is.  Filters and column pruning
+    still reach the scan below the round-robin exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of ``folder``; filters and projections reach the scan."""
-    return prepare(spark).read.parquet(table_path(folder, name))
+    return spread(prepare(spark).read.parquet(table_path(folder, name)))
