@@ -128,7 +128,7 @@ def input_file_audit(files: DataFrame) -> DataFrame:
 _TS_TEXT = r"[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?"
 
 
-def _sql_typed(name: str, kind: str) -> str:
+def sql_typed(name: str, kind: str) -> str:
     if kind == "long":
         return f"CASE WHEN regexp_full_match({name}, '-?[0-9]+') THEN TRY_CAST({name} AS BIGINT) END"
     if kind == "bool":
@@ -144,22 +144,22 @@ _KINDS = {
     "user_favourites": "long", "retweets": "long", "favorites": "long",
     "user_verified": "bool", "is_retweet": "bool",
 }
-_TYPED_SQL = ", ".join(f"{_sql_typed(c, _KINDS.get(c, 'str'))} AS {c}" for c in TWEET_COLUMNS)
-_ERROR_SQL = "coalesce(" + ", ".join(
-    f"CASE WHEN {c} IS NOT NULL AND ({_sql_typed(c, k)}) IS NULL THEN '{c}' END"
+RECORD_TYPED_SQL = ", ".join(f"{sql_typed(c, _KINDS.get(c, 'str'))} AS {c}" for c in TWEET_COLUMNS)
+RECORD_ERROR_SQL = "coalesce(" + ", ".join(
+    f"CASE WHEN {c} IS NOT NULL AND ({sql_typed(c, k)}) IS NULL THEN '{c}' END"
     for c in TWEET_COLUMNS if (k := _KINDS.get(c))
 ) + ", CASE WHEN extra IS NOT NULL AND extra <> '' THEN 'extra' END)"
 TYPE_TWEET_RECORDS_SQL = f"""
-SELECT record_id, batch_id, received_at, {_TYPED_SQL}, {_ERROR_SQL} AS error FROM tweet_records
+SELECT record_id, batch_id, received_at, {RECORD_TYPED_SQL}, {RECORD_ERROR_SQL} AS error FROM tweet_records
 """
 RECORD_ERROR_SUMMARY_SQL = f"""
 SELECT error, count(*) AS records, count(DISTINCT batch_id) AS batches
-FROM (SELECT batch_id, {_ERROR_SQL} AS error FROM tweet_records) WHERE error IS NOT NULL GROUP BY error
+FROM (SELECT batch_id, {RECORD_ERROR_SQL} AS error FROM tweet_records) WHERE error IS NOT NULL GROUP BY error
 """
 LATE_RECORDS_SQL = f"""
 SELECT record_id, batch_id, date, received_at,
        CAST((epoch_us(received_at) - epoch_us(date)) // 1000000 AS BIGINT) AS lateness_seconds
-FROM (SELECT record_id, batch_id, received_at, {_sql_typed('date', 'ts')} AS date FROM tweet_records)
+FROM (SELECT record_id, batch_id, received_at, {sql_typed('date', 'ts')} AS date FROM tweet_records)
 WHERE date IS NOT NULL AND epoch_us(received_at) - epoch_us(date) > 86400000000
 """
 REDELIVERED_RECORDS_SQL = f"""

@@ -12,15 +12,17 @@ delivery in the micro-batch, bounded by the trigger size.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hashtally.functions.casting import extra_present, first_error, strict_timestamp
+from hashtally.functions.hashtags import MENTIONS_CTE_SQL
 from hashtally.operators.mentions import hashtag_counts, mention_count, tags_only
 from hashtally.operators.ranking import by_count, top_k, top_k_per_group
-from hashtally.operators.records import LATE_AFTER_SECONDS, type_tweet_records
+from hashtally.operators.records import LATE_AFTER_SECONDS, RECORD_ERROR_SQL, sql_typed, type_tweet_records
 from hashtally.plans import storage
 from hashtally.plans.loads import TWEETS_LAYOUT, merged_tweets, with_day
 from hashtally.schemas import TWEET_COLUMNS
@@ -168,7 +170,23 @@ def _hourly_step(delay: str):
         counted = rows.where(F.col("date").isNotNull() & ~late)
         counts = tags_only(counted.select("window_start", "text", "hashtags"), ["window_start"]) \
             .groupBy("window_start", "hashtag").agg(F.count(F.lit(1)).alias("count"))
+        # Windows the watermark passed during this micro-batch are final: emit them.
+        latest = typed.agg(F.max("date")).first()[0]
+        newest = max(d for d in (before, latest) if d is not None) if (before or latest) else None
+        emitted = counts.limit(0)
+        if newest is not None:
+            delay_td = _interval(delay)
+            now_mark = newest - delay_td
+            end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+            closing = end <= F.lit(now_mark)
+            if before is not None:
+                closing = closing & (end > F.lit(before - delay_td))
+            earlier = ledger.read("counts", "window_start timestamp, hashtag string, count bigint").drop("epoch")
+            emitted = earlier.unionByName(counts).where(closing).groupBy("window_start", "hashtag").agg(
+                F.sum("count").alias("count")
+            )
         return {
+            "emitted": emitted,
             "counts": counts,
             "late": rows.where(late).select("record_id", "batch_id", "window_start"),
             "max_date": typed.agg(F.max("date").alias("max_date")),
@@ -177,6 +195,16 @@ def _hourly_step(delay: str):
     return step
 
 
+def _interval(delay: str) -> dt.timedelta:
+    amount, unit = delay.split()
+    return dt.timedelta(**{unit if unit.endswith("s") else unit + "s": int(amount)})
+
+
+def emitted_windows(ledger: EpochLedger) -> DataFrame:
+    """``window_start, hashtag, count`` of the windows closed so far, each emitted once."""
+    return ledger.read("emitted", "window_start timestamp, hashtag string, count bigint").drop("epoch")
+
+
 def hourly_watermark_stream(spark: SparkSession, source: str, root: str, delay: str = WATERMARK_DELAY,
                             files_per_batch: int | None = None) -> EpochLedger:
     """Run the hourly stream; its ledger holds ``counts`` and the ``late`` side output."""
@@ -260,3 +288,68 @@ def stream_upsert_tweets(spark: SparkSession, source: str, initial: str, root: s
                        _upsert_step(initial, root, database))
     latest = ledger.read("version", "path string").orderBy(F.col("epoch").desc()).limit(1).collect()
     return storage.read_version(spark, latest[0].path if latest else initial).select(*TWEET_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the final results, used by the tests.  Deliveries are taken
+# in order of received_at, then batch_id.
+_RECORD_MENTIONS = MENTIONS_CTE_SQL.replace(
+    "SELECT row_number() OVER () AS post_no, * FROM tweets",
+    "SELECT row_number() OVER () AS post_no, * FROM {source}",
+)
+STREAM_HASHTAG_COUNTS_SQL = _RECORD_MENTIONS.format(source="tweet_records") + "SELECT hashtag, count FROM counts"
+STREAM_DEDUP_HASHTAG_COUNTS_SQL = _RECORD_MENTIONS.format(source="""(
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at, batch_id, record_id) AS first_no
+        FROM tweet_records)
+    WHERE id IS NULL OR first_no = 1)""") + "SELECT hashtag, count FROM counts"
+_WATERMARKED = f"""(
+    WITH typed AS (SELECT *, {sql_typed('date', 'ts')} AS d FROM tweet_records),
+    deliveries AS (SELECT received_at, batch_id, max(d) AS latest FROM typed GROUP BY ALL),
+    marks AS (
+        SELECT received_at, batch_id,
+               max(latest) OVER (ORDER BY received_at, batch_id
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 6 HOUR AS watermark
+        FROM deliveries)
+    SELECT t.*, date_trunc('hour', t.d) AS window_start,
+           t.d IS NOT NULL AND m.watermark IS NOT NULL
+               AND date_trunc('hour', t.d) + INTERVAL 1 HOUR <= m.watermark AS is_late
+    FROM typed t JOIN marks m USING (received_at, batch_id))"""
+STREAM_HOURLY_COUNTS_WATERMARK_SQL = _RECORD_MENTIONS.format(
+    source=f"(SELECT * FROM {_WATERMARKED} WHERE d IS NOT NULL AND NOT is_late)"
+) + "SELECT window_start, hashtag, count(*) AS count FROM mentions GROUP BY ALL"
+STREAM_LATE_RECORDS_SQL = f"SELECT record_id, batch_id, window_start FROM {_WATERMARKED} WHERE is_late"
+STREAM_RUNNING_TOP_HASHTAGS_SQL = _RECORD_MENTIONS.format(source="tweet_records") + """,
+deliveries AS (
+    SELECT received_at, batch_id, row_number() OVER (ORDER BY received_at, batch_id) AS k
+    FROM (SELECT DISTINCT received_at, batch_id FROM tweet_records)
+),
+per AS (
+    SELECT m.hashtag, d.k, count(*) AS c
+    FROM mentions m JOIN deliveries d USING (received_at, batch_id) GROUP BY ALL
+),
+cumulative AS (
+    SELECT t.hashtag, d.k, d.batch_id,
+           (SELECT coalesce(sum(p.c), 0) FROM per p WHERE p.hashtag = t.hashtag AND p.k <= d.k) AS count
+    FROM (SELECT DISTINCT hashtag FROM per) t, deliveries d
+),
+ranked AS (
+    SELECT batch_id, CAST(row_number() OVER (PARTITION BY k ORDER BY count DESC, hashtag) AS INTEGER) AS rank,
+           hashtag, count
+    FROM cumulative WHERE count > 0
+)
+SELECT batch_id, rank, hashtag, count FROM ranked WHERE rank <= 10
+"""
+STREAM_BATCH_METRICS_SQL = f"""
+WITH typed AS (
+    SELECT *, {sql_typed('date', 'ts')} AS d, {RECORD_ERROR_SQL} AS error FROM tweet_records
+),
+per_record AS (
+    {_RECORD_MENTIONS.format(source="typed")}
+    SELECT batch_id, received_at, error, d, n FROM per_post
+)
+SELECT batch_id, min(received_at) AS received_at, count(*) AS records,
+       count(*) FILTER (WHERE error IS NOT NULL) AS invalid,
+       count(*) FILTER (WHERE d IS NOT NULL AND epoch_us(received_at) - epoch_us(d) > 86400000000) AS late,
+       CAST(sum(n) AS BIGINT) AS mentions
+FROM per_record GROUP BY batch_id
+"""

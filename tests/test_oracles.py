@@ -5,6 +5,7 @@ import pytest
 from hashtally import jobs
 from hashtally.operators import authors, daily, graph, mentions, quality, records, reports
 from hashtally.plans import export, loads
+from hashtally.streaming import deliveries
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
@@ -57,6 +58,13 @@ CASES = {
     "hashtag_spellings": mentions.HASHTAG_SPELLINGS_SQL,
     "follower_percentiles": authors.FOLLOWER_PERCENTILES_SQL,
     "hashtag_cooccurrence_pairs": graph.COOCCURRENCE_PAIRS_SQL,
+    "stream_hashtag_counts": deliveries.STREAM_HASHTAG_COUNTS_SQL,
+    "stream_dedup_hashtag_counts": deliveries.STREAM_DEDUP_HASHTAG_COUNTS_SQL,
+    "stream_hourly_counts_watermark": deliveries.STREAM_HOURLY_COUNTS_WATERMARK_SQL,
+    "stream_late_records": deliveries.STREAM_LATE_RECORDS_SQL,
+    "stream_running_top_hashtags": deliveries.STREAM_RUNNING_TOP_HASHTAGS_SQL,
+    "stream_batch_metrics": deliveries.STREAM_BATCH_METRICS_SQL,
+    "stream_upsert_tweets": loads.MERGE_TWEET_RECORDS_SQL,
 }
 
 

@@ -91,6 +91,11 @@ def test_hourly_watermark_and_late_side_output(spark, records, scratch):
     assert got == dict(counts)
     got_late = {(r.record_id, r.batch_id, r.window_start) for r in deliveries.late_side_output(ledger).collect()}
     assert got_late == late
+    emitted = [(r.window_start, r.hashtag, r["count"]) for r in deliveries.emitted_windows(ledger).collect()]
+    assert len(emitted) == len({(w, t) for w, t, _ in emitted})
+    final_mark = latest - dt.timedelta(hours=6)
+    assert {(w, t): c for w, t, c in emitted} == {
+        k: c for k, c in counts.items() if k[0] + dt.timedelta(hours=1) <= final_mark}
 
 
 def test_running_top_after_each_delivery(spark, records, scratch):
