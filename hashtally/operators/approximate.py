@@ -62,20 +62,25 @@ def approx_favorites_quantiles(tweets: DataFrame) -> DataFrame:
     )
 
 
-def _cut(counters: pd.Series, capacity: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (capacity+1)-th largest counter, keep positives."""
-    if len(counters) <= capacity:
-        return counters
-    threshold = counters.nlargest(capacity + 1).iloc[-1]
-    reduced = counters - threshold
-    return reduced[reduced > 0]
+def _summarise(capacity: int):
+    """The per-task Misra-Gries summariser.
+
+    Everything it uses is defined inside, so it travels to the Python workers by value
+    and needs nothing but pandas there.
+    """
 
+    def cut(counters: pd.Series) -> pd.Series:
+        # Subtract the (capacity+1)-th largest counter and keep the positive ones.
+        if len(counters) <= capacity:
+            return counters
+        threshold = counters.nlargest(capacity + 1).iloc[-1]
+        reduced = counters - threshold
+        return reduced[reduced > 0]
 
-def _summarise(capacity: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counters = pd.Series(dtype="int64")
         for batch in batches:
-            counters = _cut(counters.add(batch["hashtag"].value_counts(), fill_value=0), capacity)
+            counters = cut(counters.add(batch["hashtag"].value_counts(), fill_value=0))
         yield pd.DataFrame({"hashtag": counters.index.astype(str), "count": counters.astype("int64").values})
 
     return summarise
