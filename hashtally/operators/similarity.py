@@ -26,24 +26,24 @@ THRESHOLD = 0.7
 SEED = 20250301
 
 
-def words(text: F.Column) -> F.Column:
-    """The lower-cased words of ``text``, split on white space."""
-    return F.array_remove(F.split(F.lower(text), r"\s+"), "")
+# White space, Unicode-aware, separating words.
+_SPACE = r"(?U)\s+"
+# At each word start, capture the run of three words beginning there; the match itself
+# is empty or one space, so consecutive shingles overlap as they must.
+_SHINGLE_PATTERN = r"(?:^| )(?=([^ ]+ [^ ]+ [^ ]+))"
 
 
-def shingles(w: F.Column) -> F.Column:
-    """Distinct runs of three consecutive words, sorted, as ``array<string>``."""
-    runs = F.transform(
-        F.sequence(F.lit(1), F.size(w) - 2),
-        lambda i: F.concat_ws(" ", F.get(w, i - 1), F.get(w, i), F.get(w, i + 1)),
-    )
-    empty = F.array().cast("array<string>")
-    return F.when(F.size(w) >= SHINGLE_WORDS, F.sort_array(F.array_distinct(runs))).otherwise(empty)
+def shingles(text: F.Column) -> F.Column:
+    """Distinct runs of three consecutive words of ``text``, lower-cased and sorted.
+
+    Words are split on white space; a text of fewer than three words has none.
+    """
+    normal = F.trim(F.regexp_replace(F.lower(text), _SPACE, " "))
+    return F.sort_array(F.array_distinct(F.regexp_extract_all(normal, F.lit(_SHINGLE_PATTERN), 1)))
 
 
 def _shingled(posts: DataFrame) -> DataFrame:
-    with_words = posts.select("id", words(F.col("text")).alias("w"))
-    return with_words.select("id", shingles(F.col("w")).alias("s")).where(F.size("s") > 0)
+    return posts.select("id", shingles(F.col("text")).alias("s")).where(F.size("s") > 0)
 
 
 def jaccard(a: F.Column, b: F.Column) -> F.Column:
