@@ -24,8 +24,9 @@ FIELD = rf"(?:{QUOTED_FIELD}(?=,|\r?\n|\z)|{UNQUOTED_FIELD})"
 # A record and its line break.  Each match starts where the previous one ended.
 RECORD_PATTERN = rf"({FIELD}(?:,{FIELD})*+)(?:\r?\n|\z)"
 # A field with the comma before it; the record is given a leading comma to match it.
-FIELD_PATTERN = rf",({FIELD})"
-WHOLE_QUOTED = rf"\A{QUOTED_FIELD}\z"
+# Group 1 is a quoted field's content (doubled quotes still doubled), group 2 an
+# unquoted field; the group that does not take part comes back empty.
+FIELD_PARTS_PATTERN = r',(?:"([^"]*+(?:""[^"]*+)*+)"(?=,|\z)|([^,]*+))'
 
 
 def split_records(body: Column) -> Column:
@@ -50,13 +51,26 @@ def records_after_first(body: Column) -> Column:
     )
 
 
-def unquote(field: Column) -> Column:
-    """The value of one raw field: quotes removed and doubled quotes made single."""
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.rlike(WHOLE_QUOTED), inner).otherwise(field)
+def field_parts(record: Column) -> tuple[Column, Column]:
+    """The quoted and unquoted parts of every field of one record, as two arrays.
 
+    For each field exactly one part is non-empty (both are for an empty field); the
+    value is ``unescaped(quoted) || plain``.  Keeping the parts apart avoids a lambda
+    over the fields, which Spark would evaluate outside generated code.
+    """
+    padded = F.concat(F.lit(","), record)
+    pattern = F.lit(FIELD_PARTS_PATTERN)
+    return F.regexp_extract_all(padded, pattern, 1), F.regexp_extract_all(padded, pattern, 2)
+
+
+def field_value(quoted: Column, plain: Column, index: int) -> Column:
+    """The value of field ``index`` (0-based); NULL when the record is shorter."""
+    return F.concat(F.replace(F.get(quoted, index), F.lit('""'), F.lit('"')), F.get(plain, index))
 
-def split_fields(record: Column) -> Column:
-    """The field values of one record as ``array<string>``; an empty field is ``''``."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
-    return F.transform(raw, unquote)
+
+def any_text_from(quoted: Column, plain: Column, index: int) -> Column:
+    """True when some field from ``index`` (0-based) on has any character."""
+    rest = F.greatest(F.size(quoted) - index, F.lit(0))
+    return (F.array_join(F.slice(quoted, index + 1, rest), "") != "") | (
+        F.array_join(F.slice(plain, index + 1, rest), "") != ""
+    )

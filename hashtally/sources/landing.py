@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashtally.functions.csv_text import records_after_first, split_fields
+from hashtally.functions.csv_text import any_text_from, field_parts, field_value, records_after_first
 from hashtally.schemas import TWEET_COLUMNS
 
 # Number of positional fields of a complete record.
@@ -23,24 +23,26 @@ def split_landing_records(files: DataFrame) -> DataFrame:
     that would split every file a second time.
 
     Columns: file_id, path, record_no (1 for the first record after the skipped line),
-    and fields, the record's field values as ``array<string>`` with ``''`` for an empty
-    field.
+    and the record's fields as two aligned arrays, ``quoted`` and ``plain`` (see
+    ``hashtally.functions.csv_text.field_parts``).
     """
     exploded = files.select(
         "file_id",
         "path",
         F.posexplode_outer(records_after_first(F.col("body"))).alias("pos", "record"),
     ).where(F.col("record").isNotNull())
+    quoted, plain = field_parts(F.col("record"))
     return exploded.select(
         "file_id",
         "path",
         (F.col("pos") + 1).cast("int").alias("record_no"),
-        split_fields(F.col("record")).alias("fields"),
+        quoted.alias("quoted"),
+        plain.alias("plain"),
     )
 
 
-def _field(fields: F.Column, index: int) -> F.Column:
-    return F.nullif(F.get(fields, index), F.lit(""))
+def _field(quoted: F.Column, plain: F.Column, index: int) -> F.Column:
+    return F.nullif(field_value(quoted, plain, index), F.lit(""))
 
 
 def bind_fields(records: DataFrame, keep: list[str]) -> DataFrame:
@@ -50,16 +52,14 @@ def bind_fields(records: DataFrame, keep: list[str]) -> DataFrame:
     empty); ``overflow`` is true when any field past the 16th is non-empty; ``n_fields``
     counts the fields, empty ones included.
     """
-    fields = F.col("fields")
-    past = F.slice(fields, RECORD_WIDTH + 1, F.greatest(F.size(fields) - RECORD_WIDTH, F.lit(1)))
+    quoted, plain = F.col("quoted"), F.col("plain")
+    n = F.size(quoted)
     return records.select(
         *keep,
-        *[_field(fields, i).alias(name) for i, name in enumerate(TWEET_COLUMNS)],
-        _field(fields, RECORD_WIDTH).alias("extra"),
-        ((F.size(fields) > RECORD_WIDTH) & F.exists(past, lambda f: f != "")).alias(
-            "overflow"
-        ),
-        F.size(fields).cast("int").alias("n_fields"),
+        *[_field(quoted, plain, i).alias(name) for i, name in enumerate(TWEET_COLUMNS)],
+        _field(quoted, plain, RECORD_WIDTH).alias("extra"),
+        ((n > RECORD_WIDTH) & any_text_from(quoted, plain, RECORD_WIDTH)).alias("overflow"),
+        n.cast("int").alias("n_fields"),
     )
 
 
