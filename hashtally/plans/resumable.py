@@ -85,16 +85,23 @@ def load_chunk(files: DataFrame, root: str, chunk: str) -> None:
     ).parquet(paths["commits"])
 
 
-def resume_file_load(files: DataFrame, root: str, chunks: int = 4, max_chunks: int | None = None) -> int:
-    """Load the files not yet committed, in up to ``chunks`` hash-bucketed chunks.
+FILES_PER_CHUNK = 1000
 
-    ``max_chunks`` stops the run early (as a stopped run would); a later call resumes.
-    Returns how many chunks were committed.
+
+def resume_file_load(files: DataFrame, root: str, chunks: int | None = None,
+                     max_chunks: int | None = None, files_per_chunk: int = FILES_PER_CHUNK) -> int:
+    """Load the files not yet committed, in hash-bucketed chunks.
+
+    Without ``chunks`` there is one chunk per ``files_per_chunk`` pending files, so a
+    chunk's size, and what a stop can cost, stays bounded.  ``max_chunks`` stops the run
+    early (as a stopped run would); a later call resumes.  Returns how many chunks were
+    committed.
     """
     ensure_log(prepare(files.sparkSession), root)
-    pending = pending_files(files, root).withColumn(
-        "_bucket", F.pmod(F.xxhash64("file_id"), F.lit(chunks))
-    )
+    pending = pending_files(files, root)
+    if chunks is None:
+        chunks = max(1, -(-pending.select("file_id").count() // files_per_chunk))
+    pending = pending.withColumn("_bucket", F.pmod(F.xxhash64("file_id"), F.lit(chunks)))
     done = 0
     for bucket in range(chunks):
         if max_chunks is not None and done >= max_chunks:
