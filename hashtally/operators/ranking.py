@@ -94,3 +94,16 @@ def nearest_rank_quantiles(values: DataFrame, column: str, percents: dict[str, i
         need = (pct * total + 99) // 100
         aggs.append(F.min(F.when(F.col("_cum") >= need, F.col(column))).alias(name))
     return cumulative.agg(*aggs)
+
+
+def global_prefix_max(df: DataFrame, order: list[Column], column: str, name: str = "prefix_max") -> DataFrame:
+    """Every row with the maximum of ``column`` over all strictly earlier rows in a
+    total ``order`` (NULL for the first), computed like ``global_running_sum``."""
+    ordered = df.orderBy(*order).checkpoint(eager=True).withColumn("_part", F.spark_partition_id())
+    tops = ordered.groupBy("_part").agg(F.max(column).alias("_top"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = tops.select("_part", F.max("_top").over(before).alias("_prev"))
+    inside = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition of the sort: its size is bounded by the partition count.
+    out = ordered.withColumn("_in", F.max(column).over(inside)).join(F.broadcast(offsets), "_part")
+    return out.withColumn(name, F.greatest("_prev", "_in")).drop("_part", "_prev", "_in")

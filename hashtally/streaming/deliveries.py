@@ -6,8 +6,9 @@ deliveries are grouped into micro-batches: per-delivery rules (the running top l
 first-delivery dedup, the per-delivery watermark) are applied inside each micro-batch
 in delivery order, on top of the state committed by earlier micro-batches.
 
-Per-micro-batch windows over deliveries (never over records) have one row per
-delivery in the micro-batch, bounded by the trigger size.
+Deliveries are numbered, and the latest posting time of earlier deliveries found, with
+distributed ranks and prefix maxima, so even a micro-batch holding every delivery is
+not ordered in one task.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from hashtally.functions.casting import extra_present, first_error, strict_timestamp
 from hashtally.functions.hashtags import MENTIONS_CTE_SQL
 from hashtally.operators.mentions import hashtag_counts, mention_count, tags_only
-from hashtally.operators.ranking import by_count, top_k, top_k_per_group
+from hashtally.operators.ranking import by_count, global_prefix_max, global_rank, top_k, top_k_per_group
 from hashtally.operators.records import LATE_AFTER_SECONDS, RECORD_ERROR_SQL, sql_typed, type_tweet_records
 from hashtally.plans import storage
 from hashtally.plans.loads import TWEETS_LAYOUT, merged_tweets, with_day
@@ -70,7 +71,7 @@ def _ledgered(spark: SparkSession, stream: DataFrame, root: str, step) -> EpochL
 def _ordinals(batch: DataFrame) -> DataFrame:
     """``received_at, batch_id, k``: the micro-batch's deliveries numbered in order."""
     deliveries = batch.select(*DELIVERY).distinct()
-    return deliveries.withColumn("k", F.row_number().over(Window.orderBy(*DELIVERY)))
+    return global_rank(deliveries, [F.col(c).asc() for c in DELIVERY], "k")
 
 
 # Running counts ------------------------------------------------------------------
@@ -161,9 +162,9 @@ def _hourly_step(delay: str):
                              strict_timestamp(F.col("date")).alias("date"))
         before = ledger.read("max_date", "max_date timestamp").agg(F.max("max_date")).first()[0]
         per = typed.groupBy(*DELIVERY).agg(F.max("date").alias("latest"))
-        earlier = Window.orderBy(*DELIVERY).rowsBetween(Window.unboundedPreceding, -1)
-        seen = F.greatest(F.max("latest").over(earlier), F.lit(before).cast("timestamp"))
-        marks = per.select(*DELIVERY, (seen - F.expr(f"INTERVAL {delay}")).alias("watermark"))
+        earlier = global_prefix_max(per, [F.col(c).asc() for c in DELIVERY], "latest", "earlier")
+        seen = F.greatest(F.col("earlier"), F.lit(before).cast("timestamp"))
+        marks = earlier.select(*DELIVERY, (seen - F.expr(f"INTERVAL {delay}")).alias("watermark"))
         rows = typed.join(marks, DELIVERY).withColumn("window_start", F.date_trunc("hour", "date"))
         closed = (F.col("window_start") + F.expr("INTERVAL 1 HOUR")) <= F.col("watermark")
         late = F.col("date").isNotNull() & F.coalesce(closed, F.lit(False))
