@@ -122,7 +122,10 @@ def merged_tweets(tweets: DataFrame, records: DataFrame) -> DataFrame:
     winners = typed.groupBy(F.col("id").alias("_id")).agg(F.max(key).alias("w"))
     winners = winners.select(*[F.col(f"w.{c}").alias(c) for c in TWEET_COLUMNS])
     unkeyed = tweets.where(F.col("id").isNull()).select(*TWEET_COLUMNS)
-    keyed = tweets.where(F.col("id").isNotNull()).join(winners.select("id"), "id", "left_anti")
+    # The ids to replace are the distinct valid ids: a cheap hash aggregate, so the
+    # winning rows (a sort-based aggregate over whole records) are computed once.
+    replaced = typed.select("id").distinct()
+    keyed = tweets.where(F.col("id").isNotNull()).join(replaced, "id", "left_anti")
     return unkeyed.unionByName(keyed.select(*TWEET_COLUMNS)).unionByName(winners)
 
 
