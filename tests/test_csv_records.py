@@ -40,6 +40,7 @@ def _files(spark, bodies):
     return spark.createDataFrame(rows, FILES_SCHEMA)
 
 
+# A made-up export record for the test.
 HEADER = ",".join(TWEET_COLUMNS)
 FULL = "1,u,loc,desc,2025-03-01 10:00:00,1,2,3,True,2025-03-02 11:00:00,hi #Aa,\"['Aa']\",web,4,5,False"
 

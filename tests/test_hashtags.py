@@ -7,6 +7,7 @@ from hashtally.operators.quality import list_text_disagreement
 
 SCHEMA = "id string, text string, hashtags string"
 
+# Made-up posts for the test, odd ones included.
 ROWS = [
     ("1", "#Aa #aa", "['Aa', 'aa']"),
     ("2", "#bb", None),

@@ -15,6 +15,7 @@ FILES_SCHEMA = "file_id bigint, path string, size_bytes bigint, modified_at time
 HEADER = ",".join(TWEET_COLUMNS)
 
 
+# Made-up export records for the test.
 def record(i, day="2025-03-01", text="hi #Aa #bb", followers="1"):
     return (f"{i},user{i % 3},here,bio,2020-01-01 00:00:00,{followers},2,3,False,{day} 10:00:00,"
             f"{text},\"['Aa']\",web,0,{i},False")
