@@ -11,16 +11,23 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# A scan of fewer splits than this is small: each split holds at most
+# ``spark.sql.files.maxPartitionBytes`` (128 MB by default) of the table.
+SMALL_SCAN_SPLITS = 8
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the session has cores over all cores.
+    """Spread a small scan with fewer splits than the session has cores over all cores.
 
     A small table in one file with one row group scans as a single task, and every
-    CPU-heavy step after it (regular expressions, typing) would run on one core.  A
-    large table has many splits and is returned as it is.  Filters and column pruning
-    still reach the scan below the round-robin exchange.
+    CPU-heavy step after it (regular expressions, typing) would run on one core.  Only
+    scans of fewer than ``SMALL_SCAN_SPLITS`` splits are spread, so the extra exchange
+    moves at most a few hundred megabytes; a large table is returned as it is.  Filters
+    and column pruning still reach the scan below the round-robin exchange.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    splits = df.rdd.getNumPartitions()
+    if splits < min(cores, SMALL_SCAN_SPLITS):
         return df.repartition(cores)
     return df
 
