@@ -14,6 +14,8 @@ def table_path(folder: str, name: str) -> str:
 # A scan of fewer splits than this is small: each split holds at most
 # ``spark.sql.files.maxPartitionBytes`` (128 MB by default) of the table.
 SMALL_SCAN_SPLITS = 8
+# A small table is spread over at most this many tasks.
+SPREAD_TASKS = 64
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -28,7 +30,7 @@ def spread(df: DataFrame) -> DataFrame:
     cores = df.sparkSession.sparkContext.defaultParallelism
     splits = df.rdd.getNumPartitions()
     if splits < min(cores, SMALL_SCAN_SPLITS):
-        return df.repartition(cores)
+        return df.repartition(min(cores, SPREAD_TASKS))
     return df
 
 
