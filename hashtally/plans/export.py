@@ -1,7 +1,7 @@
 """Exports for the search index and the dashboard.
 
 Documents are JSON lines with ``hashtag`` and ``count`` (a 32-bit integer; a larger
-count fails the job under ANSI casting).  Each export is a new version folder that the
+count fails the job).  Each export is a new version folder that the
 catalog then points at, replacing the previous export as a whole.
 """
 
@@ -23,8 +23,15 @@ EXPORT_SIZE = 50
 BAR_CHART_SIZE = 20
 
 
+INT_MAX = 2**31 - 1
+
+
 def documents(ranked: DataFrame) -> DataFrame:
-    return ranked.select("hashtag", F.col("count").cast("int").alias("count"))
+    """``hashtag, count`` with count as a 32-bit integer; a larger count fails the job,
+    whatever the session's ANSI setting."""
+    too_big = F.raise_error(F.lit("count does not fit a 32-bit integer"))
+    count = F.when(F.col("count") > INT_MAX, too_big).otherwise(F.col("count")).cast("int")
+    return ranked.select("hashtag", count.alias("count"))
 
 
 def write_documents(docs: DataFrame, root: str, name: str, database: str = DEFAULT_DATABASE) -> tuple[str, int]:
