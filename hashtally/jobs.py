@@ -57,6 +57,11 @@ def hashtag_mentions(spark: SparkSession, folder: str) -> DataFrame:
     return mentions.hashtag_mentions(_tweets(spark, folder))
 
 
+def hashtag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Mentions per tag over all posts: ``hashtag, count`` (nothing written)."""
+    return mentions.hashtag_counts(_tweets(spark, folder))
+
+
 def sorted_hashtag_counts(spark: SparkSession, folder: str) -> DataFrame:
     """All tags ranked by mentions: ``rank, hashtag, count``."""
     return mentions.sorted_hashtag_counts(_tweets(spark, folder))

@@ -152,6 +152,7 @@ _TOP_SQL = MENTIONS_CTE_SQL + """
 SELECT CAST(row_number() OVER (ORDER BY count DESC, hashtag) AS INTEGER) AS rank, hashtag, count
 FROM counts ORDER BY count DESC, hashtag LIMIT {k}
 """
+HASHTAG_COUNTS_SQL = MENTIONS_CTE_SQL + "SELECT hashtag, count FROM counts"
 HASHTAG_MENTIONS_SQL = MENTIONS_CTE_SQL + "SELECT id, tag_source AS source, hashtag FROM mentions"
 SORTED_HASHTAG_COUNTS_SQL = MENTIONS_CTE_SQL + """
 SELECT row_number() OVER (ORDER BY count DESC, hashtag) AS rank, hashtag, count FROM counts

@@ -11,6 +11,7 @@ from tests.conftest import data_dir
 
 CASES = {
     "hashtag_mentions": mentions.HASHTAG_MENTIONS_SQL,
+    "hashtag_counts": mentions.HASHTAG_COUNTS_SQL,
     "sorted_hashtag_counts": mentions.SORTED_HASHTAG_COUNTS_SQL,
     "top_20_hashtags": mentions.TOP_20_HASHTAGS_SQL,
     "top_50_hashtags": mentions.TOP_50_HASHTAGS_SQL,
