@@ -5,5 +5,3 @@ hashtags from both the post text and the tag-list column, counts them, and produ
 rankings, share reports, time series, author views, data-quality reports, graph
 analytics and search-index exports.  Every job is a Spark plan: Python only builds it.
 """
-
-__all__ = ["schemas", "session"]

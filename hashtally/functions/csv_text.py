@@ -29,19 +29,6 @@ RECORD_PATTERN = rf"({FIELD}(?:,{FIELD})*+)(?:\r?\n|\z)"
 FIELD_PARTS_PATTERN = r',(?:"([^"]*+(?:""[^"]*+)*+)"(?=,|\z)|([^,]*+))'
 
 
-def split_records(body: Column) -> Column:
-    """All records of a CSV text, as ``array<string>``, line breaks removed.
-
-    The regex engine reports one empty match at the very end of any non-empty text;
-    it is not a record and is dropped.
-    """
-    found = F.regexp_extract_all(body, F.lit(RECORD_PATTERN), 1)
-    n = F.size(found)
-    return F.when(n > 1, F.slice(found, 1, n - 1)).otherwise(
-        F.array().cast("array<string>")
-    )
-
-
 def records_after_first(body: Column) -> Column:
     """The records of a CSV text after its first one, which is the header line."""
     found = F.regexp_extract_all(body, F.lit(RECORD_PATTERN), 1)

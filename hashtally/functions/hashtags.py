@@ -28,14 +28,16 @@ from pyspark.sql import functions as F
 # capital I (U+0130) and the Kelvin sign (U+212A, to k).  Matching this class in the
 # original text finds exactly the runs that the lower-cased text would give.
 TAG_CHARS = "A-Za-z0-9_\u0130\u212a"
-# A quoted item of the tag-list literal: two or more tag characters, or one (dropped).
-LIST_TAG_PATTERN = f"'([{TAG_CHARS}]{{2,}})'|'[{TAG_CHARS}]'"
-# A tag in the post text: a maximal run after '#', two or more characters, or one.
-TEXT_TAG_PATTERN = f"#([{TAG_CHARS}]{{2,}})|#[{TAG_CHARS}]"
-# Tags never contain this, so joined tags can be lower-cased at once and split again.
-_JOIN = ","
 # The shortest tag that counts.
 MIN_TAG_LENGTH = 2
+_LONG = f"[{TAG_CHARS}]{{{MIN_TAG_LENGTH},}}"
+_SHORT = f"[{TAG_CHARS}]{{1,{MIN_TAG_LENGTH - 1}}}"
+# A quoted item of the tag-list literal: a long enough run (captured) or a shorter one.
+LIST_TAG_PATTERN = f"'({_LONG})'|'{_SHORT}'"
+# A tag in the post text: a maximal run after '#', long enough (captured) or shorter.
+TEXT_TAG_PATTERN = f"#({_LONG})|#{_SHORT}"
+# Tags never contain this, so joined tags can be lower-cased at once and split again.
+_JOIN = ","
 # The list literal of a post without tags.
 EMPTY_TAG_LIST = "[]"
 

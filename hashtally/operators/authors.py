@@ -15,8 +15,7 @@ from hashtally.operators.mentions import distinct_tags_per_post, mention_count,
 from hashtally.operators.ranking import by_count, nearest_rank_quantiles, top_k, top_k_per_group
 from hashtally.schemas import PROFILE_COLUMNS
 
-# Posts more than this far apart start a new session; exactly this far stays in it.
-SESSION_GAP = "30 minutes"
+# Posts more than 30 minutes apart start a new session; exactly 30 minutes stays in it.
 # Spark's session windows close a session at gap length exclusive; timestamps have
 # microsecond precision, so a gap one microsecond longer includes the boundary.
 _SESSION_WINDOW_GAP = "30 minutes 1 microsecond"

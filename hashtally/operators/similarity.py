@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from hashtally.operators.quality import dedupe_posts
 
-SHINGLE_WORDS = 3
 BANDS = 10
 ROWS_PER_BAND = 5
 HASH_FEATURES = 1 << 22

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hashtally.operators.mentions import hashtag_counts
 from hashtally.operators.ranking import by_count, top_k
 from hashtally.operators.reports import share_of_rows, tag_cloud
 from hashtally.plans.storage import DEFAULT_DATABASE, Layout, publish, read_version
@@ -82,10 +81,6 @@ def refresh_dashboard(docs: DataFrame, root: str, database: str = DEFAULT_DATABA
     }
 
 
-def top_counts(tweets: DataFrame) -> DataFrame:
-    return hashtag_counts(tweets)
-
-
 # Reference SQL (DuckDB), used by the tests.
 EXPORT_COUNTS_TABLE_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY count DESC, hashtag, timestamp DESC) AS INTEGER) AS rank,

@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hashtally.operators.records import TYPE_TWEET_RECORDS_SQL, type_tweet_records, validated_landing_records
@@ -21,7 +21,6 @@ from hashtally.plans.storage import (
     new_version_path,
     point_table,
     publish,
-    read_version,
     write_version,
 )
 from hashtally.schemas import TWEET_COLUMNS
@@ -134,10 +133,6 @@ def merge_tweet_records(tweets: DataFrame, records: DataFrame, root: str, databa
     return publish(with_day(merged_tweets(tweets, records)), root, TWEETS_TABLE, TWEETS_LAYOUT, database=database)
 
 
-def read_tweets_version(spark: SparkSession, path: str) -> DataFrame:
-    return read_version(spark, path)
-
-
 # Reference SQL (DuckDB), used by the tests.
 WRITE_TWEETS_BY_DAY_SQL = f"SELECT {', '.join(TWEET_COLUMNS)}, CAST(date AS DATE) AS day FROM tweets"
 MERGE_TWEET_RECORDS_SQL = f"""

@@ -94,12 +94,6 @@ def read_version(spark: SparkSession, path: str, df_schema=None, fmt: str = "par
     return reader.load(path)
 
 
-def current_table(spark: SparkSession, table: str, database: str = DEFAULT_DATABASE) -> DataFrame | None:
-    """The table's current content, or None when it does not exist yet."""
-    name = f"{database}.{table}"
-    return spark.table(name) if spark.catalog.tableExists(name) else None
-
-
 def require_not_null(df: DataFrame, columns: list[str]) -> DataFrame:
     """Fail the job on a NULL in any of ``columns``; checked while the rows stream by."""
     checks: list[Column] = []
