@@ -114,38 +114,47 @@ def mentions_per_post_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_hashtag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Mentions per tag and UTC posting day; undated posts form the day NULL."""
     return daily.daily_hashtag_counts(_tweets(spark, folder))
 
 
 def top_hashtags_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most mentioned tags of each posting day."""
     return daily.top_hashtags_per_day(_tweets(spark, folder), 10)
 
 
 def daily_post_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts, distinct authors, tagged posts and mentions per posting day."""
     return daily.daily_post_volume(_tweets(spark, folder))
 
 
 def hourly_post_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts and mentions per UTC hour."""
     return daily.hourly_post_volume(_tweets(spark, folder))
 
 
 def hashtag_first_last_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last posting time and active days of every tag."""
     return daily.hashtag_first_last_seen(_tweets(spark, folder))
 
 
 def new_hashtags_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tags are first mentioned on each day."""
     return daily.new_hashtags_per_day(_tweets(spark, folder))
 
 
 def hashtag_day_over_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Each tag's daily count beside its count on the calendar day before."""
     return daily.hashtag_day_over_day(_tweets(spark, folder))
 
 
 def rolling_7day_hashtag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven-day rolling mentions of each tag on each day it is mentioned."""
     return daily.rolling_7day_hashtag_counts(_tweets(spark, folder), 7)
 
 
 def hashtag_peak_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The day each tag was mentioned most, ties to the earliest."""
     return daily.hashtag_peak_day(_tweets(spark, folder))
 
 
@@ -153,43 +162,53 @@ def hashtag_peak_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_posting_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each author's posts grouped into sessions split by gaps over 30 minutes."""
     return authors.user_posting_sessions(_tweets(spark, folder))
 
 
 def latest_user_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """One current profile per author, from the author's latest post."""
     return authors.latest_user_profile(_tweets(spark, folder))
 
 
 def top_users_by_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 most active authors with their mentions."""
     return authors.top_users_by_posts(_tweets(spark, folder), 100)
 
 
 def user_hashtag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Mentions per author and tag."""
     return authors.user_hashtag_counts(_tweets(spark, folder))
 
 
 def top_hashtags_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Each author's five most used tags."""
     return authors.top_hashtags_per_user(_tweets(spark, folder), 5)
 
 
 def engagement_by_hashtag(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts carrying each tag and the retweets and likes they received."""
     return authors.engagement_by_hashtag(_tweets(spark, folder))
 
 
 def verified_share_by_hashtag(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each tag's mentions made by verified authors."""
     return authors.verified_share_by_hashtag(_tweets(spark, folder))
 
 
 def source_app_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts per client application and its share of all posts."""
     posts = authors.source_posts(_tweets(spark, folder))
     return reports.share_of_all(posts, "posts", "share", 1.0).select("source", "posts", "share")
 
 
 def distinct_users_per_hashtag(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct authors using each tag."""
     return authors.distinct_users_per_hashtag(_tweets(spark, folder))
 
 
 def original_vs_retweet_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each tag's mentions split between original posts and retweets."""
     return authors.original_vs_retweet_counts(_tweets(spark, folder))
 
 
@@ -197,22 +216,27 @@ def original_vs_retweet_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_post_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Post ids on several rows, with how many distinct versions each has."""
     return quality.duplicate_post_ids(_tweets(spark, folder))
 
 
 def dedupe_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per post id: its most engaged snapshot."""
     return quality.dedupe_posts(_tweets(spark, folder))
 
 
 def list_text_disagreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts whose tag list and text name different tags."""
     return quality.list_text_disagreement(_tweets(spark, folder))
 
 
 def column_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL and empty values per column of the tweets table."""
     return quality.column_null_profile(_tweets(spark, folder))
 
 
 def counts_vs_prior(spark: SparkSession, folder: str) -> DataFrame:
+    """Fresh counts beside the latest run stored in the counts table."""
     fresh = mentions.hashtag_counts(_tweets(spark, folder))
     return quality.counts_vs_prior(fresh, _prior(spark, folder))
 
@@ -221,34 +245,42 @@ def counts_vs_prior(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def type_tweet_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery records typed strictly, with the first failing column."""
     return records.type_tweet_records(_records(spark, folder))
 
 
 def record_error_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Failing delivery records per failing column."""
     return records.record_error_summary(_records(spark, folder))
 
 
 def late_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery records that arrived more than a day after posting."""
     return records.late_records(_records(spark, folder))
 
 
 def redelivered_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Contents delivered under several record ids."""
     return records.redelivered_records(_records(spark, folder))
 
 
 def csv_parse_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing CSV files split into records of untyped fields."""
     return records.csv_parse_records(_files(spark, folder))
 
 
 def record_shape_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each landing record classified as complete, short or overlong."""
     return records.record_shape_report(_files(spark, folder))
 
 
 def quarantine_bad_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing records that would fail the typed load, with the rule broken."""
     return records.quarantine_bad_records(_files(spark, folder))
 
 
 def input_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing file: size, records and whether empty, header-only or usable."""
     return records.input_file_audit(_files(spark, folder))
 
 
@@ -367,22 +399,27 @@ def hashtag_spellings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_hashtags(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct tags and authors estimated in one pass with HyperLogLog."""
     return approximate.approx_distinct_hashtags(_tweets(spark, folder))
 
 
 def approx_distinct_users_per_hashtag(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct authors per tag, estimated with HyperLogLog."""
     return approximate.approx_distinct_users_per_hashtag(_tweets(spark, folder))
 
 
 def approx_favorites_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of likes per tag."""
     return approximate.approx_favorites_quantiles(_tweets(spark, folder))
 
 
 def approx_top_hashtags(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 heaviest tags from a bounded-memory Misra-Gries summary."""
     return approximate.approx_top_hashtags(_tweets(spark, folder), 50)
 
 
 def sampled_hashtag_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Tag shares estimated from a one percent sample of posts."""
     return approximate.sampled_hashtag_share(_tweets(spark, folder))
 
 
@@ -398,6 +435,7 @@ HOP_SOURCE = "covexa"
 
 
 def hashtag_cooccurrence_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts carrying each pair of tags together."""
     return graph.cooccurrence_pairs(_tweets(spark, folder))
 
 
@@ -445,42 +483,50 @@ def _source(folder: str, name: str) -> str:
 
 
 def stream_hashtag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running tag counts over the delivery stream."""
     root = run_folder(spark, "stream_hashtag_counts")
     return deliveries.stream_hashtag_counts(spark, _source(folder, "tweet_records"), root)
 
 
 def stream_dedup_hashtag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming tag counts where each post id counts on its first delivery only."""
     root = run_folder(spark, "stream_dedup_hashtag_counts")
     return deliveries.stream_dedup_hashtag_counts(spark, _source(folder, "tweet_records"), root)
 
 
 def stream_hourly_counts_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly counts by posting time, dropping records behind the watermark."""
     root = run_folder(spark, "stream_hourly_counts_watermark")
     return deliveries.hourly_counts(deliveries.hourly_watermark_stream(spark, _source(folder, "tweet_records"), root))
 
 
 def stream_late_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The records the hourly stream drops as late."""
     root = run_folder(spark, "stream_late_records")
     return deliveries.late_side_output(deliveries.hourly_watermark_stream(spark, _source(folder, "tweet_records"), root))
 
 
 def stream_running_top_hashtags(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most mentioned tags after each delivery."""
     root = run_folder(spark, "stream_running_top_hashtags")
     return deliveries.stream_running_top_hashtags(spark, _source(folder, "tweet_records"), root)
 
 
 def stream_batch_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Records, invalid and late records and mentions per delivery."""
     root = run_folder(spark, "stream_batch_metrics")
     return deliveries.stream_batch_metrics(spark, _source(folder, "tweet_records"), root)
 
 
 def stream_upsert_tweets(spark: SparkSession, folder: str) -> DataFrame:
+    """The tweets table with each delivery merged in as it arrives."""
     root = run_folder(spark, "stream_upsert_tweets")
     initial = table_path(folder, "tweets")
     return deliveries.stream_upsert_tweets(spark, _source(folder, "tweet_records"), initial, root)
 
 
 def stream_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing files ingested as they appear, each exactly once."""
     root = run_folder(spark, "stream_file_ingest")
     return files_stream.stream_file_ingest(spark, _source(folder, "landing_files"), root)
 
@@ -507,16 +553,20 @@ def engagement_prediction(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hashtag_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """A vector per tag learned from the tags it appears with."""
     return learning.hashtag_embeddings(_tweets(spark, folder))
 
 
 def hashtag_topic_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Tags clustered into topics from the posts and authors using them."""
     return learning.hashtag_topic_clusters(_tweets(spark, folder))
 
 
 def hashtag_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten unused tags recommended to each author."""
     return learning.hashtag_recommendations(_tweets(spark, folder))
 
 
 def hashtag_count_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-day mentions forecast for each leading tag."""
     return learning.hashtag_count_forecast(_tweets(spark, folder))
