@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hashtally.llm import (
     decontamination,
     near_duplicates,
+    neighbours,
     packing,
     personal_data,
     quality,
@@ -81,10 +82,25 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
                         "found.spans")
 
 
+def quality_model(spark: SparkSession, folder: str) -> quality.QualityModel:
+    """The classifier learnt from the folder's labels that are not held out."""
+    labels = read(spark, folder, "labels").where(fold("doc_id", 5) != 0)
+    return quality.learn_quality(read(spark, folder, "documents"), labels)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How good every document is; a fifth of the labels is held out."""
     docs = read(spark, folder, "documents")
     held_out = fold("doc_id", 5) == 0
-    model = quality.learn_quality(docs, read(spark, folder, "labels").where(~held_out))
+    model = quality_model(spark, folder)
     scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= quality.LEAST_SCORE).cast("int"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth, among all others."""
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    rows = read(spark, folder, "embeddings").where(neighbours.usable(F.col("embedding"))).select(
+        "vec_id", whole.alias("vector"))
+    found = neighbours.nearest(rows.where(F.col("vec_id") % 50 == 0), rows, 5)
+    return found.withColumn("score", F.col("score").cast("long"))

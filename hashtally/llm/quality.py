@@ -65,12 +65,12 @@ def features(text: str) -> np.ndarray:
     chunks = text.split()
     both = np.fromiter(map(_words.__getitem__, chunks), dtype=np.uint64, count=len(chunks))
     if not len(both):
-        return np.zeros(0, dtype=np.int64)
+        return np.zeros(0, dtype=np.int32)
     words, shapes = both >> np.uint64(32), both & np.uint64(0xFFFFFFFF)
     shapes[1:] += (words[1:] == words[:-1]).astype(np.uint64) << np.uint64(33)
     found = [_hashed(1, words), _hashed(2, words[:-1], words[1:]), _hashed(3, shapes),
              _hashed(4, shapes[:-1], shapes[1:]), _hashed(5, shapes[:-2], shapes[1:-1], shapes[2:])]
-    return np.unique(np.concatenate(found)).astype(np.int64)
+    return np.unique(np.concatenate(found)).astype(np.int32)
 
 
 @dataclass(frozen=True)
@@ -91,7 +91,7 @@ def learn(texts: list[str], labels: list[int], epochs: int = EPOCHS) -> QualityM
         z = rest[at]
         return np.where(np.abs(z) <= L1, 0, (np.sign(z) * L1 - z) / ((BETA + np.sqrt(squares[at])) / ALPHA + L2))
 
-    seen = [np.append(features(text), size) for text in texts]
+    seen = [np.append(features(text), np.int32(size)) for text in texts]
     order = np.random.default_rng(0)
     for _ in range(epochs):
         for i in order.permutation(len(seen)):

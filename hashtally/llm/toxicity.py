@@ -9,9 +9,10 @@ scores as its most probable toxic token.
 
 from __future__ import annotations
 
-import zlib
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
+from math import exp
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,6 @@ from hashtally.llm.tables import by_bytes
 
 #: Labelled documents to learn from at most.
 SAMPLE_ROWS = 8000
-FEATURE_BITS = 18
 #: Lengths of the word beginnings that are features beside the whole word.
 BEGINNINGS = (4, 5, 6)
 #: A feature can mark toxic tokens if it occurs in at least so many toxic documents, and a
@@ -43,17 +43,18 @@ def tokens_of(text: str) -> list[str]:
     return text.replace("\n", " ").split(" ")
 
 
-def word_features(token: str) -> list[int]:
+@lru_cache(maxsize=200_000)
+def word_features(token: str) -> tuple[str, ...]:
+    """The token's letters and digits in lower case, after a sign, and their beginnings."""
     word = "".join(filter(str.isalnum, token)).lower()
-    parts = ["=" + word, *(word[:n] for n in BEGINNINGS if len(word) >= n)] if word else []
-    return [zlib.crc32(p.encode()) >> (32 - FEATURE_BITS) for p in parts]
+    return ("=" + word, *(word[:n] for n in BEGINNINGS if len(word) >= n)) if word else ()
 
 
 @dataclass
 class ToxicityModel:
     """``weights`` speak for a toxic token; ``moves[a, b]`` weighs label b after label a."""
 
-    weights: np.ndarray
+    weights: dict[str, float]
     bias: float
     moves: np.ndarray
 
@@ -68,7 +69,8 @@ class ToxicityModel:
         if len(known) >= REMEMBERED:
             known.clear()
         for token in set(tokens).difference(known):
-            known[token] = float(np.exp(np.clip(self.bias + self.weights[word_features(token)].sum(), -30, 30)))
+            speaks = self.bias + sum(self.weights.get(f, 0.0) for f in word_features(token))
+            known[token] = exp(min(max(speaks, -30.0), 30.0))
         return np.fromiter(map(known.__getitem__, tokens), dtype=np.float64, count=len(tokens))
 
 
@@ -96,42 +98,44 @@ def marginals(odds: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> np.nd
     return both / (1 + both)
 
 
-def label_tokens(texts: list[list[str]], toxic: list[int]) -> list[np.ndarray]:
-    """Which tokens of each text are taken for toxic."""
-    own = [[word_features(token) for token in text] for text in texts]
+def telling_features(texts: list[str], toxic: list[int]) -> dict[str, float]:
+    """How strongly features tell toxic from other documents, if they do."""
     counts = Counter(), Counter()
-    for text, label in zip(own, toxic):
-        counts[label].update({f for token in text for f in token})
+    for text, label in zip(texts, toxic):
+        counts[label].update({f for token in set(tokens_of(text)) for f in word_features(token)})
     share = (sum(toxic) + 1) / (len(toxic) - sum(toxic) + 1)
-    strength = {f: n * np.log(n / ((counts[0][f] + 0.5) * share)) for f, n in counts[1].items()
-                if n >= LEAST_DOCUMENTS and n > 4 * counts[0][f] * share}
-    out = []
-    for text, label in zip(own, toxic):
-        best = np.array([max((strength.get(f, 0.0) for f in token), default=0.0) if label else 0.0 for token in text])
-        out.append((best > 0) & (best >= LEAST_STRENGTH * best.max(initial=0.0)))
-    return out
+    return {f: n * float(np.log(n / ((counts[0][f] + 0.5) * share))) for f, n in counts[1].items()
+            if n >= LEAST_DOCUMENTS and n > 4 * counts[0][f] * share}
+
+
+def suspicion(tokens: list[str], strength: dict[str, float]) -> np.ndarray:
+    """The strength of each token's most telling feature."""
+    return np.array([max((strength.get(f, 0.0) for f in word_features(token)), default=0.0) for token in tokens])
 
 
 def learn(texts: list[str], toxic: list[int]) -> ToxicityModel:
     """A field that fits the labelled tokens, by gradient steps on windows of the texts."""
-    tokens = [tokens_of(text) for text in texts]
-    labels = label_tokens(tokens, toxic)
+    strength = telling_features(texts, toxic)
     random = np.random.default_rng(0)
     rows, width = [], 2 * AROUND + 1
-    for text, marked in zip(tokens, labels):
-        toxic_at = np.flatnonzero(marked)
-        for centre in random.choice(toxic_at if len(toxic_at) else len(text), WINDOWS):
-            first = int(np.clip(centre - AROUND, 0, max(len(text) - width, 0)))
-            rows.append([(word_features(w), m) for w, m in zip(text[first : first + width], marked[first : first + width])])
-    weights, bias, moves = np.zeros(1 << FEATURE_BITS), -2.0, np.zeros((2, 2))
+    for text, label in zip(texts, toxic):
+        tokens = tokens_of(text)
+        suspect = suspicion(tokens, strength)
+        marked = (suspect > 0) & (suspect >= LEAST_STRENGTH * suspect.max()) & bool(label)
+        # In clean documents, what looks toxic teaches most.
+        centres = np.flatnonzero(marked if label else suspect)
+        for centre in random.choice(centres if len(centres) else len(tokens), WINDOWS):
+            first = int(np.clip(centre - AROUND, 0, max(len(tokens) - width, 0)))
+            rows.append([(word_features(w), m) for w, m in zip(tokens[first : first + width], marked[first : first + width])])
+    bias, moves = -2.0, np.zeros((2, 2))
     if not rows:
-        return ToxicityModel(weights.astype(np.float32), bias, moves)
+        return ToxicityModel({}, bias, moves)
     lengths = np.array([len(row) for row in rows])
     flat = [cell for row in rows for cell in row]
     target = np.array([m for _, m in flat], dtype=np.float64)
     owner = np.repeat(np.arange(len(flat)), [len(f) for f, _ in flat])
-    feature = np.array([f for fs, _ in flat for f in fs], dtype=np.int64)
-    used, feature = np.unique(feature, return_inverse=True)
+    used: dict[str, int] = {}
+    feature = np.array([used.setdefault(f, len(used)) for fs, _ in flat for f in fs], dtype=np.int64)
     own = np.zeros(len(used))
     inner = np.ones(len(flat), dtype=bool)
     inner[np.cumsum(lengths) - lengths] = False  # tokens with one before them in their window
@@ -150,8 +154,7 @@ def learn(texts: list[str], toxic: list[int]) -> ToxicityModel:
                  wrong.sum(), wanted - expected]
         squares = [s + g * g for s, g in zip(squares, steps)]
         own, bias, moves = (x + RATE * g / np.sqrt(s) for x, g, s in zip((own, bias, moves), steps, squares))
-    weights[used] = own
-    return ToxicityModel(weights.astype(np.float32), float(bias), moves)
+    return ToxicityModel(dict(zip(used, own.tolist())), float(bias), moves)
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = SAMPLE_ROWS,
