@@ -13,8 +13,8 @@ import re
 from array import array
 
 #: Distinct chunks, and distinct words in them, that a worker remembers before it starts
-#: afresh (together about 200 MB).
-REMEMBERED = 400_000
+#: afresh (together about 150 MB).
+REMEMBERED = 300_000
 #: Texts that show whether white space is a safe place to split.
 _PROBES = ("one two", " Don't  stop\n", "a, b 12\t.", "x éè 中 z")
 #: Words of Latin letters, perhaps with one mark behind, make up most new chunks.

@@ -30,7 +30,7 @@ ALPHA, BETA, L1, L2 = 0.1, 1.0, 1.0, 1.0
 #: Texts with at least this score pass.
 LEAST_SCORE = 0.3
 #: Words a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 _SHAPES = ((re.compile(r"[^\W\d_A-ZÀ-ÖØ-Þ]+"), "x"), (re.compile(r"[A-ZÀ-ÖØ-Þ]+"), "X"), (re.compile(r"\d+"), "9"),
            (re.compile(r"([^\w])\1+"), r"\1\1"))

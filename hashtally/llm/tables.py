@@ -10,7 +10,7 @@ from hashtally.session import prepare, run_folder
 from hashtally.sources.tables import table_path
 
 #: Bytes of text that one Arrow batch gives to Python at most, besides its last row.
-ARROW_BATCH_BYTES = 8 << 20
+ARROW_BATCH_BYTES = 4 << 20
 _SOURCES = str(Path(__file__).resolve().parents[2])
 
 

@@ -34,7 +34,7 @@ AROUND, WINDOWS = 8, 3
 STEPS, RATE, PENALTY = 80, 0.3, 1e-4
 #: Tokens at least this probable are offending spans.
 LEAST_TOKEN = 0.5
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 _RESULT = "struct<score: double, spans: array<struct<start: int, end: int>>>"
 
 
