@@ -32,7 +32,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"hashtally {args.job}").getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.folder)
+    job = getattr(jobs, args.job)
+    # A rejected load ends the command with an error.
+    strict = {"strict": True} if "strict" in inspect.signature(job).parameters else {}
+    result = job(spark, args.folder, **strict)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
     else:

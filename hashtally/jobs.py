@@ -24,7 +24,7 @@ from hashtally.operators import (
     similarity,
 )
 from hashtally.plans import counts, export, loads, resumable, run, storage
-from hashtally.schemas import TWEET_COLUMNS, TWEET_SCHEMA
+from hashtally.schemas import TWEET_COLUMNS, STORED_TWEET_SCHEMA
 from hashtally.session import run_folder
 from hashtally.sources.tables import read_table, table_path
 from hashtally.streaming import deliveries, ledger
@@ -301,13 +301,18 @@ def write_tweets_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return storage.read_version(spark, path).select(*TWEET_COLUMNS, "day")
 
 
-def load_tweets(spark: SparkSession, folder: str) -> DataFrame:
-    """All landing files loaded into the tweets table; any bad input rejects the load."""
+def load_tweets(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """All landing files loaded into the tweets table; any bad input rejects the load.
+
+    A rejected load raises if ``strict``, and else gives the table as it was: empty.
+    """
     try:
         path = loads.load_tweets(_files(spark, folder), run_folder(spark, "load_tweets"))
     except loads.LoadRejected as rejected:
+        if strict:
+            raise
         log.warning("load rejected: %s", rejected)
-        return _empty(spark, TWEET_SCHEMA.add("day", "date"))
+        return _empty(spark, STORED_TWEET_SCHEMA)
     return storage.read_version(spark, path).select(*TWEET_COLUMNS, "day")
 
 
@@ -372,12 +377,14 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return storage.read_version(spark, views["data_table"]).select("hashtag", "count", "percentage")
 
 
-def full_hashtag_run(spark: SparkSession, folder: str) -> DataFrame:
+def full_hashtag_run(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Load, count and export in order; the exported documents, or none on failure."""
     report = run.full_run(_files(spark, folder), run_folder(spark, "full_hashtag_run"))
     log.info("run %s at stage %s: %s", "succeeded" if report.succeeded else "failed",
              report.stage, report.message or f"{report.documents} documents")
     if not report.succeeded:
+        if strict:
+            raise RuntimeError(f"{report.stage}: {report.message}")
         return _empty(spark, "rank int, hashtag string, count int")
     return export.ranked_documents(export.read_documents(spark, report.versions["export"]))
 

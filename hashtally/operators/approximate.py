@@ -2,30 +2,23 @@
 
 * distinct counts use HyperLogLog++ (``approx_count_distinct``), merged across tasks;
 * quantiles use Spark's mergeable quantile summaries (``percentile_approx``);
-* heavy hitters use the Misra-Gries summary: each task keeps at most ``capacity``
-  counters, summaries are merged by adding counters and cutting back to ``capacity``,
-  and every estimate undercounts by at most the mentions outside the summary divided by
-  ``capacity + 1`` (Agarwal et al., "Mergeable Summaries", 2012).
+* heavy hitters use Spark's mergeable frequent-items summary (``approx_top_k``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashtally.functions.hashtags import all_tags
 from hashtally.operators.mentions import distinct_tags_per_post, hashtag_counts, tags_only
-from hashtally.operators.ranking import by_count, top_k
 from hashtally.operators.reports import share_of_all
 
 # Relative standard deviation of the distinct-count sketches (well inside 5%).
 DISTINCT_RSD = 0.01
 # Quantile summaries keep rank error within 1/accuracy of the count.
 QUANTILE_ACCURACY = 10_000
-# Counters kept per Misra-Gries summary.
+# Tags that a heavy-hitter summary keeps.
 HEAVY_HITTER_CAPACITY = 10_000
 # Share of posts kept by the sampled preview, and its seed.
 SAMPLE_FRACTION = 0.01
@@ -62,52 +55,15 @@ def approx_favorites_quantiles(tweets: DataFrame) -> DataFrame:
     )
 
 
-def _summarise(capacity: int):
-    """The per-task Misra-Gries summariser.
-
-    Everything it uses is defined inside, so it travels to the Python workers by value
-    and needs nothing but pandas there.
-    """
-
-    def cut(counters: pd.Series) -> pd.Series:
-        # Subtract the (capacity+1)-th largest counter and keep the positive ones.
-        if len(counters) <= capacity:
-            return counters
-        threshold = counters.nlargest(capacity + 1).iloc[-1]
-        reduced = counters - threshold
-        return reduced[reduced > 0]
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        for batch in batches:
-            counters = cut(counters.add(batch["hashtag"].value_counts(), fill_value=0))
-        yield pd.DataFrame({"hashtag": counters.index.astype(str), "count": counters.astype("int64").values})
-
-    return summarise
-
-
-def misra_gries(tags: DataFrame, capacity: int = HEAVY_HITTER_CAPACITY) -> DataFrame:
-    """``hashtag, count`` lower-bound estimates of the heaviest tags of a tag stream.
+def approx_top_hashtags(tweets: DataFrame, k: int = 50, tracked: int = HEAVY_HITTER_CAPACITY) -> DataFrame:
+    """``hashtag, estimate`` of the ``k`` heaviest tags, from one scan.
 
-    Each task summarises its own mentions in at most ``capacity`` counters; the
-    per-task summaries (``capacity`` rows each at most) are added up by tag and cut
-    back to ``capacity`` counters once more.
+    Each task keeps a summary of at most ``tracked`` tags, and summaries are merged.
     """
-    local = tags.select("hashtag").mapInPandas(_summarise(capacity), "hashtag string, count long")
-    merged = local.groupBy("hashtag").agg(F.sum("count").alias("count"))
-    cut = merged.orderBy(F.col("count").desc()).limit(capacity + 1).agg(
-        F.min("count").alias("t"), F.count(F.lit(1)).alias("n")
-    ).first()
-    threshold = int(cut["t"]) if cut["n"] > capacity else 0
-    reduced = merged.withColumn("count", F.col("count") - F.lit(threshold))
-    return reduced.where(F.col("count") > 0)
-
-
-def approx_top_hashtags(tweets: DataFrame, k: int = 50, capacity: int = HEAVY_HITTER_CAPACITY) -> DataFrame:
-    """``hashtag, estimate`` of the ``k`` heaviest tags from a Misra-Gries summary."""
-    summary = misra_gries(tags_only(tweets.select("text", "hashtags")), capacity)
-    top = top_k(summary, k, by_count())
-    return top.select("hashtag", F.col("count").cast("double").alias("estimate"))
+    tags = tags_only(tweets.select("text", "hashtags"))
+    top = tags.agg(F.expr(f"approx_top_k(hashtag, {k}, {tracked})").alias("top"))
+    return top.select(F.explode("top").alias("t")).select(
+        F.col("t.item").alias("hashtag"), F.col("t.count").cast("double").alias("estimate"))
 
 
 def sampled_hashtag_share(tweets: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> DataFrame:

@@ -7,7 +7,7 @@ all posts adds one partial row per task, not a hot task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashtally.functions.hashtags import MENTIONS_CTE_SQL
@@ -16,9 +16,7 @@ from hashtally.operators.ranking import by_count, nearest_rank_quantiles, top_k,
 from hashtally.schemas import PROFILE_COLUMNS
 
 # Posts more than 30 minutes apart start a new session; exactly 30 minutes stays in it.
-# Spark's session windows close a session at gap length exclusive; timestamps have
-# microsecond precision, so a gap one microsecond longer includes the boundary.
-_SESSION_WINDOW_GAP = "30 minutes 1 microsecond"
+SESSION_GAP_MICROS = 30 * 60 * 1_000_000
 
 
 def _authored(tweets: DataFrame) -> DataFrame:
@@ -54,16 +52,20 @@ def latest_user_profile(tweets: DataFrame) -> DataFrame:
 def user_posting_sessions(tweets: DataFrame) -> DataFrame:
     """``user_name, session_start, session_end, posts``: gaps over 30 minutes split.
 
-    Built on Spark's session windows, which merge sessions on each task before the
-    shuffle, so a prolific author's posts are not sorted in one task.
+    Posts are first counted per author, half hour: those of one half hour always share a
+    session, so a prolific author's posts are spread and pre-aggregated.  Only these
+    summaries, whose number is bounded by the time span, meet per author and are merged.
     """
     dated = _authored(tweets).where(F.col("date").isNotNull())
-    sessions = dated.groupBy("user_name", F.session_window("date", _SESSION_WINDOW_GAP)).agg(
-        F.min("date").alias("session_start"),
-        F.max("date").alias("session_end"),
-        F.count(F.lit(1)).alias("posts"),
-    )
-    return sessions.select("user_name", "session_start", "session_end", "posts")
+    slots = dated.groupBy("user_name", F.floor(F.unix_micros("date") / SESSION_GAP_MICROS).alias("slot")).agg(
+        F.min("date").alias("first"), F.max("date").alias("last"), F.count(F.lit(1)).alias("n"))
+    order = Window.partitionBy("user_name").orderBy("slot")
+    gap = F.unix_micros("first") - F.unix_micros(F.lag("last").over(order))
+    starts = slots.withColumn("starts", F.coalesce(gap > SESSION_GAP_MICROS, F.lit(True)).cast("int"))
+    numbered = starts.withColumn("session", F.sum("starts").over(order))
+    return numbered.groupBy("user_name", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("n").alias("posts"),
+    ).select("user_name", "session_start", "session_end", "posts")
 
 
 def author_activity(tweets: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ PAGERANK_TOLERANCE = 1e-10
 PAGERANK_MAX_ROUNDS = 200
 # Rounds planned together between two checkpoints and convergence checks.
 ROUNDS_PER_CHECK = 10
-LABEL_ROUNDS = 20
+LABEL_ROUNDS = 200
 # A run of handle characters after '@' names an account in a post text.
 MENTION_PATTERN = "@([A-Za-z0-9_]+)"
 
@@ -87,7 +87,8 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = PAGE
 
     Each node passes ``damping`` of its rank to its out-neighbours in proportion to edge
     weight; nodes without out-edges spread theirs over all nodes; every node receives
-    ``(1 - damping) / N``.  Rounds stop when the L1 change falls below ``tolerance``.
+    ``(1 - damping) / N``.  Rounds stop when the L1 change falls below ``tolerance``;
+    ``max_rounds`` without that is an error.
     """
     edges = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
     out = edges.groupBy("src").agg(F.sum("weight").alias("out"))
@@ -123,8 +124,8 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = PAGE
             F.sum(F.abs(F.col("rank") - F.col("old")))
         ).first()[0]
         if change < tolerance:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"ranks still change by {change} after {done} rounds")
 
 
 def hop_distances(edges: DataFrame, source: str) -> DataFrame:
@@ -147,8 +148,8 @@ def label_propagation(edges: DataFrame, rounds: int = LABEL_ROUNDS) -> DataFrame
     Every round each node takes the label with the largest total weight among its
     neighbours' labels and its own, its own label weighing as much as its strongest
     edge; ties go to the smallest label.  Counting the node itself keeps neighbours from
-    swapping labels back and forth.  Rounds stop when no label changes, or after
-    ``rounds``.
+    swapping labels back and forth.  Rounds stop when no label changes;
+    labels that still change after ``rounds`` are an error.
     """
     edges = edges.select("src", "dst", "weight")
     strongest = edges.groupBy("dst").agg(F.max("weight").alias("weight"))
@@ -163,9 +164,9 @@ def label_propagation(edges: DataFrame, rounds: int = LABEL_ROUNDS) -> DataFrame
         changed = updated.join(labels, ["node", "label"], "left_anti").limit(1).count()
         labels = updated
         if not changed:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("community"), "size")
+            sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+            return labels.join(sizes, "label").select("node", F.col("label").alias("community"), "size")
+    raise RuntimeError(f"communities still change after {rounds} rounds")
 
 
 def account_key(name: F.Column) -> F.Column:

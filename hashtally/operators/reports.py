@@ -26,8 +26,10 @@ def rounded_percentage(part: Column, total: int) -> Column:
     """
     if total == 0:
         return F.lit(None).cast("double")
-    tenths = F.floor((part.cast("decimal(38,0)") * 2000 + total) / F.lit(2 * total).cast("decimal(38,0)"))
-    return (tenths.cast("double") / 10.0)
+    whole = part.cast("decimal(28,0)") * 2000 + F.lit(total).cast("decimal(28,0)")
+    twice = F.lit(2 * total).cast("decimal(28,0)")
+    # Without its remainder the dividend gives a whole number, which no rounding changes.
+    return ((whole - whole % twice) / twice).cast("long") / 10.0
 
 
 def share_of_rows(counts: DataFrame, count: str = "count") -> DataFrame:

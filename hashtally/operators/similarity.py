@@ -53,7 +53,7 @@ def near_duplicate_posts(tweets: DataFrame, threshold: float = THRESHOLD,
                          bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:
     """``id_a, id_b, similarity`` for distinct posts with shingle similarity >= threshold."""
     posts = dedupe_posts(tweets).where(F.col("id").isNotNull() & F.col("text").isNotNull())
-    members = _shingled(posts.select("id", "text")).withColumn("set_id", F.xxhash64("s"))
+    members = _shingled(posts.select("id", "text")).withColumn("set_id", F.sha2(F.array_join("s", "\n"), 256))
     sets = members.select("set_id", "s").dropDuplicates(["set_id"])
     tf = HashingTF(inputCol="s", outputCol="features", numFeatures=HASH_FEATURES, binary=True)
     lsh = MinHashLSH(inputCol="features", outputCol="hashes", numHashTables=bands * rows, seed=SEED)

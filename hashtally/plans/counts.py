@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +18,10 @@ from hashtally.operators.quality import dedupe_prior_counts
 from hashtally.plans.storage import (
     DEFAULT_DATABASE,
     Layout,
+    current_version,
     new_version_path,
     point_table,
+    record_current,
     require_not_null,
     write_version,
 )
@@ -53,6 +56,7 @@ def publish_counts(counts: DataFrame, root: str, database: str = DEFAULT_DATABAS
     path = f"{version}/counts"
     write_version(rows, path, COUNTS_LAYOUT)
     point_table(counts.sparkSession, f"{database}.{COUNTS_TABLE}", path, rows, COUNTS_LAYOUT, "parquet")
+    record_current(counts.sparkSession, root, COUNTS_TABLE, path)
     return path
 
 
@@ -94,10 +98,27 @@ def incremented_counts(prior: DataFrame, records: DataFrame, run_ts: dt.datetime
     return counts, ledger
 
 
+def applied_records(records: DataFrame, root: str) -> DataFrame | None:
+    """The ids of records that the current counts under ``root`` already hold."""
+    current = current_version(records.sparkSession, root, COUNTS_TABLE)
+    if current is None:
+        return None
+    try:
+        return records.sparkSession.read.parquet(current.removesuffix("counts") + "_applied")
+    except AnalysisException as missing:  # a full refresh has no ledger
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def incremental_hashtag_counts(prior: DataFrame, records: DataFrame, root: str,
                                run_ts: dt.datetime | None = None,
-                               applied: DataFrame | None = None,
                                database: str = DEFAULT_DATABASE) -> str:
-    """Merge the new records' mentions into the counts table as one new version."""
+    """Merge the new records' mentions into the counts table as one new version.
+
+    Records that the current version under ``root`` already holds are skipped, so a rerun
+    with the published table as ``prior`` changes nothing.
+    """
+    applied = applied_records(records, root)
     counts, ledger = incremented_counts(prior, records, run_ts or run_timestamp(), applied)
     return publish_counts(counts, root, database, extra={"applied": ledger})

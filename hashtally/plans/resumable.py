@@ -21,7 +21,7 @@ from pyspark.sql.utils import AnalysisException
 
 from hashtally.operators.records import validated_landing_records
 from hashtally.plans.loads import empty_files
-from hashtally.schemas import TWEET_COLUMNS, TWEET_SCHEMA
+from hashtally.schemas import TWEET_COLUMNS, STORED_TWEET_SCHEMA
 from hashtally.session import prepare
 
 OUTPUT_COLUMNS = TWEET_COLUMNS + ["day", "path"]
@@ -116,8 +116,7 @@ def loaded_tweets(spark: SparkSession, root: str) -> DataFrame:
     done = committed_files(spark, root)
     data = _read_or_none(spark, _paths(root)["data"])
     if done is None or data is None:
-        schema = TWEET_SCHEMA.add("day", "date").add("path", "string")
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], STORED_TWEET_SCHEMA).withColumn("path", F.lit(None).cast("string"))
     kept = data.join(done, ["file_id", "chunk"], "left_semi")
     return kept.select(*OUTPUT_COLUMNS)
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from hashtally.plans import counts as counts_plan
 from hashtally.plans import export as export_plan
 from hashtally.plans import loads
-from hashtally.plans.storage import DEFAULT_DATABASE, read_version
+from hashtally.plans.storage import DEFAULT_DATABASE, publish, read_version
 from hashtally.operators.records import input_file_audit
 
 log = logging.getLogger(__name__)
@@ -36,8 +36,8 @@ def full_run(files: DataFrame, root: str, run_ts: dt.datetime | None = None,
     spark = files.sparkSession
     versions: dict[str, str] = {}
     audit = input_file_audit(files.select("path", "size_bytes", "body"))
-    for row in audit.where("status <> 'ok'").limit(loads.EXAMPLES).collect():
-        log.info("landing file %s: %s", row.path, row.status)
+    versions["file_audit"] = publish(audit, root, "file_audit", database=database)
+    log.info("audit of every landing file: %s", versions["file_audit"])
     try:
         versions["tweets"] = loads.load_tweets(files, root, database)
     except loads.LoadRejected as rejected:

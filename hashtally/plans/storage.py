@@ -13,6 +13,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,6 +68,23 @@ def point_table(spark: SparkSession, name: str, path: str, df: DataFrame, layout
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {fmt}.`{path}`")
 
 
+def record_current(spark: SparkSession, root: str, table: str, path: str) -> None:
+    """Note ``path`` as the current version of ``table``, for later sessions."""
+    noted = spark.range(1).select(F.lit(path).alias("path"), F.current_timestamp().alias("published_at"))
+    noted.write.mode("append").parquet(f"{root.rstrip('/')}/{table}/published")
+
+
+def current_version(spark: SparkSession, root: str, table: str) -> str | None:
+    """The version of ``table`` that was published last, in whatever session."""
+    try:
+        noted = prepare(spark).read.parquet(f"{root.rstrip('/')}/{table}/published")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return noted.agg(F.max_by("path", "published_at")).first()[0]
+
+
 def publish(
     df: DataFrame,
     root: str,

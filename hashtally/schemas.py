@@ -27,6 +27,9 @@ TWEET_FIELDS = [
 TWEET_COLUMNS = [name for name, _ in TWEET_FIELDS]
 TWEET_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in TWEET_FIELDS])
 
+# The table as stored, with the UTC day it is partitioned by.
+STORED_TWEET_SCHEMA = T.StructType([*TWEET_SCHEMA.fields, T.StructField("day", T.DateType(), True)])
+
 # Author profile columns, repeated on each of an author's posts.
 PROFILE_COLUMNS = [
     "user_location",

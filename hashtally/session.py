@@ -28,6 +28,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     for key, value in {**SCALE_CONF, **REQUIRED_CONF}.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    if spark.sparkContext.master.startswith("local") or spark.conf.get("spark.checkpoint.dir", None):
+        checkpoint_root(spark)
     return spark
 
 

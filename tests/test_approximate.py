@@ -46,18 +46,13 @@ def test_top_hashtags_membership_and_estimates(spark, scale):
     assert all(abs(got[t] - exact[t]) <= 0.01 * exact[t] for t in got)
 
 
-def test_misra_gries_bound_with_small_capacity(spark):
-    # a skewed stream: one tag holds a third of all mentions
-    rows = [("hot",)] * 3000 + [(f"t{i % 40}",) for i in range(6000)]
-    tags = spark.createDataFrame(rows, "hashtag string").repartition(4)
-    capacity = 10
-    summary = {r.hashtag: r["count"] for r in approximate.misra_gries(tags, capacity).collect()}
-    exact = {r.hashtag: r["count"] for r in tags.groupBy("hashtag").count().collect()}
-    n = sum(exact.values())
-    assert len(summary) <= capacity
-    assert "hot" in summary
-    for tag, est in summary.items():
-        assert exact[tag] - n / (capacity + 1) <= est <= exact[tag]
+def test_sampled_share_scales_the_sample_up(spark):
+    tweets = spark.read.parquet(f"{data_dir('sf0.01')}/tweets.parquet")
+    whole = approximate.sampled_hashtag_share(tweets, fraction=1.0)
+    exact = {r.hashtag: r["count"] for r in hashtag_counts(tweets).collect()}
+    assert {r.hashtag: r.estimated_mentions for r in whole.collect()} == exact
+    half = approximate.sampled_hashtag_share(tweets, fraction=0.5).agg(F.sum("estimated_mentions")).first()[0]
+    assert abs(half / sum(exact.values()) - 1) < 0.1
 
 
 @pytest.mark.parametrize("scale", SCALES)
@@ -76,3 +71,15 @@ def test_favorites_quantile_ranks(spark, scale):
             target = math.ceil(q * len(v))
             ranks = [i + 1 for i, x in enumerate(v) if x == p]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * len(v) + 1e-9
+
+
+def test_sessions_cross_half_hours(spark):
+    import datetime as dt
+
+    from hashtally.operators.authors import user_posting_sessions
+
+    start = dt.datetime(2025, 3, 1, 10, 20)
+    minutes = [0, 20, 50, 81, 82]  # a gap of exactly 30 minutes stays, 31 minutes split
+    rows = [("a", start + dt.timedelta(minutes=m)) for m in minutes] + [("b", start), (None, start), ("b", None)]
+    got = user_posting_sessions(spark.createDataFrame(rows, "user_name string, date timestamp")).collect()
+    assert sorted((r.user_name, r.posts) for r in got) == [("a", 2), ("a", 3), ("b", 1)]

@@ -114,6 +114,30 @@ def test_incremental_counts_do_not_double_on_rerun(spark, scratch):
     assert got == {t: stored.get(t, 0) + new.get(t, 0) for t in set(new) | set(stored)}
 
 
+def test_incremental_counts_read_their_own_ledger(spark, scratch):
+    prior = spark.read.parquet(f"{data_dir('sf0.001')}/prior_counts.parquet")
+    records = spark.read.parquet(f"{data_dir('sf0.001')}/tweet_records.parquet")
+    once = spark.read.parquet(counts.incremental_hashtag_counts(prior, records, scratch, database="t_ledger"))
+    again = spark.read.parquet(counts.incremental_hashtag_counts(once, records, scratch, database="t_ledger"))
+    assert again.agg(F.sum("count")).first() == once.agg(F.sum("count")).first()
+
+
+def test_loads_keep_their_columns_and_report_rejection(spark):
+    from hashtally import jobs
+
+    for _ in range(2):
+        assert len(jobs.load_tweets(spark, data_dir("sf0.001")).columns) == 17
+    with pytest.raises(Exception):
+        jobs.load_tweets(spark, data_dir("sf0.001"), strict=True)
+
+
+def test_shares_round_halves_exactly(spark):
+    from hashtally.operators.reports import share_of_rows
+
+    rows = spark.createDataFrame([("a", 3_335_001), ("b", 6_665_002)], "hashtag string, count long")
+    assert {r.hashtag: r.percentage for r in share_of_rows(rows).collect()} == {"a": 33.3, "b": 66.7}
+
+
 def test_export_writes_documents_and_rejects_overflow(spark, scratch):
     tweets = spark.read.parquet(f"{data_dir('sf0.01')}/tweets.parquet")
     path, n = export.export_top_hashtags(hashtag_counts(tweets), scratch, database="t_export")
