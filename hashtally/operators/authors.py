@@ -52,7 +52,7 @@ def latest_user_profile(tweets: DataFrame) -> DataFrame:
 def user_posting_sessions(tweets: DataFrame) -> DataFrame:
     """``user_name, session_start, session_end, posts``: gaps over 30 minutes split.
 
-    Posts are first counted per author, half hour: those of one half hour always share a
+    Posts are first counted per author and half hour: those of one half hour always share a
     session, so a prolific author's posts are spread and pre-aggregated.  Only these
     summaries, whose number is bounded by the time span, meet per author and are merged.
     """

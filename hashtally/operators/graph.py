@@ -35,8 +35,12 @@ def _keep(df: DataFrame) -> DataFrame:
 
 def cooccurrence_pairs(tweets: DataFrame) -> DataFrame:
     """``tag_a, tag_b, posts``: posts whose tag set holds both tags, ``tag_a < tag_b``."""
-    sets = tweets.select(tag_set(F.col("text"), F.col("hashtags")).alias("s")).where(F.size("s") >= 2)
-    pairs = sets.select(
+    return pairs_of_sets(tweets.select(tag_set(F.col("text"), F.col("hashtags")).alias("s")))
+
+
+def pairs_of_sets(sets: DataFrame) -> DataFrame:
+    """The pairs of sorted tag sets in column ``s``, counted."""
+    pairs = sets.where(F.size("s") >= 2).select(
         F.explode_outer(
             F.expr(
                 "flatten(transform(sequence(1, size(s) - 1), i -> "
