@@ -15,6 +15,7 @@ from hashtally.operators import (
     approximate,
     authors,
     daily,
+    diffusion,
     graph,
     learning,
     mentions,
@@ -138,6 +139,21 @@ def hashtag_first_last_seen(spark: SparkSession, folder: str) -> DataFrame:
     return daily.hashtag_first_last_seen(_tweets(spark, folder))
 
 
+def hashtag_spike_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours in which a tag is mentioned far more than over the day before."""
+    return diffusion.hashtag_spike_alerts(_tweets(spark, folder))
+
+
+def hashtag_adoption_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How long after a tag's first mention each later author took it up."""
+    return diffusion.hashtag_adoption_lag(_tweets(spark, folder))
+
+
+def copied_post_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts that carry the same text, such as reposts and copied campaign messages."""
+    return diffusion.copied_post_groups(_tweets(spark, folder))
+
+
 def new_hashtags_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """How many tags are first mentioned on each day."""
     return daily.new_hashtags_per_day(_tweets(spark, folder))
