@@ -6,6 +6,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hashtally.llm.tables import drawn
+
 
 def fold(id_column: str, folds: int) -> Column:
     """The document's fold: the CRC-32 of its id as text, modulo ``folds``."""
@@ -19,8 +21,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, i
     Ids and labels are drawn first, so only the drawn texts move.  Rows without an id, a
     label or a text can't be drawn.
     """
-    drawn = labels.select(F.col(id_column), F.col(label).cast("int").alias("label")).dropna()
+    known = labels.select(F.col(id_column), F.col(label).cast("int").alias("label")).dropna()
     # The limit bounds this broadcast.
-    drawn = drawn.orderBy(F.xxhash64(id_column), id_column, "label").limit(rows)
+    some = drawn(known, id_column, rows, known.count()).orderBy(F.xxhash64(id_column), id_column, "label").limit(rows)
     texts = docs.select(id_column, F.col(text_column).alias("text")).dropna()
-    return texts.join(F.broadcast(drawn), id_column).toPandas().sort_values([id_column, "text"])[["text", "label"]]
+    return texts.join(F.broadcast(some), id_column).toPandas().sort_values([id_column, "text"])[["text", "label"]]

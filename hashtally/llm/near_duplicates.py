@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashtally.llm.components import components
-from hashtally.llm.tables import by_bytes, keep
+from hashtally.llm.tables import by_bytes, drawn, keep
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 HASH_SEED = 42
-#: Fingerprints that the tree is learnt from; this bounds the driver's and the tree's memory.
+#: Fingerprints that the tree is learnt from, about; this bounds the driver's and the tree's memory.
 SAMPLE = 1 << 16
 #: Fingerprints in a shard that are compared in one task.
 SHARD_ROWS = 4096
@@ -156,8 +156,8 @@ def fingerprint_links(fingerprints: DataFrame, bits: int = MAX_BITS, shard_rows:
     each pair of blocks in a group of its own.
     """
     total = fingerprints.count()
-    some = fingerprints.orderBy(F.xxhash64("fingerprint"), "fingerprint").limit(SAMPLE).toPandas()["fingerprint"]
-    tree = VantageTree(some.to_numpy(np.int64).view(np.uint64), total, bits, shard_rows)
+    some = drawn(fingerprints.select("fingerprint"), "fingerprint", SAMPLE, total).toPandas()["fingerprint"]
+    tree = VantageTree(np.sort(some.to_numpy(np.int64)).view(np.uint64), total, bits, shard_rows)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hashtally.session import prepare, run_folder
 from hashtally.sources.tables import table_path
@@ -39,3 +40,12 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def drawn(rows: DataFrame, by: str, wanted: int, total: int) -> DataFrame:
+    """About ``wanted`` of ``total`` rows, those whose ``by`` has a low hash.
+
+    Every task picks its own, so neither a task nor the driver sees many more than wanted.
+    """
+    scale = 1 << 40
+    return rows.where(F.pmod(F.xxhash64(F.lit("drawn"), by), F.lit(scale)) < scale * wanted // max(total, wanted, 1))
