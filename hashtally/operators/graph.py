@@ -53,10 +53,9 @@ def pairs_of_sets(sets: DataFrame) -> DataFrame:
 
 def undirected_edges(pairs: DataFrame, min_posts: int = 1) -> DataFrame:
     """``src, dst, weight`` in both directions for pairs with at least ``min_posts``."""
-    kept = pairs.where(F.col("posts") >= min_posts)
-    forward = kept.select(F.col("tag_a").alias("src"), F.col("tag_b").alias("dst"), F.col("posts").alias("weight"))
-    backward = kept.select(F.col("tag_b").alias("src"), F.col("tag_a").alias("dst"), F.col("posts").alias("weight"))
-    return forward.unionByName(backward)
+    ways = [F.struct(F.col(a).alias("src"), F.col(b).alias("dst"), F.col("posts").alias("weight"))
+            for a, b in (("tag_a", "tag_b"), ("tag_b", "tag_a"))]
+    return pairs.where(F.col("posts") >= min_posts).select(F.explode(F.array(*ways)).alias("e")).select("e.*")
 
 
 def nodes_of(edges: DataFrame) -> DataFrame:
@@ -94,7 +93,8 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, tolerance: float = PAGE
     ``(1 - damping) / N``.  Rounds stop when the L1 change falls below ``tolerance``;
     ``max_rounds`` without that is an error.
     """
-    edges = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+    # Kept, since several tables are derived from the edges and the edges from all posts.
+    edges = _keep(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
     out = edges.groupBy("src").agg(F.sum("weight").alias("out"))
     share = _keep(edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("p")))
     nodes = _keep(nodes_of(edges))
@@ -155,7 +155,7 @@ def label_propagation(edges: DataFrame, rounds: int = LABEL_ROUNDS) -> DataFrame
     swapping labels back and forth.  Rounds stop when no label changes;
     labels that still change after ``rounds`` are an error.
     """
-    edges = edges.select("src", "dst", "weight")
+    edges = _keep(edges.select("src", "dst", "weight"))
     strongest = edges.groupBy("dst").agg(F.max("weight").alias("weight"))
     with_self = _keep(edges.unionByName(strongest.select(F.col("dst").alias("src"), "dst", "weight")))
     labels = _keep(nodes_of(edges).withColumn("label", F.col("node")))

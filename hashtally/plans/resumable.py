@@ -90,9 +90,10 @@ FILES_PER_CHUNK = 1000
 
 def resume_file_load(files: DataFrame, root: str, chunks: int | None = None,
                      max_chunks: int | None = None, files_per_chunk: int = FILES_PER_CHUNK) -> int:
-    """Load the files not yet committed, in hash-bucketed chunks.
+    """Load the files not yet committed, in chunks of neighbouring file ids.
 
-    Without ``chunks`` there is one chunk per ``files_per_chunk`` pending files, so a
+    A chunk is a range of ids, so its filter reaches the scan, which skips the bodies of
+    other chunks' files where the stored ids are in some order.  Without ``chunks`` there is one chunk per ``files_per_chunk`` pending files, so a
     chunk's size, and what a stop can cost, stays bounded.  ``max_chunks`` stops the run
     early (as a stopped run would); a later call resumes.  Returns how many chunks were
     committed.
@@ -101,12 +102,19 @@ def resume_file_load(files: DataFrame, root: str, chunks: int | None = None,
     pending = pending_files(files, root)
     if chunks is None:
         chunks = max(1, -(-pending.select("file_id").count() // files_per_chunk))
-    pending = pending.withColumn("_bucket", F.pmod(F.xxhash64("file_id"), F.lit(chunks)))
+    # Quantiles of the ids part the chunks; their sizes differ by a tenth or so.
+    inner = pending.approxQuantile("file_id", [n / chunks for n in range(1, chunks)], 0.05 / chunks) if chunks > 1 else []
+    ends = [*sorted({int(end) for end in inner}), None]
     done = 0
-    for bucket in range(chunks):
+    for after, end in zip([None, *ends], ends):
         if max_chunks is not None and done >= max_chunks:
             break
-        load_chunk(pending.where(F.col("_bucket") == bucket).drop("_bucket"), root, new_chunk_id())
+        chunk = files
+        if after is not None:
+            chunk = chunk.where(F.col("file_id") > after)
+        if end is not None:
+            chunk = chunk.where(F.col("file_id") <= end)
+        load_chunk(pending_files(chunk, root), root, new_chunk_id())
         done += 1
     return done
 

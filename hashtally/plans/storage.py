@@ -95,6 +95,7 @@ def publish(
 ) -> str:
     """Write ``df`` as a new version of ``database.table`` and make it current.
 
+    The version is also noted beside the data, so later sessions find it by ``root``.
     Returns the version folder.  If the write fails, the exception propagates and the
     table still points at its previous version.
     """
@@ -102,6 +103,7 @@ def publish(
     path = new_version_path(root, table)
     write_version(df, path, layout, fmt)
     point_table(spark, f"{database}.{table}", path, df, layout, fmt)
+    record_current(spark, root, table, path)
     return path
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -82,7 +83,8 @@ def stream_hashtag_counts(spark: SparkSession, source: str, root: str,
                           database: str = storage.DEFAULT_DATABASE) -> DataFrame:
     """Running ``hashtag, count`` over every record, kept in Spark's state store.
 
-    After each micro-batch the complete counts replace the result table.
+    After each micro-batch the complete counts replace the result table.  The latest is
+    found by its folder, so a restart without new records still returns it.
     """
     counts = tags_only(record_stream(spark, source, files_per_batch).select("text", "hashtags")) \
         .groupBy("hashtag").agg(F.count(F.lit(1)).alias("count"))
@@ -95,27 +97,50 @@ def stream_hashtag_counts(spark: SparkSession, source: str, root: str,
         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    return spark.table(f"{database}.stream_hashtag_counts")
+    latest = storage.current_version(spark, root, "stream_hashtag_counts")
+    if latest is None:  # nothing has arrived yet
+        return spark.createDataFrame([], "hashtag string, count bigint")
+    return storage.read_version(spark, latest)
 
 
 def _running_top_step(k: int):
+    """The top lists after each delivery of a micro-batch, in blocks of deliveries.
+
+    Counts never fall, so a tag can only reach a list within a block if its count at the
+    block's end reaches the ``k``-th highest at the block's start.  Only such tags are
+    followed delivery by delivery; for the others one count per block is enough.
+    """
+
     def step(batch: DataFrame, epoch: int, ledger: EpochLedger) -> dict[str, DataFrame]:
         order = _ordinals(batch)
         last = order.count()
         m = tags_only(batch.select(*DELIVERY, "text", "hashtags"), DELIVERY).join(order, DELIVERY)
         per = m.groupBy("hashtag", "k").agg(F.count(F.lit(1)).alias("c"))
+        size = max(1, math.isqrt(last))
+        per = per.withColumn("block", F.floor((F.col("k") - 1) / size)).checkpoint(eager=True)
         prior = ledger.read("counts", "hashtag string, count bigint").groupBy("hashtag").agg(
             F.sum("count").alias("prior")
         )
-        # A tag not mentioned by delivery k keeps its earlier count, so it can only be
-        # in the top list there if it was in the earlier top list.
+        # A tag not mentioned in this micro-batch keeps its earlier count, so it can only be
+        # in a top list if it was in the earlier one.
         earlier_top = top_k(prior.withColumnRenamed("prior", "count"), k, by_count()).select("hashtag")
         candidates = per.select("hashtag").unionByName(earlier_top).distinct()
         base = candidates.join(prior, "hashtag", "left").fillna(0, ["prior"])
-        grid = base.select("hashtag", "prior", F.explode(F.sequence(F.lit(1), F.lit(last))).alias("k"))
-        filled = grid.join(per, ["hashtag", "k"], "left").fillna(0, ["c"])
-        upto = Window.partitionBy("hashtag").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
-        cumulative = filled.select("hashtag", "k", (F.col("prior") + F.sum("c").over(upto)).alias("count"))
+        last_block = F.lit(-(-last // size) - 1).cast("long")
+        grid = base.select("hashtag", "prior", F.explode(F.sequence(F.lit(0).cast("long"), last_block)).alias("block"))
+        in_block = per.groupBy("hashtag", "block").agg(F.sum("c").alias("own"))
+        upto = Window.partitionBy("hashtag").orderBy("block").rowsBetween(Window.unboundedPreceding, 0)
+        ends = grid.join(in_block, ["hashtag", "block"], "left").fillna(0, ["own"]).withColumn(
+            "end", F.col("prior") + F.sum("own").over(upto))
+        reached = ends.select("hashtag", "block", (F.col("end") - F.col("own")).alias("start"), "end").checkpoint(eager=True)
+        needed = top_k_per_group(reached, k, ["block"], [F.col("start").desc()]).groupBy("block").agg(
+            F.min("start").alias("needed"))
+        close = reached.join(needed, "block").where(F.col("end") >= F.col("needed"))
+        deliveries = F.sequence(F.col("block") * size + 1, F.least((F.col("block") + 1) * size, F.lit(last)))
+        each = close.select("hashtag", "block", "start", F.explode(deliveries).alias("k"))
+        filled = each.join(per.select("hashtag", "k", "c"), ["hashtag", "k"], "left").fillna(0, ["c"])
+        inside = Window.partitionBy("hashtag", "block").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
+        cumulative = filled.select("hashtag", "k", (F.col("start") + F.sum("c").over(inside)).alias("count"))
         ranked = top_k_per_group(cumulative.where(F.col("count") > 0), k, ["k"], by_count())
         tops = ranked.join(order, "k").select("batch_id", "rank", "hashtag", "count")
         return {"counts": per.groupBy("hashtag").agg(F.sum("c").alias("count")), "tops": tops}

@@ -46,6 +46,10 @@ def test_running_counts_and_restart(spark, records, scratch):
     split_deliveries(spark, records.where(~F.col("batch_id").isin([b for _, b in order[:2]])), src)
     final = deliveries.stream_hashtag_counts(spark, f"{src}/*", f"{scratch}/run", files_per_batch=1, database="s_counts")
     assert spark_rows(final) == spark_rows(hashtag_counts(records))
+    # A later session knows no table names, and nothing new has arrived.
+    spark.sql("DROP VIEW s_counts.stream_hashtag_counts")
+    again = deliveries.stream_hashtag_counts(spark, f"{src}/*", f"{scratch}/run", database="s_counts")
+    assert spark_rows(again) == spark_rows(hashtag_counts(records))
 
 
 def test_dedup_counts_first_delivery_only(spark, records, scratch):
@@ -98,9 +102,11 @@ def test_hourly_watermark_and_late_side_output(spark, records, scratch):
         k: c for k, c in counts.items() if k[0] + dt.timedelta(hours=1) <= final_mark}
 
 
-def test_running_top_after_each_delivery(spark, records, scratch):
+@pytest.mark.parametrize("files_per_batch", [2, None])
+def test_running_top_after_each_delivery(spark, records, scratch, files_per_batch):
     order = split_deliveries(spark, records, f"{scratch}/in")
-    got = deliveries.stream_running_top_hashtags(spark, f"{scratch}/in/*", f"{scratch}/run", files_per_batch=2)
+    got = deliveries.stream_running_top_hashtags(spark, f"{scratch}/in/*", f"{scratch}/run",
+                                                 files_per_batch=files_per_batch)
     tags = per_record_tags(records)
     batch_of = {r.record_id: r.batch_id for r in records.select("record_id", "batch_id").collect()}
     running, expected = Counter(), set()
