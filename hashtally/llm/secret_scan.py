@@ -40,7 +40,9 @@ RULES = (
          lambda found: F.length(F.regexp_extract(found, _ASSIGNED, 1)) >= 8),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    # With the key itself, if its last line follows before another key begins.
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+                        r"(?:(?:(?!-----BEGIN )[\s\S])*?-----END [A-Z ]*PRIVATE KEY-----)?"),
     Rule("forge_token", r"gh[opsur]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
@@ -85,11 +87,13 @@ def _alternatives(parsed) -> list[list[str]]:
 def trigram_query(pattern: str) -> list[frozenset[str]]:
     """Alternatives of lower-cased trigrams; each match holds all of one alternative.
 
-    No alternatives mean that a match need not hold any trigram.
+    An alternative that asks for more than another is left out.  No alternatives mean that a
+    match need not hold any trigram.
     """
     ways = {frozenset(run[i : i + 3].lower() for run in way for i in range(len(run) - 2))
             for way in _alternatives(re._parser.parse(pattern))}
-    return [] if frozenset() in ways else sorted(ways, key=sorted)
+    least = [way for way in ways if not any(other < way for other in ways)]
+    return [] if frozenset() in ways else sorted(least, key=sorted)
 
 
 def postings(docs: DataFrame, trigrams: list[str], id_column: str, text_column: str) -> DataFrame:
