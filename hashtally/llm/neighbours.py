@@ -3,7 +3,7 @@
 Pivots divide the queries into groups.  With one more coordinate that gives all points the
 same length, the largest inner products are the smallest distances, so the triangle
 inequality holds.  Two summaries bound each group: how far its queries lie from its pivot,
-and how near the pivot's own k + 1 nearest points are.  Only points within the bound are
+and how near the pivot's own k + 1 nearest points of different ids are.  Only points within the bound are
 copied to the group.  They are dealt out in blocks, solved there and merged.
 """
 
@@ -52,7 +52,8 @@ def nearest(queries: DataFrame, points: DataFrame, k: int, id_column: str = "vec
 
     Points with the query's id don't count, and ties go to the smaller id.  Vectors that are
     NULL or hold NULL or non-finite numbers take no part, nor do rows without an id; shorter
-    vectors count as filled up with zeros.  Rows that repeat an id are points of their own.
+    vectors count as filled up with zeros.  Rows that repeat an id are points and queries of
+    their own, so a repeated query has its ranks once for each of its rows.
     Scores are exact for whole numbers while they stay below 2^53.
     """
     by_bytes(points.sparkSession)
@@ -67,7 +68,8 @@ def nearest(queries: DataFrame, points: DataFrame, k: int, id_column: str = "vec
                               F.lit(0.0).alias("score"))
         return empty.limit(0)
     points = keep(_packed(points, width, id_column, vector_column), "points")
-    queries = keep(_packed(queries, width, id_column, vector_column), "queries")
+    queries = keep(_packed(queries, width, id_column, vector_column).withColumn("row", F.monotonically_increasing_id()),
+                   "queries")
     wanted = min(MOST_PIVOTS, -(-query_facts[0] // GROUP_QUERIES))
     pivots = _matrix(queries.orderBy(F.xxhash64("id"), "id").limit(wanted).toPandas()["vector"], width)
 
@@ -82,17 +84,26 @@ def nearest(queries: DataFrame, points: DataFrame, k: int, id_column: str = "vec
             yield batch.assign(group=distance.argmin(axis=1).astype(np.int32), distance=distance.min(axis=1))
 
     def closest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        best = np.full((k + 1, len(pivots)), np.inf)
+        """The k + 1 nearest points of different ids to each pivot; one of them may be a query's own."""
+        best = pd.DataFrame({"group": np.array([], np.int32), "id": np.array([], np.int64), "distance": np.array([], float)})
         for batch in batches:
-            distance = from_pivots(_matrix(batch["vector"], width), level=True)
-            best = np.sort(np.concatenate([best, distance]), axis=0)[: k + 1]
-        yield pd.DataFrame({"group": np.tile(np.arange(len(pivots), dtype=np.int32), k + 1), "distance": best.ravel()})
-
-    grouped = keep(queries.mapInPandas(group, "id long, vector binary, group int, distance double"), "query-groups")
+            batch = batch.sort_values("id")
+            ids, firsts = np.unique(batch["id"].to_numpy(), return_index=True)
+            distance = np.minimum.reduceat(from_pivots(_matrix(batch["vector"], width), level=True), firsts, axis=0)
+            near = np.argsort(distance, axis=0)[: k + 1]
+            found = pd.DataFrame({"group": np.tile(np.arange(len(pivots), dtype=np.int32), len(near)),
+                                  "id": ids[near].ravel(), "distance": np.take_along_axis(distance, near, axis=0).ravel()})
+            best = pd.concat([best, found]).sort_values("distance").drop_duplicates(["group", "id"]).groupby("group").head(k + 1)
+        yield best
+
+    grouped = keep(queries.mapInPandas(group, "id long, vector binary, row long, group int, distance double"),
+                   "query-groups")
     reach = dict(grouped.groupBy("group").agg(F.max("distance")).collect())
-    near = top_k_per_group(points.mapInPandas(closest, "group int, distance double"), k + 1, ["group"],
-                           [F.col("distance").asc()])
-    kth = dict(near.groupBy("group").agg(F.max("distance")).collect())
+    near = points.mapInPandas(closest, "group int, id long, distance double").groupBy("group", "id").agg(
+        F.min("distance").alias("distance"))
+    near = top_k_per_group(near, k + 1, ["group"], [F.col("distance").asc()])
+    # With fewer ids than that, every point is needed.
+    kth = dict(near.groupBy("group").agg(F.when(F.count(F.lit(1)) > k, F.max("distance")).otherwise(float("inf"))).collect())
     # A query's k nearest lie within reach + kth of it, hence within this of its pivot.
     bounds = np.array([2 * reach[g] + kth[g] if g in reach else -1.0 for g in range(len(pivots))])
     bounds += 1e-6 * (1 + np.sqrt(longest))
@@ -105,7 +116,7 @@ def nearest(queries: DataFrame, points: DataFrame, k: int, id_column: str = "vec
 
     copied = points.mapInPandas(copy, "id long, vector binary, group int").withColumn(
         "block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
-    asked = grouped.select("id", "vector", "group", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    asked = grouped.select("row", "id", "vector", "group", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
 
     def solve(asked: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
         own = own.sort_values("id", kind="stable")
@@ -117,12 +128,13 @@ def nearest(queries: DataFrame, points: DataFrame, k: int, id_column: str = "vec
             scores[names[:, None] == ids] = -np.inf
             least = np.partition(scores, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
             row, column = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
-            best = pd.DataFrame({"query_id": names[row], "vec_id": ids[column], "score": scores[row, column]})
-            found.append(best.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
-                         .groupby("query_id").head(k))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+            best = pd.DataFrame({"row": some["row"].to_numpy()[row], "query_id": names[row], "vec_id": ids[column],
+                                 "score": scores[row, column]})
+            found.append(best.sort_values(["row", "score", "vec_id"], ascending=[True, False, True])
+                         .groupby("row").head(k))
+        return pd.concat(found) if found else pd.DataFrame({"row": [], "query_id": [], "vec_id": [], "score": []})
 
     solved = asked.groupBy("group", "block").cogroup(copied.groupBy("group", "block")).applyInPandas(
-        solve, "query_id long, vec_id long, score double")
-    best = top_k_per_group(solved, k, ["query_id"], [F.col("score").desc(), F.col("vec_id").asc()])
+        solve, "row long, query_id long, vec_id long, score double")
+    best = top_k_per_group(solved, k, ["row"], [F.col("score").desc(), F.col("vec_id").asc()])
     return best.select("query_id", "rank", "vec_id", "score")

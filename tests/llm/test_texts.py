@@ -167,6 +167,14 @@ def test_nearest_vectors_match_all_products(spark, monkeypatch):
     assert neighbours.nearest(rows.limit(0), rows, 5).count() == 0
 
 
+def test_repeated_rows_keep_all_neighbours(spark):
+    # Id 0 lies nearest to itself in many rows; the others follow with falling products.
+    rows = [(0, [9.0, 0.0])] * 8 + [(i, [9.0 - i, float(i)]) for i in range(1, 9)]
+    points = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    found = neighbours.nearest(points.where("vec_id = 0").limit(2), points, 5).collect()
+    assert sorted((r["rank"], r["vec_id"]) for r in found) == [(n, n) for n in range(1, 6) for _ in range(2)]
+
+
 def test_shards_are_even_and_stable(spark):
     names = tuple("abcdefg")
     table, fewer = sharding.lookup_table(names, 1009), sharding.lookup_table(names[:-1], 1009)
