@@ -21,6 +21,8 @@ CONTEXT = 40
 CONTEXT_SCORE = 0.4
 #: Findings below this score are dropped, but for those of the base kinds.
 LEAST_SCORE = 0.5
+#: More code points than an account number in groups and the character after it take.
+LONGEST = 70
 
 
 def _digits(found: Column) -> Column:
@@ -41,9 +43,27 @@ def mod_97(found: Column) -> Column:
         rest * F.when(v > 9, 100).otherwise(10) + v, F.lit(97)).cast("int")) == 1
 
 
+#: Characters of an account number by country.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+#: An account number from its start on; a run of capitals and digits if the country's length doesn't fit.
+_ACCOUNT = "^(?:" + "|".join(
+    rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in ACCOUNT_LENGTHS.items()) + r"|[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9]))"
+
+
 @dataclass(frozen=True)
 class Kind:
-    """``holds`` is a cheaper pattern that every text with a match contains."""
+    """``holds`` is a cheaper pattern that every text with a match contains.
+
+    With ``whole``, ``pattern`` finds only where a match may start, and ``whole`` all of it from
+    there on, in at most ``LONGEST`` code points.  So a wrong start hides no match after it.
+    """
 
     name: str
     pattern: str
@@ -51,6 +71,7 @@ class Kind:
     counts: Callable[[Column], Column]
     score: float
     context: str
+    whole: str = ""
 
 
 # Possessive repeats and the checks before a match keep long runs of one class linear and
@@ -64,8 +85,8 @@ KINDS = (
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", r"[0-9](?:[\x20-]?[0-9]){12}", luhn, 0.7, "card|visa|credit|karte|carte"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]",
          lambda found: F.length(_digits(found)).between(9, 15), 0.6, "phone|call|mobile|tel"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])", r"[A-Z]{2}[0-9]{2}",
-         mod_97, 0.8, "iban|account|konto|compte"),
+    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?=(?:\x20?[A-Z0-9]){11})", r"[A-Z]{2}[0-9]{2}",
+         mod_97, 0.8, "iban|account|konto|compte", _ACCOUNT),
     Kind("social_security", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", r"[0-9]{3}-[0-9]{2}-",
          lambda found: ~found.rlike("^(000|666|9)|-00-|-0000$"), 0.3, "ssn|social security"),
 )
@@ -91,7 +112,14 @@ def find_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
             return F.struct(*[span[f].alias(f) for f in ("kind", "start", "end", "found")],
                             F.least(F.lit(kind.score) + near, F.lit(1.0)).alias("score"))
 
-        real = F.filter(matches(text, kind.pattern, number), lambda span: kind.counts(span["found"]))
+        def whole(span: Column) -> Column:
+            found = F.regexp_extract(text.substr(span["start"] + 1, F.lit(LONGEST)), kind.whole, 0)
+            return F.struct(span["kind"].alias("kind"), span["start"].alias("start"),
+                            (span["start"] + F.length(found)).alias("end"), found.alias("found"))
+
+        spans = matches(text, kind.pattern, number)
+        spans = F.transform(spans, whole) if kind.whole else spans
+        real = F.filter(spans, lambda span: kind.counts(span["found"]))
         return F.transform(F.when(text.rlike(kind.holds), real).otherwise(no_spans()), scored)
 
     found = [of(number, kind) for number, kind in enumerate(KINDS)]
