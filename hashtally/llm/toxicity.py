@@ -9,6 +9,8 @@ scores as its most probable toxic token.
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
@@ -38,9 +40,30 @@ REMEMBERED = 200_000
 _RESULT = "struct<score: double, spans: array<struct<start: int, end: int>>>"
 
 
+class _Spaces(dict):
+    """Turns whatever can't stand in a word into a space, one for one.
+
+    Accents, vowel signs and invisible characters can, but for the zero-width space.
+    """
+
+    def __missing__(self, code: int) -> int:
+        char = chr(code)
+        inside = char.isalnum() or char != "\u200b" and unicodedata.category(char) in ("Mn", "Mc", "Me", "Cf")
+        self[code] = code if inside else 32
+        return self[code]
+
+
+_SPACES = _Spaces()
+
+
 def tokens_of(text: str) -> list[str]:
-    """Everything between single spaces or line feeds; empty tokens keep places exact."""
-    return text.replace("\n", " ").split(" ")
+    """The runs of letters and digits; a text without any is one empty token."""
+    return text.translate(_SPACES).split() or [""]
+
+
+def places_of(text: str) -> list[tuple[int, int]]:
+    """Start and end of every token, in code points."""
+    return [run.span() for run in re.finditer(r"\S+", text.translate(_SPACES))] or [(0, 0)]
 
 
 @lru_cache(maxsize=200_000)
@@ -178,12 +201,12 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
         found = marginals(model.evidence([w for t in tokens for w in t]), lengths, model.moves)
         ends = np.cumsum(lengths)
         rows = []
-        for own, end in zip(tokens, ends):
+        for text, own, end in zip(texts, tokens, ends):
             chances = found[end - len(own) : end]
             spans, toxic = [], np.flatnonzero(chances >= LEAST_TOKEN)
             if len(toxic):
-                starts = np.cumsum([0, *(len(w) + 1 for w in own)])
-                spans = [{"start": int(starts[i]), "end": int(starts[i + 1]) - 1} for i in toxic]
+                places = places_of(text)
+                spans = [{"start": places[i][0], "end": places[i][1]} for i in toxic]
             rows.append((float(chances.max()), spans))
         return pd.DataFrame(rows, columns=["score", "spans"])
 

@@ -135,6 +135,20 @@ def test_toxic_spans_of_held_out_texts(spark):
         assert (row["t"]["score"] >= 0.3) == toxic and len(spans) == toxic and all("Snark" in s for s in spans)
 
 
+def test_toxic_words_count_after_any_separator(spark):
+    rng = random.Random(8)
+    words = [f"{a}{b}" for a in ("ba", "de", "fi", "go") for b in ("ra", "te", "li", "no", "su")]
+    # "snark" stands for an insult.
+    texts = [" ".join(rng.choices(words, k=20) + ["snark"] * (i % 3 == 0) + rng.choices(words, k=20)) for i in range(180)]
+    model = toxicity.learn(texts, [int(i % 3 == 0) for i in range(180)])
+    odd = [separator.join(["\U0001f642", *words[:9], "snark", *words[9:]]) for separator in ("\t", "\u00a0", "/", "-", "\u2014", "_")]
+    for row in frame(spark, odd).select("text", toxicity.toxicity(F.col("text"), model).alias("t")).collect():
+        assert row["t"]["score"] >= 0.3
+        assert [row["text"][s["start"] : s["end"]] for s in row["t"]["spans"]] == ["snark"]
+    assert toxicity.tokens_of("cafe\u0301 \u0928\u092e\u0938\u094d\u0924\u0947, so\u00adft") == ["cafe\u0301", "\u0928\u092e\u0938\u094d\u0924\u0947", "so\u00adft"]
+    assert toxicity.tokens_of(" -\n") == [""] and toxicity.places_of("") == [(0, 0)]
+
+
 def test_marginals_match_all_labellings():
     rng = np.random.default_rng(0)
     odds, moves, lengths = np.exp(rng.normal(size=9)), rng.normal(size=(2, 2)), np.array([4, 0, 5])
