@@ -1,7 +1,7 @@
 """Finding personal data in texts, in built-in SQL functions only.
 
-Regular expressions propose spans, checksums and value ranges confirm them, and words just
-before a span raise its score.  Kinds that look like many harmless strings count only with
+Regular expressions propose spans, checksums and value ranges confirm them, and words near
+a span raise its score.  Kinds that look like many harmless strings count only with
 such words.  Each text is searched where it lies; nothing is shuffled.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hashtally.llm.spans import described, matches, no_spans, of_kind
 from hashtally.llm.tables import by_bytes
 
-#: Code points before a span in which context words count, and what they add to its score.
+#: Code points before and after a span in which context words count, and what they add to its score.
 CONTEXT = 40
 CONTEXT_SCORE = 0.4
 #: Findings below this score are dropped, but for those of the base kinds.
@@ -108,7 +108,8 @@ def find_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
         def scored(span: Column) -> Column:
             before = text.substr(F.greatest(span["start"] - CONTEXT, F.lit(0)) + 1,
                                  F.least(span["start"], F.lit(CONTEXT)))
-            near = F.when(F.lower(before).rlike(kind.context), CONTEXT_SCORE).otherwise(0.0)
+            around = F.concat(before, F.lit("\n"), text.substr(span["end"] + 1, F.lit(CONTEXT)))
+            near = F.when(F.lower(around).rlike(kind.context), CONTEXT_SCORE).otherwise(0.0)
             return F.struct(*[span[f].alias(f) for f in ("kind", "start", "end", "found")],
                             F.least(F.lit(kind.score) + near, F.lit(1.0)).alias("score"))
 
