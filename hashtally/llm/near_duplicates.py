@@ -184,6 +184,32 @@ def fingerprint_links(fingerprints: DataFrame, bits: int = MAX_BITS, shard_rows:
     return pairs.groupBy("shard", "low", "high").applyInPandas(compare, "a long, b long")
 
 
+def _fingerprinted(docs: DataFrame, words: int, id_column: str, text_column: str, *others: str) -> DataFrame:
+    @F.pandas_udf("long")
+    def fingerprint(texts: pd.Series) -> pd.Series:
+        return pd.Series(simhash(texts.tolist(), words).view(np.int64))
+
+    return docs.select(id_column, *others, fingerprint(F.coalesce(F.col(text_column), F.lit(""))).alias("fingerprint"))
+
+
+def _with_components(docs: DataFrame, words: int, bits: int, id_column: str, text_column: str) -> tuple[DataFrame, DataFrame]:
+    """The documents' ids and fingerprints, and ``fingerprint, component_id, root`` of the distinct ones.
+
+    ``root`` is a fingerprint that stands for the component and is never NULL.
+    """
+    by_bytes(docs.sparkSession)
+    rows = keep(_fingerprinted(docs, words, id_column, text_column), "fingerprints")
+    firsts = keep(rows.groupBy("fingerprint").agg(F.min(id_column).alias("first")), "distinct-fingerprints")
+    roots = components(fingerprint_links(firsts, bits))
+    members = firsts.join(roots, F.col("fingerprint") == F.col("node"))
+    smallest = members.groupBy("root").agg(F.min("first").alias("component_id"))
+    joined = members.join(smallest, "root").select("fingerprint", "component_id", "root")
+    found = keep(firsts.join(joined, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("component_id", "first").alias("component_id"),
+        F.coalesce("root", "fingerprint").alias("root")), "fingerprint-components")
+    return rows, found
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, bits: int = MAX_BITS,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``id, fingerprint, component_id`` of every row.
@@ -194,21 +220,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, bits: int = MAX
     fingerprint zero and link like others.  Repeated rows stay; NULL ids are never the
     smallest, so a component of NULL ids only has none.  Other columns play no part.
     """
-    by_bytes(docs.sparkSession)
-
-    @F.pandas_udf("long")
-    def fingerprint(texts: pd.Series) -> pd.Series:
-        return pd.Series(simhash(texts.tolist(), words).view(np.int64))
-
-    rows = keep(docs.select(F.col(id_column), fingerprint(F.coalesce(F.col(text_column), F.lit(""))).alias("fingerprint")),
-                "fingerprints")
-    firsts = keep(rows.groupBy("fingerprint").agg(F.min(id_column).alias("first")), "distinct-fingerprints")
-    roots = components(fingerprint_links(firsts, bits))
-    members = firsts.join(roots, F.col("fingerprint") == F.col("node"))
-    smallest = members.groupBy("root").agg(F.min("first").alias("component_id"))
-    joined = members.join(smallest, "root").select("fingerprint", "component_id")
-    found = keep(firsts.join(joined, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first").alias("component_id")), "fingerprint-components")
+    rows, found = _with_components(docs, words, bits, id_column, text_column)
     return rows.join(found, "fingerprint").select(id_column, "fingerprint", "component_id")
 
 
@@ -217,11 +229,15 @@ def without_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, bits: i
     """``docs`` with one document of each component: the one with the smallest id.
 
     An id stands for one document: rows that repeat an id and its text count once, and
-    different texts of one id stay or go together.  Rows with a NULL id are no one's near
-    duplicates; one row of each of their texts stays.
+    different texts of one id stay or go together.  Of a component without any id, the row
+    whose text has the lowest hash stays.
     """
-    found = near_duplicates(docs, words, bits, id_column, text_column)
-    kept = found.where(F.col(id_column) == F.col("component_id")).select(id_column).distinct()
+    rows, found = _with_components(docs, words, bits, id_column, text_column)
+    kept = rows.join(found, "fingerprint").where(F.col(id_column) == F.col("component_id")).select(id_column).distinct()
     known = docs.join(kept, id_column, "left_semi")
-    stay = known.unionByName(docs.where(F.col(id_column).isNull()))
-    return stay.withColumn("_text", F.xxhash64(text_column)).dropDuplicates([id_column, "_text"]).drop("_text")
+    known = known.withColumn("_text", F.xxhash64(text_column)).dropDuplicates([id_column, "_text"]).drop("_text")
+    nameless = docs.where(F.col(id_column).isNull()).select(F.struct(*docs.columns).alias("_row"), id_column, text_column)
+    nameless = _fingerprinted(nameless, words, id_column, text_column, text_column, "_row").join(
+        found.where(F.col("component_id").isNull()), "fingerprint")
+    first = nameless.groupBy("root").agg(F.min_by("_row", F.xxhash64(text_column)).alias("_row"))
+    return known.unionByName(first.select("_row.*"))

@@ -54,6 +54,24 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_without_ids_go_too(spark):
+    rng = random.Random(7)
+    named, other = ([f"w{rng.randrange(5000)}" for _ in range(600)] for _ in range(2))
+
+    def near(own):
+        """The text, and one with another word whose fingerprint is as near as asked."""
+        first = plain_fingerprint(" ".join(own))
+        changed = (" ".join([*own[:i], "changed", *own[i + 1 :]]) for i in range(len(own)))
+        return " ".join(own), next(t for t in changed if (plain_fingerprint(t) ^ first).bit_count() <= 3)
+
+    (a, b), (c, d) = near(named), near(other)
+    rows = [(None, a, 1), (5, b, 2), (None, c, 3), (None, d, 3), (None, c, 3), (None, "alone", 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, fingerprint int").repartition(3)
+    kept = near_duplicates.without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r["fingerprint"], r["doc_id"]) for r in kept.collect()) == [(2, 5), (3, None), (4, None)]
+
+
 @pytest.mark.parametrize("shard_rows", [16, 4096])
 def test_tree_and_blocks_lose_no_link(spark, shard_rows):
     rng = np.random.default_rng(1)
