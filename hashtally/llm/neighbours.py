@@ -4,7 +4,8 @@ Pivots divide the queries into groups.  With one more coordinate that gives all
 same length, the largest inner products are the smallest distances, so the triangle
 inequality holds.  Two summaries bound each group: how far its queries lie from its pivot,
 and how near the pivot's own k + 1 nearest points of different ids are.  Only points within the bound are
-copied to the group.  They are dealt out in blocks, solved there and merged.
+copied to the group.  Queries and points of a group are dealt out in blocks, each pair of
+blocks is solved in a task of its own, and the results are merged.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from hashtally.operators.ranking import top_k_per_group
 
 #: Queries that share a pivot on average, and the most pivots; they bound what is broadcast.
 GROUP_QUERIES, MOST_PIVOTS = 512, 64
-#: Points in one block of a group.
-BLOCK_POINTS = 16_384
+#: Points and queries in one block of a group, about.
+BLOCK_POINTS, BLOCK_QUERIES = 16_384, 8_192
 #: Queries scored against a block at once.
 SCORED_QUERIES = 64
 
@@ -98,7 +99,8 @@ def nearest(queries: DataFrame, points: DataFrame, k: int, id_column: str = "vec
 
     grouped = keep(queries.mapInPandas(group, "id long, vector binary, row long, group int, distance double"),
                    "query-groups")
-    reach = dict(grouped.groupBy("group").agg(F.max("distance")).collect())
+    groups = grouped.groupBy("group").agg(F.max("distance"), F.ceil(F.count(F.lit(1)) / BLOCK_QUERIES)).collect()
+    reach, parts = {g: far for g, far, _ in groups}, {g: int(n) for g, _, n in groups}
     near = points.mapInPandas(closest, "group int, id long, distance double").groupBy("group", "id").agg(
         F.min("distance").alias("distance"))
     near = top_k_per_group(near, k + 1, ["group"], [F.col("distance").asc()])
@@ -114,9 +116,13 @@ def nearest(queries: DataFrame, points: DataFrame, k: int, id_column: str = "vec
             row, to = np.nonzero(from_pivots(_matrix(batch["vector"], width), level=True) <= bounds)
             yield batch.iloc[row].assign(group=to.astype(np.int32))
 
-    copied = points.mapInPandas(copy, "id long, vector binary, group int").withColumn(
-        "block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
-    asked = grouped.select("row", "id", "vector", "group", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    # One number per pivot.
+    own_parts = F.get(F.array(*[F.lit(parts.get(g, 1)) for g in range(len(pivots))]), F.col("group"))
+    copied = points.mapInPandas(copy, "id long, vector binary, group int").select(
+        "id", "vector", "group", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"),
+        F.explode(F.sequence(F.lit(0), own_parts - 1)).alias("part"))
+    asked = grouped.select("row", "id", "vector", "group", F.pmod(F.xxhash64("row"), own_parts).cast("int").alias("part"),
+                           F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
 
     def solve(asked: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
         own = own.sort_values("id", kind="stable")
@@ -134,7 +140,7 @@ def nearest(queries: DataFrame, points: DataFrame, k: int, id_column: str = "vec
                          .groupby("row").head(k))
         return pd.concat(found) if found else pd.DataFrame({"row": [], "query_id": [], "vec_id": [], "score": []})
 
-    solved = asked.groupBy("group", "block").cogroup(copied.groupBy("group", "block")).applyInPandas(
+    solved = asked.groupBy("group", "part", "block").cogroup(copied.groupBy("group", "part", "block")).applyInPandas(
         solve, "row long, query_id long, vec_id long, score double")
     best = top_k_per_group(solved, k, ["row"], [F.col("score").desc(), F.col("vec_id").asc()])
     return best.select("query_id", "rank", "vec_id", "score")

@@ -207,6 +207,29 @@ def test_repeated_rows_keep_all_neighbours(spark):
     assert sorted((r["rank"], r["vec_id"]) for r in found) == [(n, n) for n in range(1, 6) for _ in range(2)]
 
 
+def test_equal_queries_are_solved_in_blocks(spark, monkeypatch):
+    plain = neighbours._matrix
+
+    def bounded(packed, width):
+        assert len(packed) <= 50, "too many vectors at once"
+        return plain(packed, width)
+
+    monkeypatch.setattr(neighbours, "_matrix", bounded)
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 20, raising=False)
+    monkeypatch.setattr(neighbours, "SCORED_QUERIES", 1000)
+    points = spark.createDataFrame([(i, [float(i), 2.0]) for i in range(9)], "vec_id long, vector array<double>")
+    queries = spark.createDataFrame([(i, [1.0, 2.0]) for i in range(200)], "vec_id long, vector array<double>")
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, "50")
+    try:
+        found = neighbours.nearest(queries, points, 3).collect()
+    finally:
+        spark.conf.set(batch, before)
+    assert sorted((r["query_id"], r["rank"], r["vec_id"]) for r in found) == [
+        (i, rank, j) for i in range(200) for rank, j in enumerate([j for j in range(8, -1, -1) if j != i][:3], 1)]
+
+
 def test_shards_are_even_and_stable(spark):
     names = tuple("abcdefg")
     table, fewer = sharding.lookup_table(names, 1009), sharding.lookup_table(names[:-1], 1009)
