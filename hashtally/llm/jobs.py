@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashtally.llm import (
+    clustering,
+    collocations,
     decontamination,
+    main_text,
     near_duplicates,
     neighbours,
     packing,
@@ -104,3 +107,22 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         "vec_id", whole.alias("vector"))
     found = neighbours.nearest(rows.where(F.col("vec_id") % 50 == 0), rows, 5)
     return found.withColumn("score", F.col("score").cast("long"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page."""
+    found = main_text.extract_main_text(read(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding of 64 components in one of 40 clusters, after five rounds."""
+    rows = read(spark, folder, "embeddings").where(F.size("embedding") == 64).select(
+        "vec_id", clustering.whole_numbers(F.col("embedding")).alias("vector")).where(F.col("vector").isNotNull())
+    assigned, centroids = clustering.cluster(rows, clustering.first_by_hash(rows, 40, "2:"), rounds=5)
+    return clustering.described(assigned.withColumnRenamed("id", "vec_id"), centroids)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep company most."""
+    return collocations.collocations(read(spark, folder, "documents"))
