@@ -16,6 +16,7 @@ from __future__ import annotations
 from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -151,23 +152,24 @@ def _numbered_texts(docs: DataFrame, words: DataFrame, parts: int) -> DataFrame:
     """Every text as an array of word numbers, 0 for rare words and between pieces."""
     numbered = docs.withColumn("words", F.lit(None).cast("binary"))
     for part in range(parts):
-        vocabulary: dict[str, dict[bytes, int]] = defaultdict(dict)
-        # A part holds about MOST_WORDS words.
-        own_words = words.where(F.col("number") % parts == part).select("lang", "word", "number").toPandas()
-        for lang, word, number in own_words.itertuples(index=False):
-            vocabulary[lang][word.encode()] = number
-        sent = docs.sparkSession.sparkContext.broadcast(dict(vocabulary))
+        # A part holds about MOST_WORDS words; tasks make a dictionary of it.
+        own = words.where(F.col("number") % parts == part).select("lang", F.encode("word", "UTF-8").alias("word"), "number")
+        sent = docs.sparkSession.sparkContext.broadcast(own.toArrow())
         last = part == parts - 1
 
         def number(batches: Iterator[pd.DataFrame], sent=sent, last=last) -> Iterator[pd.DataFrame]:
+            vocabulary: dict[str, dict[bytes, int]] = defaultdict(dict)
+            for lang, word, number in zip(*(column.to_pylist() for column in sent.value.columns)):
+                vocabulary[lang][word] = number
             for batch in batches:
                 arrays = []
                 for lang, text, earlier in zip(batch["lang"], batch["text"], batch["words"]):
-                    own = np.frombuffer(array("q", map(sent.value.get(lang, {}).get, tokens(text), repeat(0))), np.int64)
+                    own = np.frombuffer(array("q", map(vocabulary[lang].get, tokens(text), repeat(0))), np.int64)
                     arrays.append((own if earlier is None else own + np.frombuffer(earlier, np.int64)).tobytes())
                 yield batch.assign(words=arrays, text="" if last else batch["text"])
 
         numbered = keep(numbered.mapInPandas(number, "lang string, text string, words binary"), "word-numbers")
+        sent.destroy()
     return numbered.select("words")
 
 
@@ -199,8 +201,8 @@ def _triples(texts: DataFrame, pairs: DataFrame, least: int) -> DataFrame:
     parts = -(-pairs.count() // MOST_PHRASES)
     for part in range(parts):
         # Both pairs of a triple share its middle word, which decides the part.
-        own = pairs.where((_first() % parts == part) | (_second() % parts == part)).select("pair").toPandas()["pair"].to_numpy()
-        own = np.sort(own)
+        own = pairs.where((_first() % parts == part) | (_second() % parts == part)).select("pair").toArrow()
+        own = np.sort(own["pair"].to_numpy())
         sent = spark.sparkContext.broadcast((DoubleArray(own >> 32, own & 2**32 - 1), own))
 
         def count(batches: Iterator[pd.DataFrame], sent=sent, part=part) -> Iterator[pd.DataFrame]:
@@ -213,13 +215,12 @@ def _triples(texts: DataFrame, pairs: DataFrame, least: int) -> DataFrame:
                 before, after = own[keys // max(len(reached), 1)], own[reached[keys % max(len(reached), 1)]]
                 yield pd.DataFrame({"pair": before, "next_pair": after, "count": np.bincount(at, minlength=len(keys))})
 
-        found.append(texts.mapInPandas(count, "pair long, next_pair long, count long"))
+        counts = _counted(texts.mapInPandas(count, "pair long, next_pair long, count long"), ["pair", "next_pair"], least)
+        found.append(keep(counts, "triples"))
+        sent.destroy()
     if not found:
         return spark.createDataFrame([], "pair long, next_pair long, count long")
-    every = found[0]
-    for more in found[1:]:
-        every = every.unionByName(more)
-    return _counted(every, ["pair", "next_pair"], least)
+    return reduce(DataFrame.unionByName, found)  # each triple is in one part
 
 
 def collocations(docs: DataFrame, least: int = 10, inside: int = 50, top: int = 2000, lang_column: str = "lang",
@@ -242,7 +243,7 @@ def collocations(docs: DataFrame, least: int = 10, inside: int = 50, top: int =
     frequent = keep(global_rank(words.where(F.col("count") >= least), [F.col("lang"), F.col("word")], "number"), "frequent-words")
     texts = _numbered_texts(docs, frequent, max(1, -(-frequent.count() // MOST_WORDS)))
     pairs = keep(_counted(texts.mapInPandas(_pairs, "pair long, count long"), ["pair"], least), "pairs")
-    triples = keep(_triples(texts, pairs, least), "triples")
+    triples = _triples(texts, pairs, least)
 
     word = frequent.select("lang", "word", F.col("count").alias("f"), "number")
     two = pairs.select("pair", F.col("count").alias("a"), _first().alias("first"), _second().alias("number")).join(
