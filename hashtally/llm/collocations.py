@@ -28,9 +28,9 @@ from hashtally.llm.tables import by_bytes, keep
 from hashtally.operators.ranking import global_rank, top_k_per_group
 
 #: Words in one part of the vocabulary, and phrases in one trie, about.
-MOST_WORDS, MOST_PHRASES = 500_000, 250_000
+MOST_WORDS, MOST_PHRASES = 250_000, 150_000
 #: Distinct words and text positions that a task gathers before it passes its counts on.
-GATHERED_WORDS, GATHERED_POSITIONS = 500_000, 4_000_000
+GATHERED_WORDS, GATHERED_POSITIONS = 250_000, 1_000_000
 #: Stands for the end of a piece; no UTF-8 text holds this byte.
 _END = b"\xff"
 #: States with more children than this get a block of the trie for themselves.
@@ -159,8 +159,9 @@ def _numbered_texts(docs: DataFrame, words: DataFrame, parts: int) -> DataFrame:
 
         def number(batches: Iterator[pd.DataFrame], sent=sent, last=last) -> Iterator[pd.DataFrame]:
             vocabulary: dict[str, dict[bytes, int]] = defaultdict(dict)
-            for lang, word, number in zip(*(column.to_pylist() for column in sent.value.columns)):
-                vocabulary[lang][word] = number
+            for some in sent.value.to_batches(max_chunksize=10_000):
+                for lang, word, number in zip(*(column.to_pylist() for column in some.columns)):
+                    vocabulary[lang][word] = number
             for batch in batches:
                 arrays = []
                 for lang, text, earlier in zip(batch["lang"], batch["text"], batch["words"]):
