@@ -317,19 +317,19 @@ def write_tweets_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return storage.read_version(spark, path).select(*TWEET_COLUMNS, "day")
 
 
-def load_tweets(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
-    """All landing files loaded into the tweets table; any bad input rejects the load.
+def _folders(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The folders of export files in the order they are loaded: the archive, then new ones."""
+    return {name: read_table(spark, folder, name) for name in ("archive_files", "landing_files")}
 
-    A rejected load raises if ``strict``, and else gives the table as it was: empty.
+
+def load_tweets(spark: SparkSession, folder: str) -> DataFrame:
+    """The tweets table after loading the archive and then the landing folder into it.
+
+    Each load replaces the table, or is rejected for any bad input and leaves it as it was.
     """
-    try:
-        path = loads.load_tweets(_files(spark, folder), run_folder(spark, "load_tweets"))
-    except loads.LoadRejected as rejected:
-        if strict:
-            raise
-        log.warning("load rejected: %s", rejected)
-        return _empty(spark, STORED_TWEET_SCHEMA)
-    return storage.read_version(spark, path).select(*TWEET_COLUMNS, "day")
+    root = run_folder(spark, "load_tweets")
+    loads.load_folders(_folders(spark, folder), root)
+    return storage.open_table(spark, root, loads.TWEETS_TABLE)
 
 
 def load_tweets_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -393,16 +393,17 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return storage.read_version(spark, views["data_table"]).select("hashtag", "count", "percentage")
 
 
-def full_hashtag_run(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
-    """Load, count and export in order; the exported documents, or none on failure."""
-    report = run.full_run(_files(spark, folder), run_folder(spark, "full_hashtag_run"))
-    log.info("run %s at stage %s: %s", "succeeded" if report.succeeded else "failed",
-             report.stage, report.message or f"{report.documents} documents")
-    if not report.succeeded:
-        if strict:
-            raise RuntimeError(f"{report.stage}: {report.message}")
+def full_hashtag_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Load, count and export the archive and then the landing folder; the exported documents.
+
+    A run that fails leaves the documents of the run before; there are none if both fail.
+    """
+    root = run_folder(spark, "full_hashtag_run")
+    run.run_folders(_folders(spark, folder), root)
+    exported = storage.open_table(spark, root, export.EXPORT_TABLE)
+    if exported is None:
         return _empty(spark, "rank int, hashtag string, count int")
-    return export.ranked_documents(export.read_documents(spark, report.versions["export"]))
+    return export.ranked_documents(exported)
 
 
 def hashtag_counts_for_days(spark: SparkSession, folder: str,

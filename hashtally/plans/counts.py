@@ -55,8 +55,8 @@ def publish_counts(counts: DataFrame, root: str, database: str = DEFAULT_DATABAS
         df.write.mode("errorifexists").parquet(f"{version}/_{name}")
     path = f"{version}/counts"
     write_version(rows, path, COUNTS_LAYOUT)
-    point_table(counts.sparkSession, f"{database}.{COUNTS_TABLE}", path, rows, COUNTS_LAYOUT, "parquet")
-    record_current(counts.sparkSession, root, COUNTS_TABLE, path)
+    point_table(counts.sparkSession, f"{database}.{COUNTS_TABLE}", path, rows.schema)
+    record_current(counts.sparkSession, root, COUNTS_TABLE, path, rows.schema)
     return path
 
 

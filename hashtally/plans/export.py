@@ -18,6 +18,7 @@ from hashtally.plans.storage import DEFAULT_DATABASE, Layout, publish, read_vers
 DOCUMENT_SCHEMA = T.StructType(
     [T.StructField("hashtag", T.StringType()), T.StructField("count", T.IntegerType())]
 )
+EXPORT_TABLE = "export_top_hashtags"
 EXPORT_SIZE = 50
 BAR_CHART_SIZE = 20
 
@@ -53,7 +54,7 @@ def ranked_documents(docs: DataFrame, k: int = EXPORT_SIZE) -> DataFrame:
 def export_top_hashtags(counts: DataFrame, root: str, database: str = DEFAULT_DATABASE) -> tuple[str, int]:
     """Export the 50 most counted tags (ties by tag) as search documents."""
     top = top_k(counts.select("hashtag", "count"), EXPORT_SIZE, by_count())
-    return write_documents(documents(top), root, "export_top_hashtags", database)
+    return write_documents(documents(top), root, EXPORT_TABLE, database)
 
 
 def export_counts_table(stored: DataFrame, root: str, database: str = DEFAULT_DATABASE) -> tuple[str, int]:

@@ -9,21 +9,21 @@ the rows over several tasks instead of one.
 from __future__ import annotations
 
 import logging
+import re
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashtally.operators.records import TYPE_TWEET_RECORDS_SQL, type_tweet_records, validated_landing_records
 from hashtally.plans.storage import (
     DEFAULT_DATABASE,
     Layout,
-    new_version_path,
-    point_table,
+    create_table,
     publish,
-    write_version,
 )
-from hashtally.schemas import TWEET_COLUMNS
+from hashtally.schemas import STORED_TWEET_SCHEMA, TWEET_COLUMNS
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +33,8 @@ EMPTY_FILES_TABLE = "empty_landing_files"
 TWEETS_LAYOUT = Layout(partition_by=("day",), rebalance_by=("day",), sort_within=("day", "user_name"))
 # Examples of rejected input quoted in an error message.
 EXAMPLES = 20
+# Starts the message of a record that ends a load.
+BAD_RECORD = "bad record"
 
 
 class LoadRejected(Exception):
@@ -53,40 +55,63 @@ def write_tweets_by_day(tweets: DataFrame, root: str, database: str = DEFAULT_DA
     return publish(with_day(tweets), root, TWEETS_TABLE, TWEETS_LAYOUT, database=database)
 
 
+def _stop_at_bad(records: DataFrame) -> DataFrame:
+    """The good records; reading a bad one ends the job and names the record."""
+    place = F.concat_ws(" ", F.lit(BAD_RECORD), F.col("record_no"), F.lit("of"), F.col("path"), F.lit("fails on"), "reason")
+    checked = F.when(F.col("reason").isNotNull(), F.raise_error(place)).otherwise(F.col("id"))
+    return records.select(checked.alias("id"), *TWEET_COLUMNS[1:], "day")
+
+
 def load_tweets(files: DataFrame, root: str, database: str = DEFAULT_DATABASE) -> str:
     """Load every landing file into the tweets table, replacing its content.
 
-    A zero-byte file or any bad record rejects the whole load (``LoadRejected``) and
-    the table keeps its previous version.  Records are parsed, typed and written in one
-    pass; the bad-record count is observed during that write and checked before the
-    new version is published.
+    A zero-byte file or any bad record rejects the whole load (``LoadRejected``) and the
+    table keeps its previous version.  Records are checked as they are parsed, before the
+    rows of any day are gathered, so the first bad one ends the load and no copy of the
+    table is left behind.
     """
-    zero = empty_files(files)
-    found = [r.path for r in zero.limit(EXAMPLES).collect()]
+    found = [r.path for r in empty_files(files).limit(EXAMPLES).collect()]
     if found:
         raise LoadRejected(f"zero-byte landing files, e.g. {found}")
-    records = validated_landing_records(files)
-    watch = Observation("load_tweets")
-    observed = records.observe(
-        watch,
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("reason").isNotNull()).alias("bad"),
-    )
-    spark = files.sparkSession
-    path = new_version_path(root, TWEETS_TABLE)
-    rows = observed.select(*TWEET_COLUMNS, "day")
-    write_version(rows, path, TWEETS_LAYOUT)
-    metrics = watch.get
-    if metrics["bad"]:
-        examples = records.where(F.col("reason").isNotNull()).select("path", "record_no", "reason")
-        sample = [tuple(r) for r in examples.limit(EXAMPLES).collect()]
-        raise LoadRejected(
-            f"{metrics['bad']} bad records of {metrics['records']}, e.g. {sample}; "
-            f"unpublished version left at {path}"
-        )
-    point_table(spark, f"{database}.{TWEETS_TABLE}", path, rows, TWEETS_LAYOUT, "parquet")
-    log.info("loaded %s records into %s", metrics["records"], path)
-    return path
+    try:
+        return publish(_stop_at_bad(validated_landing_records(files)), root, TWEETS_TABLE, TWEETS_LAYOUT, database=database)
+    except Exception as failed:
+        bad = re.search(f"{BAD_RECORD} [^\n]*", str(failed))
+        if bad is None:
+            raise
+        raise LoadRejected(bad[0]) from failed
+
+
+@dataclass(frozen=True)
+class LoadReport:
+    """How the load of one folder ended; ``message`` says why it was rejected."""
+
+    folder: str
+    succeeded: bool
+    message: str = ""
+
+
+def create_tweets_table(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> None:
+    """Create the empty tweets table, unless it exists."""
+    create_table(spark, root, TWEETS_TABLE, STORED_TWEET_SCHEMA, TWEETS_LAYOUT, database)
+
+
+def load_folders(folders: dict[str, DataFrame], root: str, database: str = DEFAULT_DATABASE) -> list[LoadReport]:
+    """Load several folders of files one after the other into the same table.
+
+    Each load replaces the table or leaves it as it was; a rejected one is reported, and the
+    next still runs.  The table exists afterwards, even if every load was rejected.
+    """
+    reports = []
+    for folder, files in folders.items():
+        create_tweets_table(files.sparkSession, root, database)
+        try:
+            load_tweets(files, root, database)
+            reports.append(LoadReport(folder, True))
+        except LoadRejected as rejected:
+            log.warning("load of %s rejected: %s", folder, rejected)
+            reports.append(LoadReport(folder, False, str(rejected)))
+    return reports
 
 
 def load_tweets_quarantine(files: DataFrame, root: str, database: str = DEFAULT_DATABASE) -> dict[str, str]:

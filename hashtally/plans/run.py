@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from hashtally.plans import counts as counts_plan
 from hashtally.plans import export as export_plan
 from hashtally.plans import loads
-from hashtally.plans.storage import DEFAULT_DATABASE, publish, read_version
+from hashtally.plans.storage import DEFAULT_DATABASE, open_table, publish
 from hashtally.operators.records import input_file_audit
 
 log = logging.getLogger(__name__)
@@ -42,15 +42,30 @@ def full_run(files: DataFrame, root: str, run_ts: dt.datetime | None = None,
         versions["tweets"] = loads.load_tweets(files, root, database)
     except loads.LoadRejected as rejected:
         return RunReport(False, "load_tweets", message=str(rejected), versions=versions)
-    tweets = read_version(spark, versions["tweets"])
+    tweets = open_table(spark, root, loads.TWEETS_TABLE)
     try:
         versions["counts"] = counts_plan.refresh_hashtag_counts(tweets, root, run_ts, database)
     except Exception as failed:
         return RunReport(False, "refresh_hashtag_counts", message=str(failed), versions=versions)
-    stored = read_version(spark, versions["counts"])
+    stored = open_table(spark, root, counts_plan.COUNTS_TABLE)
     try:
         versions["export"], n = export_plan.export_top_hashtags(stored, root, database)
     except Exception as failed:
         return RunReport(False, "export_top_hashtags", message=str(failed), versions=versions)
     log.info("exported %d documents", n)
     return RunReport(True, "done", documents=n, versions=versions)
+
+
+def run_folders(folders: dict[str, DataFrame], root: str, run_ts: dt.datetime | None = None,
+                database: str = DEFAULT_DATABASE) -> dict[str, RunReport]:
+    """A full run over each folder of files in turn, into the same tables and export.
+
+    A run that fails at some stage leaves the later tables as the run before left them, and
+    the next run still starts.
+    """
+    reports = {}
+    for folder, files in folders.items():
+        reports[folder] = report = full_run(files, root, run_ts, database)
+        log.log(logging.INFO if report.succeeded else logging.WARNING, "run over %s ended at %s: %s", folder,
+                report.stage, report.message or f"{report.documents} documents exported")
+    return reports

@@ -10,12 +10,14 @@ deletes a folder it did not make in the same run.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hashtally.session import prepare
 
@@ -55,7 +57,7 @@ def write_version(df: DataFrame, path: str, layout: Layout, fmt: str = "parquet"
     writer.save(path)
 
 
-def point_table(spark: SparkSession, name: str, path: str, df: DataFrame, layout: Layout, fmt: str) -> None:
+def point_table(spark: SparkSession, name: str, path: str, schema: T.StructType, fmt: str = "parquet") -> None:
     """Create the database if absent and make ``name`` read the version at ``path``.
 
     The name is a catalog view over the version folder.  Replacing a view is a single
@@ -65,24 +67,63 @@ def point_table(spark: SparkSession, name: str, path: str, df: DataFrame, layout
     """
     database = name.split(".")[0]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {fmt}.`{path}`")
+    try:
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {fmt}.`{path}`")
+    except AnalysisException as nothing:  # a version without rows may have no files to take columns from
+        if nothing.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        columns = ", ".join(f"CAST(NULL AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema)
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} WHERE false")
+
+
+def _notes(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    try:
+        return prepare(spark).read.parquet(f"{root.rstrip('/')}/{table}/published")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
-def record_current(spark: SparkSession, root: str, table: str, path: str) -> None:
-    """Note ``path`` as the current version of ``table``, for later sessions."""
-    noted = spark.range(1).select(F.lit(path).alias("path"), F.current_timestamp().alias("published_at"))
+def record_current(spark: SparkSession, root: str, table: str, path: str, schema: T.StructType,
+                   fmt: str = "parquet") -> None:
+    """Note ``path`` as the current version of ``table`` with its columns, for later sessions."""
+    noted = spark.range(1).select(
+        F.lit(path).alias("path"), F.lit(schema.json()).alias("columns"), F.lit(fmt).alias("format"),
+        F.current_timestamp().alias("published_at"))
     noted.write.mode("append").parquet(f"{root.rstrip('/')}/{table}/published")
 
 
 def current_version(spark: SparkSession, root: str, table: str) -> str | None:
     """The version of ``table`` that was published last, in whatever session."""
-    try:
-        noted = prepare(spark).read.parquet(f"{root.rstrip('/')}/{table}/published")
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
+    noted = _notes(spark, root, table)
+    return None if noted is None else noted.agg(F.max_by("path", "published_at")).first()[0]
+
+
+def open_table(spark: SparkSession, root: str, table: str) -> DataFrame | None:
+    """``table`` as it was published last, in whatever session; None if it doesn't exist."""
+    noted = _notes(spark, root, table)
+    if noted is None:
         return None
-    return noted.agg(F.max_by("path", "published_at")).first()[0]
+    last = noted.agg(F.max_by(F.struct("path", "columns", "format"), "published_at").alias("v")).first()["v"]
+    schema = T.StructType.fromJson(json.loads(last["columns"]))
+    return read_version(spark, last["path"], schema, last["format"])
+
+
+def create_table(spark: SparkSession, root: str, table: str, schema: T.StructType, layout: Layout = Layout(),
+                 database: str = DEFAULT_DATABASE) -> None:
+    """Create an empty table if there is none of that name under ``root``."""
+    if current_version(spark, root, table) is None:
+        publish(spark.createDataFrame([], schema), root, table, layout, database=database)
+
+
+def attach_tables(spark: SparkSession, root: str, tables: list[str], database: str = DEFAULT_DATABASE) -> None:
+    """Give the tables under ``root`` their names in this session's catalog, as earlier
+    sessions had them."""
+    for table in tables:
+        path, opened = current_version(spark, root, table), open_table(spark, root, table)
+        if opened is not None:
+            point_table(spark, f"{database}.{table}", path, opened.schema)
 
 
 def publish(
@@ -102,8 +143,8 @@ def publish(
     spark = prepare(df.sparkSession)
     path = new_version_path(root, table)
     write_version(df, path, layout, fmt)
-    point_table(spark, f"{database}.{table}", path, df, layout, fmt)
-    record_current(spark, root, table, path)
+    point_table(spark, f"{database}.{table}", path, df.schema, fmt)
+    record_current(spark, root, table, path, df.schema, fmt)
     return path
 
 

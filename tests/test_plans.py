@@ -1,11 +1,16 @@
 """Write paths: replacement, rejection, partition pruning, resumption and idempotence."""
 
 import datetime as dt
+import os
+import subprocess
+import sys
 
 import pytest
 from pyspark.sql import functions as F
 
-from hashtally.operators.mentions import hashtag_counts
+from hashtally import jobs
+from hashtally.operators.mentions import hashtag_counts, top_hashtags
+from hashtally.operators.records import validated_landing_records
 from hashtally.plans import counts, export, loads, resumable, run, storage
 from hashtally.schemas import TWEET_COLUMNS
 from tests.compare import spark_rows
@@ -122,13 +127,48 @@ def test_incremental_counts_read_their_own_ledger(spark, scratch):
     assert again.agg(F.sum("count")).first() == once.agg(F.sum("count")).first()
 
 
-def test_loads_keep_their_columns_and_report_rejection(spark):
-    from hashtally import jobs
-
-    for _ in range(2):
-        assert len(jobs.load_tweets(spark, data_dir("sf0.001")).columns) == 17
-    with pytest.raises(Exception):
-        jobs.load_tweets(spark, data_dir("sf0.001"), strict=True)
+def test_rejected_load_leaves_no_copy_and_names_the_record(spark, scratch):
+    bad = files_df(spark, [HEADER + "\n" + record(1), HEADER + "\n" + record(3) + "\n" + record(4, followers="1.2K")])
+    with pytest.raises(loads.LoadRejected, match="bad record 2 of landing/f2.csv fails on user_followers"):
+        loads.load_tweets(bad, scratch, database="t_early")
+    left = [name for _, _, files in os.walk(scratch) for name in files if name.endswith(".parquet")]
+    assert left == []
+
+
+def test_folders_load_in_turn_into_one_table(spark, scratch):
+    good, bad = (files_df(spark, [HEADER + "\n" + record(1, followers=n)]) for n in ("1", "x"))
+    header = files_df(spark, [HEADER])
+    reports = loads.load_folders({"a": bad, "b": good, "c": bad}, scratch, database="t_folders")
+    assert [(r.folder, r.succeeded) for r in reports] == [("a", False), ("b", True), ("c", False)]
+    assert [r.id for r in storage.open_table(spark, scratch, "tweets").collect()] == ["1"]
+    loads.load_folders({"d": header}, scratch, database="t_folders")
+    assert storage.open_table(spark, scratch, "tweets").count() == spark.table("t_folders.tweets").count() == 0
+
+
+def test_jobs_load_and_run_over_both_folders(spark):
+    """The archive is sound and the landing folder isn't, so the archive's rows stay."""
+    archive = spark.read.parquet(f"{data_dir('sf0.01')}/archive_files.parquet")
+    expected = validated_landing_records(archive).select(*TWEET_COLUMNS, "day")
+    loaded = jobs.load_tweets(spark, data_dir("sf0.01"))
+    assert spark_rows(loaded) == spark_rows(expected) and loaded.count() > 0
+    top = spark_rows(top_hashtags(expected, 50).select("rank", "hashtag", F.col("count").cast("int")))
+    assert spark_rows(jobs.full_hashtag_run(spark, data_dir("sf0.01"))) == top
+
+
+def test_tables_are_found_by_later_processes(spark, scratch):
+    """A new process opens both tables by name, also after nothing but a rejected load."""
+    bad = files_df(spark, [HEADER + "\n" + record(1, followers="x")])
+    loads.load_folders({"first": bad}, scratch, database="t_durable")
+    script = f"""
+from pyspark.sql import SparkSession
+from hashtally.plans import storage
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+storage.attach_tables(spark, {scratch!r}, ["tweets", "missing"], "later")
+print("found", spark.table("later.tweets").count(), spark.table("later.tweets").columns[-1])
+"""
+    done = subprocess.run([sys.executable, "-c", script], capture_output=True, text=True, timeout=120,
+                          cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    assert "found 0 day" in done.stdout, done.stderr[-2000:]
 
 
 def test_shares_round_halves_exactly(spark):
