@@ -485,7 +485,7 @@ def hashtag_hop_distance(spark: SparkSession, folder: str, source: str = HOP_SOU
 def hashtag_communities(spark: SparkSession, folder: str) -> DataFrame:
     """Tag communities by weighted label propagation on the co-occurrence graph."""
     edges = graph.undirected_edges(graph.cooccurrence_pairs(_tweets(spark, folder)), 1)
-    communities = graph.label_propagation(edges)
+    communities = graph.label_propagation(graph.balanced_edges(edges))
     return communities.select(F.col("node").alias("hashtag"), "community", "size")
 
 

@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashtally.functions.hashtags import MENTIONS_CTE_SQL, tag_set
+from hashtally.session import run_folder
 
 DAMPING = 0.85
 PAGERANK_TOLERANCE = 1e-10
 PAGERANK_MAX_ROUNDS = 200
 # Rounds planned together between two checkpoints and convergence checks.
 ROUNDS_PER_CHECK = 10
-LABEL_ROUNDS = 200
 # A run of handle characters after '@' names an account in a post text.
 MENTION_PATTERN = "@([A-Za-z0-9_]+)"
 
@@ -33,6 +33,17 @@ def _keep(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """Write one round's state as a table and read it back.
+
+    A checkpoint keeps the size that Spark expected of its plan, and joins multiply it, so
+    after many rounds the number itself fills the memory; a file's size is real.
+    """
+    path = run_folder(df.sparkSession, "graph-rounds")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def cooccurrence_pairs(tweets: DataFrame) -> DataFrame:
     """``tag_a, tag_b, posts``: posts whose tag set holds both tags, ``tag_a < tag_b``."""
     return pairs_of_sets(tweets.select(tag_set(F.col("text"), F.col("hashtags")).alias("s")))
@@ -58,6 +69,15 @@ def undirected_edges(pairs: DataFrame, min_posts: int = 1) -> DataFrame:
     return pairs.where(F.col("posts") >= min_posts).select(F.explode(F.array(*ways)).alias("e")).select("e.*")
 
 
+def balanced_edges(edges: DataFrame) -> DataFrame:
+    """``edges`` with each weight over the product of both nodes' total weights, in whole
+    numbers and the same both ways, so that nodes linked to everything don't outweigh close ties."""
+    total = edges.groupBy("src").agg(F.sum("weight").alias("total"))
+    ends = edges.join(total, "src").join(total.select(F.col("src").alias("dst"), F.col("total").alias("other")), "dst")
+    weight = F.col("weight") / (F.least("total", "other").cast("double") * F.greatest("total", "other"))
+    return ends.select("src", "dst", F.ceil(weight * 1e12).alias("weight"))
+
+
 def nodes_of(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
 
@@ -146,31 +166,49 @@ def hop_distances(edges: DataFrame, source: str) -> DataFrame:
     return reached.select("node", F.col("hops").cast("int"))
 
 
-def label_propagation(edges: DataFrame, rounds: int = LABEL_ROUNDS) -> DataFrame:
+def label_propagation(edges: DataFrame) -> DataFrame:
     """``node, community, size`` by weighted label propagation.
 
-    Every round each node takes the label with the largest total weight among its
-    neighbours' labels and its own, its own label weighing as much as its strongest
-    edge; ties go to the smallest label.  Counting the node itself keeps neighbours from
-    swapping labels back and forth.  Rounds stop when no label changes;
-    labels that still change after ``rounds`` are an error.
+    A node takes the label that its neighbours hold with the largest total weight, if that
+    is more than its present label has; ties go to the smallest label.  Each round a random
+    half of the nodes may change.  Neighbours that change together can undo each other's gain;
+    if the weight between nodes of one label doesn't grow, the round is taken back and only
+    nodes without a changing neighbour may change, which always adds weight.  So every round
+    or the one after it adds weight, and the rounds must end.
     """
-    edges = _keep(edges.select("src", "dst", "weight"))
-    strongest = edges.groupBy("dst").agg(F.max("weight").alias("weight"))
-    with_self = _keep(edges.unionByName(strongest.select(F.col("dst").alias("src"), "dst", "weight")))
-    labels = _keep(nodes_of(edges).withColumn("label", F.col("node")))
-    for _ in range(rounds):
-        votes = with_self.join(labels.withColumnRenamed("node", "src"), "src").groupBy("dst", "label").agg(
-            F.sum("weight").alias("score")
-        )
-        best = votes.groupBy("dst").agg(F.min(F.struct((-F.col("score")).alias("neg"), "label")).alias("b"))
-        updated = _keep(best.select(F.col("dst").alias("node"), F.col("b.label").alias("label")))
-        changed = updated.join(labels, ["node", "label"], "left_anti").limit(1).count()
-        labels = updated
-        if not changed:
-            sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-            return labels.join(sizes, "label").select("node", F.col("label").alias("community"), "size")
-    raise RuntimeError(f"communities still change after {rounds} rounds")
+    edges = _stored(edges.where(F.col("src") != F.col("dst")).select("src", "dst", "weight"))
+    labels = _stored(nodes_of(edges).withColumn("label", F.col("node")))
+    weight, before, turn = -1, None, 0
+    while True:
+        turn += 1
+        votes = edges.join(labels.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node"), "label").agg(
+            F.sum("weight").alias("score"))
+        own = labels.withColumnRenamed("label", "own")
+        best = _stored(votes.join(own, "node").groupBy("node").agg(
+            F.min(F.struct((-F.col("score")).alias("neg"), "label")).alias("b"),
+            F.max(F.when(F.col("label") == F.col("own"), F.col("score")).otherwise(0)).alias("held")))
+        gains = -F.col("b.neg") > F.col("held")
+        reached, wishes = best.agg(F.coalesce(F.sum("held"), F.lit(0)), F.count_if(gains)).first()
+        draw = F.xxhash64("node", F.lit(turn))
+        alone = reached <= weight
+        if alone:
+            labels, wanted = before
+        else:
+            weight = reached
+            if not wishes:
+                break
+            wanted = best.where(gains).select("node", F.col("b.label").alias("new"))
+        moved = wanted.where(draw % 2 == 0) if not alone and wishes > 1 else wanted
+        if alone:
+            drawn = wanted.select("node", "new", F.struct(draw.alias("draw"), "node").alias("wish"))
+            rivals = edges.join(drawn.select(F.col("node").alias("src"), F.col("wish").alias("other")), "src").groupBy(
+                F.col("dst").alias("node")).agg(F.max("other").alias("other"))
+            moved = drawn.join(rivals, "node", "left").where(F.col("other").isNull() | (F.col("wish") > F.col("other")))
+        before = labels, wanted
+        labels = _stored(labels.join(moved.select("node", "new"), "node", "left").select(
+            "node", F.coalesce("new", "label").alias("label")))
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "label").select("node", F.col("label").alias("community"), "size")
 
 
 def account_key(name: F.Column) -> F.Column:
@@ -178,6 +216,12 @@ def account_key(name: F.Column) -> F.Column:
     return F.lower(F.regexp_replace(name, "[^A-Za-z0-9_]", ""))
 
 
+def mentioned_accounts(text: F.Column) -> F.Column:
+    """The keys of the accounts that a text names, repeats included."""
+    names = F.array_join(F.regexp_extract_all(text, F.lit(MENTION_PATTERN), 1), ",")
+    return F.array_remove(F.split(F.lower(names), ","), "")
+
+
 def mention_edges(tweets: DataFrame) -> DataFrame:
     """``src, dst, weight``: how often each author's posts mention or repost an account."""
     posts = tweets.where(F.col("user_name").isNotNull() & F.col("text").isNotNull()).select(

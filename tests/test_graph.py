@@ -87,6 +87,16 @@ def test_directed_pagerank_with_sinks(spark):
     assert all(abs(got[v] - expected[v]) < 1e-9 for v in expected)
 
 
+def test_label_propagation_ends_where_all_ties_are_equal(spark):
+    """Four tags used equally often with each of four others must not swap labels for ever."""
+    ways = [(a, b) for a, b in ("xy", "yx")]
+    rows = [(f"{a}{i}", f"{b}{j}", 1) for a, b in ways for i in range(4) for j in range(4)]
+    edges = spark.createDataFrame(rows, "src string, dst string, weight long")
+    found = graph.label_propagation(edges).collect()
+    assert len(found) == 8 and len({r.community for r in found}) < 8
+    assert graph.label_propagation(edges.limit(0)).count() == 0
+
+
 def test_label_propagation_separates_clusters(spark):
     df = spark.createDataFrame(POSTS, SCHEMA)
     edges = graph.undirected_edges(graph.cooccurrence_pairs(df), 1)
