@@ -149,6 +149,16 @@ def hashtag_adoption_lag(spark: SparkSession, folder: str) -> DataFrame:
     return diffusion.hashtag_adoption_lag(_tweets(spark, folder))
 
 
+def hashtag_spread_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """How many accounts took each tag up after mentioning an account that already used it."""
+    return diffusion.hashtag_spread_exposure(read_table(spark, folder, "timeline_posts"))
+
+
+def repost_cascades(spark: SparkSession, folder: str) -> DataFrame:
+    """How far and through how many accounts each original post spread."""
+    return diffusion.repost_cascades(read_table(spark, folder, "timeline_posts"))
+
+
 def copied_post_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Posts that carry the same text, such as reposts and copied campaign messages."""
     return diffusion.copied_post_groups(_tweets(spark, folder))
@@ -406,6 +416,47 @@ def full_hashtag_run(spark: SparkSession, folder: str) -> DataFrame:
     return export.ranked_documents(exported)
 
 
+def consolidated_hashtag_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The exported documents after combining stored, delivered and landed posts by id."""
+    root = run_folder(spark, "consolidated_hashtag_run")
+    report = run.consolidated_run(_tweets(spark, folder), _records(spark, folder), _files(spark, folder), root)
+    if not report.succeeded:
+        raise RuntimeError(f"{report.stage}: {report.message}")
+    return export.ranked_documents(storage.open_table(spark, root, export.EXPORT_TABLE))
+
+
+def backfill_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily counts that late and re-sent deliveries change, corrected in the stored table."""
+    root = run_folder(spark, "backfill_daily_counts")
+    counts.store_daily_counts(_tweets(spark, folder), root)
+    return counts.backfill_daily_counts(_tweets(spark, folder), _records(spark, folder), root)
+
+
+def reload_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What would become of every post if the delivered records replaced the whole table."""
+    delivered = loads.latest_posts(loads.accepted_records(_records(spark, folder)))
+    return quality.post_changes(quality.dedupe_posts(_tweets(spark, folder)), delivered)
+
+
+def durable_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """What later sessions find under the tables' names after each of two sessions loaded a
+    folder: ``session, table_name, columns, rows``."""
+    root = run_folder(spark, "durable_tables")
+    database, found = f"hashtally_{root.rsplit('/', 1)[1]}", []
+    for number, name in enumerate(("landing_files", "archive_files"), start=1):
+        files = _folders(spark.newSession(), folder)[name]
+        counts.create_counts_table(files.sparkSession, root, database)
+        if loads.load_folders({name: files}, root, database)[0].succeeded:
+            counts.refresh_hashtag_counts(storage.open_table(files.sparkSession, root, loads.TWEETS_TABLE), root, database=database)
+        later = spark.newSession()
+        tables = [loads.TWEETS_TABLE, counts.COUNTS_TABLE]
+        storage.attach_tables(later, root, tables, database)
+        for table in tables:
+            opened = later.table(f"{database}.{table}")
+            found.append((number, table, [c for c in opened.columns if c != "day"], opened.count()))
+    return spark.createDataFrame(found, "session int, table_name string, columns array<string>, rows bigint")
+
+
 def hashtag_counts_for_days(spark: SparkSession, folder: str,
                             from_day: str = "2025-03-01", to_day: str = "2025-03-07") -> DataFrame:
     """Counts over posts of a day range, reading only those days' partitions."""

@@ -79,6 +79,23 @@ def column_null_profile(tweets: DataFrame) -> DataFrame:
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
+def post_changes(stored: DataFrame, replacement: DataFrame) -> DataFrame:
+    """``id, change, changed_columns``: posts that a replacement adds, drops or changes.
+
+    Both tables hold one row per id.  Columns are compared with NULL equal to NULL, and posts
+    that stay as they are give no row.
+    """
+    old = stored.select("id", F.struct(*TWEET_COLUMNS).alias("old"))
+    new = replacement.select("id", F.struct(*TWEET_COLUMNS).alias("new"))
+    differing = F.array_compact(F.array(*[
+        F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in TWEET_COLUMNS]))
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "dropped").otherwise("changed")
+    both = F.col("old").isNotNull() & F.col("new").isNotNull()
+    changes = old.join(new, "id", "full_outer").select(
+        "id", change.alias("change"), F.when(both, differing).otherwise(F.array().cast("array<string>")).alias("changed_columns"))
+    return changes.where((F.col("change") != "changed") | (F.size("changed_columns") > 0))
+
+
 def dedupe_prior_counts(prior: DataFrame) -> DataFrame:
     """``hashtag, count, timestamp``: each tag's row from its latest run."""
     best = prior.groupBy("hashtag").agg(

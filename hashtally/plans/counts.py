@@ -10,14 +10,21 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from hashtally.operators.mentions import hashtag_counts
+from hashtally.functions.hashtags import MENTIONS_CTE_SQL
+from hashtally.operators.daily import daily_hashtag_counts
+from hashtally.operators.mentions import hashtag_counts, tags_only
 from hashtally.operators.quality import dedupe_prior_counts
+from hashtally.plans.days import read_days, replace_days
+from hashtally.plans.loads import MERGE_TWEET_RECORDS_SQL, accepted_records, latest_posts
+from hashtally.schemas import COUNTS_SCHEMA
 from hashtally.plans.storage import (
     DEFAULT_DATABASE,
     Layout,
+    create_table,
     current_version,
     new_version_path,
     point_table,
@@ -60,6 +67,12 @@ def publish_counts(counts: DataFrame, root: str, database: str = DEFAULT_DATABAS
     return path
 
 
+def create_counts_table(spark: SparkSession, root: str, database: str = DEFAULT_DATABASE) -> None:
+    """Create the empty counts table, unless it exists."""
+    stored = T.StructType([*COUNTS_SCHEMA.fields, T.StructField("day", T.DateType())])
+    create_table(spark, root, COUNTS_TABLE, stored, COUNTS_LAYOUT, database)
+
+
 def refresh_hashtag_counts(tweets: DataFrame, root: str, run_ts: dt.datetime | None = None,
                            database: str = DEFAULT_DATABASE) -> str:
     """Count all mentions of ``tweets`` and replace the counts table with them."""
@@ -98,6 +111,47 @@ def incremented_counts(prior: DataFrame, records: DataFrame, run_ts: dt.datetime
     return counts, ledger
 
 
+DAILY_TABLE = "daily_hashtag_counts"
+DAILY_SCHEMA = T.StructType([T.StructField("hashtag", T.StringType()), T.StructField("count", T.LongType()),
+                             T.StructField("day", T.DateType())])
+
+
+def store_daily_counts(tweets: DataFrame, root: str) -> None:
+    """Write the mentions per tag and posting day as a table stored by day."""
+    replace_days(daily_hashtag_counts(tweets).select(*DAILY_SCHEMA.names), root, DAILY_TABLE)
+
+
+def daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The stored daily counts as they stand."""
+    return read_days(spark, root, DAILY_TABLE, DAILY_SCHEMA)
+
+
+def backfill_daily_counts(tweets: DataFrame, records: DataFrame, root: str) -> DataFrame:
+    """Correct the stored daily counts of ``tweets`` for deliveries merged into them.
+
+    Returns ``day, hashtag, old_count, new_count`` for every count that changed.  Only the
+    posts that deliveries replace and those they bring are counted, not the whole table, and
+    only days with a changed count are rewritten.
+    """
+    typed = accepted_records(records)
+    replaced = tweets.join(typed.select("id").distinct(), "id", "left_semi")
+    parts = [(replaced, -1), (latest_posts(typed), 1)]
+    moved = [tags_only(posts.select(F.to_date("date").alias("day"), "text", "hashtags"), ["day"]).groupBy("day", "hashtag")
+             .agg((sign * F.count(F.lit(1))).alias("change")) for posts, sign in parts]
+    stored = daily_counts(tweets.sparkSession, root).select("day", "hashtag", F.col("count").alias("old_count"))
+    # Grouping, unlike a join, takes NULL days as equal.
+    every = stored.unionByName(moved[0].unionByName(moved[1]), allowMissingColumns=True).groupBy("day", "hashtag").agg(
+        F.coalesce(F.sum("old_count"), F.lit(0)).alias("old_count"), F.coalesce(F.sum("change"), F.lit(0)).alias("change"))
+    every = every.withColumn("new_count", F.col("old_count") + F.col("change")).checkpoint(eager=True)
+    changed = every.where(F.col("change") != 0)
+    touched = changed.select("day").distinct()
+    same_day = F.col("day").eqNullSafe(F.col("touched"))
+    # A row per day.
+    corrected = every.where(F.col("new_count") > 0).join(F.broadcast(touched.withColumnRenamed("day", "touched")), same_day)
+    replace_days(corrected.select("hashtag", F.col("new_count").alias("count"), "day"), root, DAILY_TABLE, touched)
+    return changed.select("day", "hashtag", "old_count", "new_count")
+
+
 def applied_records(records: DataFrame, root: str) -> DataFrame | None:
     """The ids of records that the current counts under ``root`` already hold."""
     current = current_version(records.sparkSession, root, COUNTS_TABLE)
@@ -122,3 +176,17 @@ def incremental_hashtag_counts(prior: DataFrame, records: DataFrame, root: str,
     applied = applied_records(records, root)
     counts, ledger = incremented_counts(prior, records, run_ts or run_timestamp(), applied)
     return publish_counts(counts, root, database, extra={"applied": ledger})
+
+
+# Reference SQL (DuckDB), used by the tests: the daily counts before and after a merge.
+_DAILY = MENTIONS_CTE_SQL.replace("SELECT hashtag, count(*) AS count FROM mentions GROUP BY hashtag",
+                                  "SELECT CAST(date AS DATE) AS day, hashtag, count(*) AS count FROM mentions GROUP BY ALL")
+BACKFILL_DAILY_COUNTS_SQL = f"""
+WITH merged AS ({MERGE_TWEET_RECORDS_SQL}),
+before AS ({_DAILY} SELECT * FROM counts),
+after AS ({_DAILY.replace("FROM tweets", "FROM merged")} SELECT * FROM counts)
+SELECT coalesce(b.day, a.day) AS day, coalesce(b.hashtag, a.hashtag) AS hashtag,
+       coalesce(b.count, 0) AS old_count, coalesce(a.count, 0) AS new_count
+FROM before b FULL JOIN after a ON a.day IS NOT DISTINCT FROM b.day AND a.hashtag = b.hashtag
+WHERE coalesce(b.count, 0) <> coalesce(a.count, 0)
+"""

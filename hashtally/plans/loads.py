@@ -16,6 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hashtally.operators.quality import DEDUPE_POSTS_SQL
 from hashtally.operators.records import TYPE_TWEET_RECORDS_SQL, type_tweet_records, validated_landing_records
 from hashtally.plans.storage import (
     DEFAULT_DATABASE,
@@ -76,10 +77,10 @@ def load_tweets(files: DataFrame, root: str, database: str = DEFAULT_DATABASE) -
     try:
         return publish(_stop_at_bad(validated_landing_records(files)), root, TWEETS_TABLE, TWEETS_LAYOUT, database=database)
     except Exception as failed:
-        bad = re.search(f"{BAD_RECORD} [^\n]*", str(failed))
+        bad = re.search(f"({BAD_RECORD} .*? fails on [a-z_]+)", str(failed))
         if bad is None:
             raise
-        raise LoadRejected(bad[0]) from failed
+        raise LoadRejected(bad[1]) from failed
 
 
 @dataclass(frozen=True)
@@ -133,18 +134,31 @@ def load_tweets_quarantine(files: DataFrame, root: str, database: str = DEFAULT_
     return {"tweets": tweets, "quarantine": quarantine, "empty_files": zero}
 
 
-def merged_tweets(tweets: DataFrame, records: DataFrame) -> DataFrame:
-    """Tweets with the latest valid delivery of each id in place of its older rows.
+def accepted_records(records: DataFrame) -> DataFrame:
+    """The typed delivery records that may replace posts: no error, and an id."""
+    return type_tweet_records(records).where(F.col("error").isNull() & F.col("id").isNotNull())
 
-    Source rows are typed records with no error and a non-NULL id; per id the record
-    with the latest ``received_at``, then highest ``record_id``, wins.  The winner is
-    one ``max`` over a struct per id (partial on every task), and the tweets rows to
-    keep are an anti join on id; rows with a NULL id bypass the join entirely.
-    """
-    typed = type_tweet_records(records).where(F.col("error").isNull() & F.col("id").isNotNull())
+
+def latest_posts(typed: DataFrame) -> DataFrame:
+    """The latest delivered version of each id among accepted records: latest
+    ``received_at``, then highest ``record_id``.  One ``max`` over a struct per id, partial
+    on every task."""
     key = F.struct(F.col("received_at"), F.col("record_id"), *[F.col(c) for c in TWEET_COLUMNS])
     winners = typed.groupBy(F.col("id").alias("_id")).agg(F.max(key).alias("w"))
-    winners = winners.select(*[F.col(f"w.{c}").alias(c) for c in TWEET_COLUMNS])
+    return winners.select(*[F.col(f"w.{c}").alias(c) for c in TWEET_COLUMNS])
+
+
+def merged_tweets(tweets: DataFrame, records: DataFrame) -> DataFrame:
+    """Tweets with the latest valid delivery of each id in place of its older rows."""
+    return with_latest(tweets, accepted_records(records))
+
+
+def with_latest(tweets: DataFrame, typed: DataFrame) -> DataFrame:
+    """``tweets`` with the latest of the accepted records of each id in place of its rows.
+
+    The rows to keep are an anti join on id; rows with a NULL id bypass the join entirely.
+    """
+    winners = latest_posts(typed)
     unkeyed = tweets.where(F.col("id").isNull()).select(*TWEET_COLUMNS)
     # The ids to replace are the distinct valid ids: a cheap hash aggregate, so the
     # winning rows (a sort-based aggregate over whole records) are computed once.
@@ -173,3 +187,17 @@ WHERE t.id IS NULL OR t.id NOT IN (SELECT id FROM source)
 UNION ALL
 SELECT {', '.join(TWEET_COLUMNS)} FROM source
 """
+_DIFFERING = ", ".join(f"CASE WHEN o.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in TWEET_COLUMNS)
+RELOAD_CHANGES_SQL = f"""
+WITH typed AS ({TYPE_TWEET_RECORDS_SQL}),
+n AS (SELECT * FROM typed WHERE error IS NULL AND id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC, record_id DESC) = 1),
+o AS ({DEDUPE_POSTS_SQL}),
+compared AS (
+    SELECT coalesce(o.id, n.id) AS id,
+           CASE WHEN o.id IS NULL THEN 'added' WHEN n.id IS NULL THEN 'dropped' ELSE 'changed' END AS change,
+           CASE WHEN o.id IS NULL OR n.id IS NULL THEN []::VARCHAR[]
+                ELSE list_filter([{_DIFFERING}], lambda c: c IS NOT NULL) END AS changed_columns
+    FROM o FULL JOIN n ON o.id = n.id)
+SELECT * FROM compared WHERE change <> 'changed' OR len(changed_columns) > 0
+"""

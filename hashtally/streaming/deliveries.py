@@ -26,8 +26,8 @@ from hashtally.operators.mentions import hashtag_counts, mention_count, tags_onl
 from hashtally.operators.ranking import by_count, global_prefix_max, global_rank, top_k, top_k_per_group
 from hashtally.operators.records import LATE_AFTER_SECONDS, RECORD_ERROR_SQL, sql_typed, type_tweet_records
 from hashtally.plans import storage
-from hashtally.plans.loads import TWEETS_LAYOUT, merged_tweets, with_day
-from hashtally.schemas import TWEET_COLUMNS
+from hashtally.plans.loads import accepted_records, with_latest, write_tweets_by_day
+from hashtally.schemas import TWEET_COLUMNS, TWEET_FIELDS
 from hashtally.session import prepare
 from hashtally.streaming.ledger import EpochLedger, run_available
 
@@ -286,34 +286,39 @@ def stream_batch_metrics(spark: SparkSession, source: str, root: str,
 # Upserts into the tweets table -----------------------------------------------------
 
 
-def _upsert_step(initial: str, root: str, database: str):
-    def step(batch: DataFrame, epoch: int, ledger: EpochLedger) -> dict[str, DataFrame]:
-        spark = batch.sparkSession
-        versions = ledger.read("version", "path string")
-        latest = versions.orderBy(F.col("epoch").desc()).select("path").limit(1).collect()
-        current = storage.read_version(spark, latest[0].path if latest else initial).select(*TWEET_COLUMNS)
-        path = storage.publish(with_day(merged_tweets(current, batch)), root, "tweets", TWEETS_LAYOUT,
-                               database=database)
-        invalid = type_tweet_records(batch).where(F.col("error").isNotNull()).select(
-            "record_id", "batch_id", "error"
-        )
-        return {"version": spark.createDataFrame([(path,)], "path string"), "invalid": invalid}
+def _upsert_step(batch: DataFrame, epoch: int, ledger: EpochLedger) -> dict[str, DataFrame]:
+    typed = type_tweet_records(batch)
+    invalid = typed.where(F.col("error").isNotNull()).select("record_id", "batch_id", "error")
+    return {"upserts": accepted_records(batch).drop("error"), "invalid": invalid}
+
+
+def upserted_tweets(initial: DataFrame, ledger: EpochLedger) -> DataFrame:
+    """``initial`` with the latest version of every post delivered so far in place of its rows."""
+    delivered = _accepted_schema()
+    return with_latest(initial, ledger.read("upserts", delivered)).select(*TWEET_COLUMNS)
 
-    return step
+
+def _accepted_schema() -> str:
+    """The columns of accepted delivery records."""
+    typed = ", ".join(f"{name} {kind.simpleString()}" for name, kind in TWEET_FIELDS)
+    return f"record_id bigint, batch_id bigint, received_at timestamp, {typed}"
 
 
 def stream_upsert_tweets(spark: SparkSession, source: str, initial: str, root: str,
-                         files_per_batch: int | None = None,
-                         database: str = storage.DEFAULT_DATABASE) -> DataFrame:
+                         files_per_batch: int | None = None) -> DataFrame:
     """Merge every delivery into the tweets table as it arrives; returns the final table.
 
-    Each micro-batch publishes one new version of the table, so a merge is atomic; the
-    version of each committed micro-batch is kept in the ledger.
+    A micro-batch only appends its valid records, so its work doesn't grow with the table, and
+    readers see them once it has committed.  Which version of a post is the latest is resolved
+    on reading; ``compact_upserts`` does it once and writes the result.
     """
-    ledger = _ledgered(spark, record_stream(spark, source, files_per_batch), root,
-                       _upsert_step(initial, root, database))
-    latest = ledger.read("version", "path string").orderBy(F.col("epoch").desc()).limit(1).collect()
-    return storage.read_version(spark, latest[0].path if latest else initial).select(*TWEET_COLUMNS)
+    ledger = _ledgered(spark, record_stream(spark, source, files_per_batch), root, _upsert_step)
+    return upserted_tweets(storage.read_version(spark, initial).select(*TWEET_COLUMNS), ledger)
+
+
+def compact_upserts(spark: SparkSession, initial: DataFrame, root: str, database: str = storage.DEFAULT_DATABASE) -> str:
+    """Write the table as it stands after the deliveries so far as a version by day."""
+    return write_tweets_by_day(upserted_tweets(initial, EpochLedger(spark, f"{root}/out")), root, database)
 
 
 # Reference SQL (DuckDB) for the final results, used by the tests.  Deliveries are taken

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["tweets", "tweet_records", "landing_files", "prior_counts"]
+TABLES = ["tweets", "tweet_records", "landing_files", "archive_files", "prior_counts", "timeline_posts"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

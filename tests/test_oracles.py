@@ -3,8 +3,8 @@
 import pytest
 
 from hashtally import jobs
-from hashtally.operators import authors, daily, graph, mentions, quality, records, reports
-from hashtally.plans import export, loads
+from hashtally.operators import authors, daily, diffusion, graph, mentions, quality, records, reports
+from hashtally.plans import counts, export, loads
 from hashtally.streaming import deliveries
 from tests.compare import assert_same
 from tests.conftest import data_dir
@@ -65,6 +65,10 @@ CASES = {
     "stream_late_records": deliveries.STREAM_LATE_RECORDS_SQL,
     "stream_running_top_hashtags": deliveries.STREAM_RUNNING_TOP_HASHTAGS_SQL,
     "stream_batch_metrics": deliveries.STREAM_BATCH_METRICS_SQL,
+    "backfill_daily_counts": counts.BACKFILL_DAILY_COUNTS_SQL,
+    "reload_changes": loads.RELOAD_CHANGES_SQL,
+    "hashtag_spread_exposure": diffusion.HASHTAG_SPREAD_EXPOSURE_SQL,
+    "repost_cascades": diffusion.REPOST_CASCADES_SQL,
     "stream_upsert_tweets": loads.MERGE_TWEET_RECORDS_SQL,
 }
 

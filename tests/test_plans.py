@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from hashtally import jobs
+from hashtally.operators.daily import daily_hashtag_counts
 from hashtally.operators.mentions import hashtag_counts, top_hashtags
 from hashtally.operators.records import validated_landing_records
-from hashtally.plans import counts, export, loads, resumable, run, storage
-from hashtally.schemas import TWEET_COLUMNS
+from hashtally.plans import counts, days, export, loads, resumable, run, storage
+from hashtally.schemas import TWEET_COLUMNS, TWEET_FIELDS
 from tests.compare import spark_rows
 from tests.conftest import data_dir
 
@@ -199,3 +200,78 @@ def test_full_run_stops_at_failed_stage(spark, scratch):
     assert not failed.succeeded and failed.stage == "load_tweets"
     docs = {r.hashtag: r["count"] for r in spark.table("t_run.export_top_hashtags").collect()}
     assert docs == {"aa": 3, "bb": 1, "cc": 2}
+
+
+def posts_df(spark, rows):
+    """Made-up posts of ``id, date, text, favorites``; the other columns are NULL."""
+    short = spark.createDataFrame(rows, "id string, date string, text string, favorites long")
+    return short.select(*[F.col(c).cast(t).alias(c) if c in short.columns else F.lit(None).cast(t).alias(c)
+                          for c, t in TWEET_FIELDS])
+
+
+def records_df(spark, rows):
+    """Made-up delivery records of ``record_id, received_at, id, date, text``."""
+    short = spark.createDataFrame(rows, "record_id long, received_at string, id string, date string, text string")
+    return short.select("record_id", F.lit(1).cast("long").alias("batch_id"), F.col("received_at").cast("timestamp"), *[
+        F.col(c) if c in short.columns else F.lit(None).cast("string").alias(c) for c in [*TWEET_COLUMNS, "extra"]])
+
+
+def test_backfill_rewrites_only_touched_days(spark, scratch):
+    tweets = posts_df(spark, [("1", "2025-03-01 10:00:00", "#aa", 0), ("2", "2025-03-02 10:00:00", "#aa #bb", 0),
+                              ("3", "2025-03-03 10:00:00", "#cc", 0), ("4", None, "#dd", 0)])
+    sent = records_df(spark, [(1, "2025-03-05", "2", "2025-03-03 09:00:00", "#aa #bb"), (2, "2025-03-05", "4", None, "#dd #dd"),
+                              (3, "2025-03-05", "1", "2025-03-01 10:00:00", "still #aa")])
+    counts.store_daily_counts(tweets, scratch)
+    before = days.current_days(spark, scratch, counts.DAILY_TABLE)
+    changes = counts.backfill_daily_counts(tweets, sent, scratch)
+    assert sorted((str(r.day), r.hashtag, r.old_count, r.new_count) for r in changes.collect()) == [
+        ("2025-03-02", "aa", 1, 0), ("2025-03-02", "bb", 1, 0), ("2025-03-03", "aa", 0, 1), ("2025-03-03", "bb", 0, 1),
+        ("None", "dd", 1, 2)]
+    after = days.current_days(spark, scratch, counts.DAILY_TABLE)
+    assert set(before) - set(after) == {"2025-03-02"}
+    assert [d for d in after if after[d] == before[d]] == ["2025-03-01"]
+    merged = loads.merged_tweets(tweets, sent)
+    stored = counts.daily_counts(spark, scratch)
+    assert spark_rows(stored.select("day", "hashtag", "count")) == spark_rows(
+        daily_hashtag_counts(merged).select("day", "hashtag", "count"))
+    assert counts.backfill_daily_counts(merged, sent, scratch).count() == 0
+    assert days.current_days(spark, scratch, counts.DAILY_TABLE) == after
+
+
+def test_failed_correction_leaves_the_days(spark, scratch):
+    tweets = posts_df(spark, [("1", "2025-03-01 10:00:00", "#aa", 0)])
+    counts.store_daily_counts(tweets, scratch)
+    broken = counts.daily_counts(spark, scratch).withColumn("count", F.raise_error(F.lit("stop")).cast("long"))
+    with pytest.raises(Exception, match="stop"):
+        days.replace_days(broken, scratch, counts.DAILY_TABLE, broken)
+    assert [r["count"] for r in counts.daily_counts(spark, scratch).collect()] == [1]
+
+
+def test_consolidated_posts_take_the_latest_version(spark, scratch):
+    """Each id tests one rule of precedence between the three sources."""
+    tweets = posts_df(spark, [("kept", None, "#low", 1), ("kept", None, "#high", 2), ("sent", None, "#old", 9),
+                              (None, None, "#lost", 0)])
+    sent = records_df(spark, [
+        (1, "2025-03-01", "sent", None, "#first"), (2, "2025-03-02", "sent", None, "#later"),
+        (3, "2025-03-02", "same", None, "#lower"), (4, "2025-03-02", "same", None, "#higher"),
+        (5, "2025-03-01", "1", None, "#record"), (6, "2025-02-01", "2", None, "#record"), (7, "2025-03-09", "bad", "soon", "#bad")])
+    files = files_df(spark, [HEADER + "\n" + record(1, text="#file") + "\n" + record(2, text="#file") + "\n" + record(3, text="#one"),
+                             HEADER + "\n" + record(3, text="#two") + "\n" + record(3, text="#three") + "\n" + record(4, followers="x")])
+    report = run.consolidated_run(tweets, sent, files, scratch, database="t_all")
+    assert report.succeeded
+    texts = {r.id: r.text for r in storage.open_table(spark, scratch, "tweets").collect()}
+    assert texts == {"kept": "#high", "sent": "#later", "same": "#higher", "1": "#record", "2": "#file", "3": "#three"}
+    aside = storage.open_table(spark, scratch, loads.QUARANTINE_TABLE).collect()
+    assert sorted((r.path, r.record_no, r.reason) for r in aside) == [("batch 1", 7, "date"), ("landing/f2.csv", 3, "user_followers")]
+    # A count that is no number fails the run after the posts, and the export stays.
+    documents = spark_rows(storage.open_table(spark, scratch, export.EXPORT_TABLE))
+    failed = run._in_stages([("write_unique_posts", lambda: "v"), ("refresh_hashtag_counts", lambda: 1 // 0),
+                             ("export_top_hashtags", lambda: pytest.fail("ran"))])
+    assert (failed.succeeded, failed.stage) == (False, "refresh_hashtag_counts")
+    assert spark_rows(storage.open_table(spark, scratch, export.EXPORT_TABLE)) == documents
+
+
+def test_durable_tables_hold_the_last_good_load(spark):
+    found = {(r.session, r.table_name): (r.rows, len(r.columns)) for r in jobs.durable_tables(spark, data_dir("sf0.001")).collect()}
+    assert found[1, "tweets"] == (0, 16) and found[1, "hashtag_counts"] == (0, 3)
+    assert found[2, "tweets"][0] > 0 and found[2, "hashtag_counts"][0] > 0

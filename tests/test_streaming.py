@@ -137,7 +137,9 @@ def test_batch_metrics_and_upsert(spark, records, scratch):
         assert got[r.batch_id] == (r.received_at, r.records, r.invalid, r.late, mention_total[r.batch_id])
     tweets_path = f"{data_dir(SCALE)}/tweets.parquet"
     final = deliveries.stream_upsert_tweets(spark, f"{scratch}/in/*", tweets_path, f"{scratch}/run_u",
-                                            files_per_batch=2, database="s_upsert")
+                                            files_per_batch=2)
+    compacted = deliveries.compact_upserts(spark, spark.read.parquet(tweets_path), f"{scratch}/run_u", database="s_upsert")
+    assert spark_rows(spark.read.parquet(compacted).select(*final.columns)) == spark_rows(final)
     once = loads.merged_tweets(spark.read.parquet(tweets_path), records)
     assert spark_rows(final) == spark_rows(once.select(*TWEET_COLUMNS))
 
