@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashtally.llm.spans import without_spans
-from hashtally.llm.tables import by_bytes, keep
+from hashtally.llm.tables import by_bytes, free_name, keep
 
 WINDOW_WORDS = 13
 #: A document is contaminated from this share of hit words on: one in twenty.
@@ -186,8 +186,8 @@ def _matcher(items: tuple[tuple[str, str], ...], window: int) -> Callable:
 
 
 def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, text_column: str = "text",
-                      item_id: str = "item_id", item_text: str = "text") -> DataFrame:
-    """``docs`` with a column ``found`` (which replaces one of that name).
+                      item_id: str = "item_id", item_text: str = "text", into: str = "found") -> DataFrame:
+    """``docs`` with a column ``into`` (which replaces one of that name).
 
     Its fields: ``n_words``; ``longest``, the words of the longest run shared with an item;
     ``items``, sorted ids of items with a window in the document; ``hits``, first and last
@@ -202,25 +202,27 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = WINDOW_WO
     for group in _groups(items, item_id, item_text):
         if passes:
             docs = keep(docs, "decontamination")
-            found = F.col("found")
-        docs = docs.withColumn("found", _matcher(group, window)(text, found))
+            found = F.col(into)
+        docs = docs.withColumn(into, _matcher(group, window)(text, found))
         passes += 1
     return docs
 
 
-def hit_words() -> F.Column:
-    return F.aggregate("found.hits", F.lit(0).cast("long"), lambda n, h: n + h["last"] - h["first"] + 1)
+def hit_words(found: str = "found") -> F.Column:
+    return F.aggregate(f"{found}.hits", F.lit(0).cast("long"), lambda n, h: n + h["last"] - h["first"] + 1)
 
 
-def is_contaminated() -> F.Column:
+def is_contaminated(found: str = "found") -> F.Column:
     """Whether at least one word in ``LEAST_SHARE`` is hit."""
-    return (hit_words() > 0) & (hit_words() * LEAST_SHARE >= F.col("found.n_words"))
+    return (hit_words(found) > 0) & (hit_words(found) * LEAST_SHARE >= F.col(f"{found}.n_words"))
 
 
 def without_benchmarks(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, text_column: str = "text",
                        item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """``docs`` without contaminated documents; hit runs are cut from the other texts."""
-    matched = benchmark_matches(docs, items, window, text_column, item_id, item_text).where(~is_contaminated())
-    text = F.when(F.size("found.spans") > 0, without_spans(F.col(text_column), F.col("found.spans"))).otherwise(
+    into = free_name(docs, "found")
+    matched = benchmark_matches(docs, items, window, text_column, item_id, item_text, into).where(~is_contaminated(into))
+    spans = F.col(f"{into}.spans")
+    text = F.when(F.size(spans) > 0, without_spans(F.col(text_column), spans)).otherwise(
         F.col(text_column))
     return matched.withColumn(text_column, text).select(*docs.columns)

@@ -13,8 +13,8 @@ import re
 from array import array
 
 #: Distinct chunks, and distinct words in them, that a worker remembers before it starts
-#: afresh (together about 150 MB).
-REMEMBERED = 300_000
+#: afresh (together about 150 MB), and the longest chunk worth remembering.
+REMEMBERED, LONGEST_REMEMBERED = 300_000, 64
 #: Texts that show whether white space is a safe place to split.
 _PROBES = ("one two", " Don't  stop\n", "a, b 12\t.", "x éè 中 z")
 #: Words of Latin letters, perhaps with one mark behind, make up most new chunks.
@@ -50,7 +50,8 @@ class _Chunks(dict):
                 ids += self[mark]
         else:
             ids = _packed(self.encode(chunk))
-        self[chunk] = ids
+        if len(chunk) <= LONGEST_REMEMBERED:
+            self[chunk] = ids
         return ids
 
     def word(self, word: str) -> bytes:
@@ -60,7 +61,9 @@ class _Chunks(dict):
         text = word.lower()
         if not text.isascii():
             text = text.encode().decode("latin-1").translate(_BYTE_LETTERS)
-        ids = self.words[word] = _packed([token.id for token in self.model.tokenize(text)])
+        ids = _packed([token.id for token in self.model.tokenize(text)])
+        if len(word) <= LONGEST_REMEMBERED:
+            self.words[word] = ids
         return ids
 
 

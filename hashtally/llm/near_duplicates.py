@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashtally.llm.components import components
-from hashtally.llm.tables import by_bytes, drawn, keep
+from hashtally.llm.tables import by_bytes, drawn, free_name, keep
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -235,7 +235,8 @@ def without_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, bits: i
     rows, found = _with_components(docs, words, bits, id_column, text_column)
     kept = rows.join(found, "fingerprint").where(F.col(id_column) == F.col("component_id")).select(id_column).distinct()
     known = docs.join(kept, id_column, "left_semi")
-    known = known.withColumn("_text", F.xxhash64(text_column)).dropDuplicates([id_column, "_text"]).drop("_text")
+    digest = free_name(docs, "digest")
+    known = known.withColumn(digest, F.xxhash64(text_column)).dropDuplicates([id_column, digest]).drop(digest)
     nameless = docs.where(F.col(id_column).isNull()).select(F.struct(*docs.columns).alias("_row"), id_column, text_column)
     nameless = _fingerprinted(nameless, words, id_column, text_column, text_column, "_row").join(
         found.where(F.col("component_id").isNull()), "fingerprint")

@@ -106,22 +106,21 @@ def find_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
     def of(number: int, kind: Kind) -> Column:
         def scored(span: Column) -> Column:
-            before = text.substr(F.greatest(span["start"] - CONTEXT, F.lit(0)) + 1,
-                                 F.least(span["start"], F.lit(CONTEXT)))
-            around = F.concat(before, F.lit("\n"), text.substr(span["end"] + 1, F.lit(CONTEXT)))
+            around = F.concat(F.right(span["before"], F.lit(CONTEXT)), F.lit("\n"), F.left(span["after"], F.lit(CONTEXT)))
             near = F.when(F.lower(around).rlike(kind.context), CONTEXT_SCORE).otherwise(0.0)
             return F.struct(*[span[f].alias(f) for f in ("kind", "start", "end", "found")],
                             F.least(F.lit(kind.score) + near, F.lit(1.0)).alias("score"))
 
         def whole(span: Column) -> Column:
-            found = F.regexp_extract(text.substr(span["start"] + 1, F.lit(LONGEST)), kind.whole, 0)
+            found = F.regexp_extract(F.concat(span["found"], span["after"]), kind.whole, 0)
             return F.struct(span["kind"].alias("kind"), span["start"].alias("start"),
-                            (span["start"] + F.length(found)).alias("end"), found.alias("found"))
+                            (span["start"] + F.length(found)).alias("end"), found.alias("found"), span["before"].alias("before"),
+                            F.substr(span["after"], F.length(found) - F.length(span["found"]) + 1).alias("after"))
 
-        spans = matches(text, kind.pattern, number)
+        spans = matches(text, kind.pattern, number, CONTEXT + (LONGEST if kind.whole else 0))
         spans = F.transform(spans, whole) if kind.whole else spans
         real = F.filter(spans, lambda span: kind.counts(span["found"]))
-        return F.transform(F.when(text.rlike(kind.holds), real).otherwise(no_spans()), scored)
+        return F.when(text.rlike(kind.holds), F.transform(real, scored)).otherwise(F.array())
 
     found = [of(number, kind) for number, kind in enumerate(KINDS)]
     sure = F.filter(F.concat(*found), lambda s: (s["kind"] < BASE_KINDS) | (s["score"] >= LEAST_SCORE))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashtally.llm.spans import SPANS, described, matches, no_spans, of_kind, without_spans
-from hashtally.llm.tables import by_bytes, keep
+from hashtally.llm.tables import by_bytes, free_name, keep
 
 #: A rule with more alternatives than this searches every text instead.
 MOST_ALTERNATIVES = 64
@@ -129,7 +129,9 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_column: st
     # Written first, so that Spark knows their size: few candidates are broadcast, many are
     # joined by a shuffle.
     found = keep(candidates(docs, rules, id_column, text_column), "secret-candidates")
-    found = found.select(F.col("id").alias("_id"), F.col("rules").alias("_rules"))
+    docs = docs.drop(into)
+    own_id, own_rules = free_name(docs, "candidate"), free_name(docs, "allowed_rules")
+    found = found.select(F.col("id").alias(own_id), F.col("rules").alias(own_rules))
     text = F.coalesce(F.col(text_column), F.lit(""))
     spans = []
 
@@ -137,10 +139,10 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_column: st
         return F.filter(matches(text, rule.pattern, kind), lambda span: rule.counts(span["found"]))
 
     for kind, rule in enumerate(rules):
-        searched = F.array_contains("_rules", rule.name) if trigram_query(rule.pattern) else text.rlike(rule.pattern)
+        searched = F.array_contains(own_rules, rule.name) if trigram_query(rule.pattern) else text.rlike(rule.pattern)
         spans.append(F.when(searched, real(kind, rule)).otherwise(no_spans()))
-    joined = docs.drop(into).join(found, docs[id_column].eqNullSafe(found["_id"]), "left")
-    return joined.withColumn(into, F.concat(*spans).cast(SPANS)).drop("_id", "_rules")
+    joined = docs.join(found, F.col(id_column).eqNullSafe(F.col(own_id)), "left")
+    return joined.withColumn(into, F.concat(*spans).cast(SPANS)).drop(own_id, own_rules)
 
 
 def secret_digest(found: DataFrame, rules: tuple[Rule, ...] = RULES, id_column: str = "doc_id") -> DataFrame:
@@ -155,7 +157,8 @@ def secret_digest(found: DataFrame, rules: tuple[Rule, ...] = RULES, id_column:
 def without_secrets(docs: DataFrame, instead: str = "[secret]", id_column: str = "doc_id",
                     text_column: str = "text") -> DataFrame:
     """``docs`` with every secret in its texts replaced; nothing else changes."""
-    found = find_secrets(docs, RULES, id_column, text_column, into="_secrets")
-    text = F.when(F.size("_secrets") > 0, without_spans(F.col(text_column), F.col("_secrets"), instead)).otherwise(
+    into = free_name(docs, "secrets")
+    found = find_secrets(docs, RULES, id_column, text_column, into)
+    text = F.when(F.size(into) > 0, without_spans(F.col(text_column), F.col(into), instead)).otherwise(
         F.col(text_column))
     return found.withColumn(text_column, text).select(*docs.columns)

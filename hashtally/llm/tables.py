@@ -49,3 +49,11 @@ def drawn(rows: DataFrame, by: str, wanted: int, total: int) -> DataFrame:
     """
     scale = 1 << 40
     return rows.where(F.pmod(F.xxhash64(F.lit("drawn"), by), F.lit(scale)) < scale * wanted // max(total, wanted, 1))
+
+
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, lengthened until ``rows`` has no such column."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
