@@ -14,12 +14,15 @@ REQUIRED_CONF = {
 }
 
 # Settings that help at scale but do not change results: adaptive re-planning,
-# coalescing of small shuffle partitions, and splitting of skewed join partitions.
+# coalescing of small shuffle partitions, splitting of skewed join partitions, and
+# keeping the state of streams on disk instead of in the executors' heap.
 SCALE_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -4,7 +4,9 @@ Deliveries arrive in order of ``received_at``, then ``batch_id``; one micro-batc
 hold several.  Every job below is written so that its result does not depend on how
 deliveries are grouped into micro-batches: per-delivery rules (the running top list,
 first-delivery dedup, the per-delivery watermark) are applied inside each micro-batch
-in delivery order, on top of the state committed by earlier micro-batches.
+in delivery order, on top of the state left by earlier micro-batches.  That state is what
+later deliveries can still change (ids seen, open hours, totals), so the work of a
+micro-batch doesn't grow with the number of earlier ones.
 
 Deliveries are numbered, and the latest posting time of earlier deliveries found, with
 distributed ranks and prefix maxima, so even a micro-batch holding every delivery is
@@ -21,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hashtally.functions.casting import extra_present, first_error, strict_timestamp
-from hashtally.functions.hashtags import MENTIONS_CTE_SQL
-from hashtally.operators.mentions import hashtag_counts, mention_count, tags_only
+from hashtally.functions.hashtags import MENTIONS_CTE_SQL, all_tags
+from hashtally.operators.mentions import mention_count, tags_only
 from hashtally.operators.ranking import by_count, global_prefix_max, global_rank, top_k, top_k_per_group
 from hashtally.operators.records import LATE_AFTER_SECONDS, RECORD_ERROR_SQL, sql_typed, type_tweet_records
 from hashtally.plans import storage
@@ -37,6 +39,7 @@ DELIVERY = ["received_at", "batch_id"]
 # The hourly stream accepts records up to this long behind the latest posting time.
 WATERMARK_DELAY = "6 hours"
 RUNNING_TOP = 10
+_HOURLY = "window_start timestamp, hashtag string, count bigint"
 
 
 def record_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -48,8 +51,11 @@ def record_stream(spark: SparkSession, source: str, files_per_batch: int | None
     return reader.parquet(source)
 
 
-def _ledgered(spark: SparkSession, stream: DataFrame, root: str, step) -> EpochLedger:
-    """Run ``step(batch, epoch, ledger) -> {name: DataFrame}`` once per micro-batch."""
+def _ledgered(spark: SparkSession, stream: DataFrame, root: str, step, mode: str = "append") -> EpochLedger:
+    """Run ``step(batch, epoch, ledger) -> {name: DataFrame}`` once per micro-batch.
+
+    Steps over aggregated streams (``mode`` "update") read their batch once, so it isn't kept.
+    """
     ledger = EpochLedger(spark, f"{root}/out")
 
     def handle(batch: DataFrame, epoch: int) -> None:
@@ -57,7 +63,7 @@ def _ledgered(spark: SparkSession, stream: DataFrame, root: str, step) -> EpochL
             log.info("micro-batch %d already committed; skipped", epoch)
             return
         attempt = ledger.new_attempt()
-        kept = batch.persist()
+        kept = batch.persist() if mode == "append" else batch
         try:
             for name, df in step(kept, epoch, ledger).items():
                 ledger.write(df, name, epoch, attempt)
@@ -65,7 +71,7 @@ def _ledgered(spark: SparkSession, stream: DataFrame, root: str, step) -> EpochL
             kept.unpersist()
         ledger.commit(epoch, attempt)
 
-    run_available(stream, handle, f"{root}/checkpoint")
+    run_available(stream, handle, f"{root}/checkpoint", mode)
     return ledger
 
 
@@ -118,12 +124,11 @@ def _running_top_step(k: int):
         per = m.groupBy("hashtag", "k").agg(F.count(F.lit(1)).alias("c"))
         size = max(1, math.isqrt(last))
         per = per.withColumn("block", F.floor((F.col("k") - 1) / size)).checkpoint(eager=True)
-        prior = ledger.read("counts", "hashtag string, count bigint").groupBy("hashtag").agg(
-            F.sum("count").alias("prior")
-        )
+        totals = ledger.latest("totals", "hashtag string, count bigint")
+        prior = totals.withColumnRenamed("count", "prior")
         # A tag not mentioned in this micro-batch keeps its earlier count, so it can only be
         # in a top list if it was in the earlier one.
-        earlier_top = top_k(prior.withColumnRenamed("prior", "count"), k, by_count()).select("hashtag")
+        earlier_top = top_k(totals, k, by_count()).select("hashtag")
         candidates = per.select("hashtag").unionByName(earlier_top).distinct()
         base = candidates.join(prior, "hashtag", "left").fillna(0, ["prior"])
         last_block = F.lit(-(-last // size) - 1).cast("long")
@@ -143,7 +148,8 @@ def _running_top_step(k: int):
         cumulative = filled.select("hashtag", "k", (F.col("start") + F.sum("c").over(inside)).alias("count"))
         ranked = top_k_per_group(cumulative.where(F.col("count") > 0), k, ["k"], by_count())
         tops = ranked.join(order, "k").select("batch_id", "rank", "hashtag", "count")
-        return {"counts": per.groupBy("hashtag").agg(F.sum("c").alias("count")), "tops": tops}
+        both = totals.unionByName(per.select("hashtag", F.col("c").alias("count")))
+        return {"totals": both.groupBy("hashtag").agg(F.sum("count").alias("count")), "tops": tops}
 
     return step
 
@@ -159,21 +165,25 @@ def stream_running_top_hashtags(spark: SparkSession, source: str, root: str, k:
 
 
 def _dedup_step(batch: DataFrame, epoch: int, ledger: EpochLedger) -> dict[str, DataFrame]:
-    seen = ledger.read("first_ids", "id string").select("id")
-    first = batch.where(F.col("id").isNotNull()).groupBy("id").agg(
-        F.min(F.struct(*DELIVERY, "record_id", "text", "hashtags")).alias("f")
-    )
-    new = first.join(seen, "id", "left_anti")
-    counted = new.select("f.text", "f.hashtags").unionByName(
-        batch.where(F.col("id").isNull()).select("text", "hashtags")
-    )
-    return {"counts": hashtag_counts(counted), "first_ids": new.select("id")}
+    new = batch.where(F.col("since") == F.col("until")).select(F.explode("first.tags").alias("hashtag"))
+    return {"counts": new.groupBy("hashtag").agg(F.count(F.lit(1)).alias("count"))}
 
 
 def stream_dedup_hashtag_counts(spark: SparkSession, source: str, root: str,
                                 files_per_batch: int | None = None) -> DataFrame:
-    """``hashtag, count`` where each post id counts only on its first delivery."""
-    ledger = _ledgered(spark, record_stream(spark, source, files_per_batch), root, _dedup_step)
+    """``hashtag, count`` where each post id counts only on its first delivery.
+
+    Spark's state store remembers every id with the tags of its first record, and when it
+    came first and last; an id is new if both are the time of this micro-batch.  Records
+    without an id all count, each under its record id.
+    """
+    records = record_stream(spark, source, files_per_batch).select(
+        "id", F.when(F.col("id").isNull(), F.col("record_id")).alias("unnamed"),
+        F.struct(*DELIVERY, "record_id", all_tags(F.col("text"), F.col("hashtags")).alias("tags")).alias("record"),
+        F.current_timestamp().alias("now"))  # the same for all rows of a micro-batch, also when it is repeated
+    first = records.groupBy("id", "unnamed").agg(
+        F.min("record").alias("first"), F.min("now").alias("since"), F.max("now").alias("until"))
+    ledger = _ledgered(spark, first, root, _dedup_step, "update")
     counts = ledger.read("counts", "hashtag string, count bigint")
     return counts.groupBy("hashtag").agg(F.sum("count").alias("count"))
 
@@ -185,7 +195,7 @@ def _hourly_step(delay: str):
     def step(batch: DataFrame, epoch: int, ledger: EpochLedger) -> dict[str, DataFrame]:
         typed = batch.select("record_id", *DELIVERY, "text", "hashtags",
                              strict_timestamp(F.col("date")).alias("date"))
-        before = ledger.read("max_date", "max_date timestamp").agg(F.max("max_date")).first()[0]
+        before = ledger.latest("max_date", "max_date timestamp").agg(F.max("max_date")).first()[0]
         per = typed.groupBy(*DELIVERY).agg(F.max("date").alias("latest"))
         earlier = global_prefix_max(per, [F.col(c).asc() for c in DELIVERY], "latest", "earlier")
         seen = F.greatest(F.col("earlier"), F.lit(before).cast("timestamp"))
@@ -196,26 +206,18 @@ def _hourly_step(delay: str):
         counted = rows.where(F.col("date").isNotNull() & ~late)
         counts = tags_only(counted.select("window_start", "text", "hashtags"), ["window_start"]) \
             .groupBy("window_start", "hashtag").agg(F.count(F.lit(1)).alias("count"))
-        # Windows the watermark passed during this micro-batch are final: emit them.
-        latest = typed.agg(F.max("date")).first()[0]
-        newest = max(d for d in (before, latest) if d is not None) if (before or latest) else None
-        emitted = counts.limit(0)
+        newest = max(filter(None, (before, typed.agg(F.max("date")).first()[0])), default=None)
+        # Windows the watermark has passed are final; only the others go on to the next micro-batch.
+        known = ledger.latest("open", _HOURLY).unionByName(counts).groupBy("window_start", "hashtag").agg(
+            F.sum("count").alias("count"))
+        final = F.lit(False)
         if newest is not None:
-            delay_td = _interval(delay)
-            now_mark = newest - delay_td
-            end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
-            closing = end <= F.lit(now_mark)
-            if before is not None:
-                closing = closing & (end > F.lit(before - delay_td))
-            earlier = ledger.read("counts", "window_start timestamp, hashtag string, count bigint").drop("epoch")
-            emitted = earlier.unionByName(counts).where(closing).groupBy("window_start", "hashtag").agg(
-                F.sum("count").alias("count")
-            )
+            final = F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.lit(newest - _interval(delay))
         return {
-            "emitted": emitted,
-            "counts": counts,
+            "emitted": known.where(final),
+            "open": known.where(~final),
             "late": rows.where(late).select("record_id", "batch_id", "window_start"),
-            "max_date": typed.agg(F.max("date").alias("max_date")),
+            "max_date": batch.sparkSession.range(1).select(F.lit(newest).cast("timestamp").alias("max_date")),
         }
 
     return step
@@ -228,19 +230,18 @@ def _interval(delay: str) -> dt.timedelta:
 
 def emitted_windows(ledger: EpochLedger) -> DataFrame:
     """``window_start, hashtag, count`` of the windows closed so far, each emitted once."""
-    return ledger.read("emitted", "window_start timestamp, hashtag string, count bigint").drop("epoch")
+    return ledger.read("emitted", _HOURLY).drop("epoch")
 
 
 def hourly_watermark_stream(spark: SparkSession, source: str, root: str, delay: str = WATERMARK_DELAY,
                             files_per_batch: int | None = None) -> EpochLedger:
-    """Run the hourly stream; its ledger holds ``counts`` and the ``late`` side output."""
+    """Run the hourly stream; its ledger holds closed and open windows and the ``late`` side output."""
     return _ledgered(spark, record_stream(spark, source, files_per_batch), root, _hourly_step(delay))
 
 
 def hourly_counts(ledger: EpochLedger) -> DataFrame:
     """``window_start, hashtag, count`` over records not dropped as late."""
-    counts = ledger.read("counts", "window_start timestamp, hashtag string, count bigint")
-    return counts.groupBy("window_start", "hashtag").agg(F.sum("count").alias("count"))
+    return emitted_windows(ledger).unionByName(ledger.latest("open", _HOURLY))
 
 
 def late_side_output(ledger: EpochLedger) -> DataFrame:

@@ -58,11 +58,18 @@ class EpochLedger:
         kept = rows.join(self.committed(), ["epoch", "attempt"], "left_semi")
         return kept.drop("attempt")
 
+    def latest(self, name: str, schema: str) -> DataFrame:
+        """The rows of output ``name`` that the last committed micro-batch wrote."""
+        last = self.committed().orderBy(F.col("epoch").desc()).first()
+        if last is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self._path(name)}/epoch={last.epoch}/attempt={last.attempt}")
 
-def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
+
+def run_available(stream: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
     """Run ``handler(batch, epoch)`` over everything available, then stop."""
     query = (
-        stream.writeStream.foreachBatch(handler)
+        stream.writeStream.outputMode(mode).foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
