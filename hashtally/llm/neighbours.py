@@ -1,11 +1,13 @@
 """Exact nearest vectors of a query set by inner product, as a Voronoi join.
 
-Pivots divide the queries into groups.  With one more coordinate that gives all points the
-same length, the largest inner products are the smallest distances, so the triangle
-inequality holds.  Two summaries bound each group: how far its queries lie from its pivot,
-and how near the pivot's own k + 1 nearest points of different ids are.  Only points within the bound are
-copied to the group.  Queries and points of a group are dealt out in blocks, each pair of
-blocks is solved in a task of its own, and the results are merged.
+Pivots divide the queries into groups and the points into cells.  With one more coordinate
+that gives all points the same length, the largest inner products are the smallest distances,
+so the triangle inequality holds.  Summaries bound what is needed: how far a group's queries
+lie from its pivot, how near the pivot's own k + 1 nearest points of different ids are, and
+how near and far the points of each cell lie from theirs.  Points are copied only to groups
+whose bound they meet, and queries only to cells that can hold one of their nearest.  Small
+cells share a block and large ones are split, as are large groups; each pair of blocks is
+solved in a task of its own, and the results are merged.
 """
 
 from __future__ import annotations
@@ -20,8 +22,9 @@ from pyspark.sql import functions as F
 from hashtally.llm.tables import by_bytes, keep
 from hashtally.operators.ranking import top_k_per_group
 
-#: Queries that share a pivot on average, and the most pivots; they bound what is broadcast.
-GROUP_QUERIES, MOST_PIVOTS = 512, 64
+#: A pivot's queries on average, as a multiple of the root of their number.  Groups and what is
+#: broadcast both grow with that root.
+GROUP_ROOTS = 8
 #: Points and queries in one block of a group, about.
 BLOCK_POINTS, BLOCK_QUERIES = 16_384, 8_192
 #: Queries scored against a block at once.
@@ -47,6 +50,22 @@ def _packed(rows: DataFrame, width: int, id_column: str, vector_column: str) ->
     return rows.select(F.col(id_column).alias("id"), pack(vector_column).alias("vector"))
 
 
+def _dealt(sizes: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """First block and number of blocks of every cell, and the number of all blocks.
+
+    Cells that follow each other in ``order`` share a block while they fit.
+    """
+    first, parts = np.zeros(len(sizes), dtype=np.int64), np.maximum(1, -(-sizes // BLOCK_POINTS))
+    used = room = 0
+    for cell in order:
+        if sizes[cell] > room or not used:
+            first[cell], used = used, used + int(parts[cell])
+            room = BLOCK_POINTS - int(sizes[cell])  # negative for cells of several blocks
+        else:
+            first[cell], room = used - 1, room - int(sizes[cell])
+    return first, parts, used
+
+
 def nearest(queries: DataFrame, points: DataFrame, k: int, id_column: str = "vec_id",
             vector_column: str = "vector") -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` points of largest inner product.
@@ -68,10 +87,9 @@ def nearest(queries: DataFrame, points: DataFrame, k: int, id_column: str = "vec
         empty = points.select(F.col(id_column).alias("query_id"), F.lit(1).alias("rank"), F.col(id_column).alias("vec_id"),
                               F.lit(0.0).alias("score"))
         return empty.limit(0)
-    points = keep(_packed(points, width, id_column, vector_column), "points")
     queries = keep(_packed(queries, width, id_column, vector_column).withColumn("row", F.monotonically_increasing_id()),
                    "queries")
-    wanted = min(MOST_PIVOTS, -(-query_facts[0] // GROUP_QUERIES))
+    wanted = max(1, round(query_facts[0] ** 0.5 / GROUP_ROOTS))
     pivots = _matrix(queries.orderBy(F.xxhash64("id"), "id").limit(wanted).toPandas()["vector"], width)
 
     def from_pivots(vectors: np.ndarray, level: bool) -> np.ndarray:
@@ -79,10 +97,16 @@ def nearest(queries: DataFrame, points: DataFrame, k: int, id_column: str = "vec
         lengths = np.full(len(vectors), longest) if level else (vectors**2).sum(axis=1)
         return np.sqrt(np.maximum(lengths[:, None] + (pivots**2).sum(axis=1) - 2 * vectors @ pivots.T, 0))
 
-    def group(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            distance = from_pivots(_matrix(batch["vector"], width), level=False)
-            yield batch.assign(group=distance.argmin(axis=1).astype(np.int32), distance=distance.min(axis=1))
+    def to_nearest(level: bool):
+        def group(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                distance = from_pivots(_matrix(batch["vector"], width), level)
+                yield batch.assign(group=distance.argmin(axis=1).astype(np.int32), distance=distance.min(axis=1))
+
+        return group
+
+    points = keep(_packed(points, width, id_column, vector_column).mapInPandas(
+        to_nearest(True), "id long, vector binary, group int, distance double"), "points")
 
     def closest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The k + 1 nearest points of different ids to each pivot; one of them may be a query's own."""
@@ -97,32 +121,54 @@ def nearest(queries: DataFrame, points: DataFrame, k: int, id_column: str = "vec
             best = pd.concat([best, found]).sort_values("distance").drop_duplicates(["group", "id"]).groupby("group").head(k + 1)
         yield best
 
-    grouped = keep(queries.mapInPandas(group, "id long, vector binary, row long, group int, distance double"),
+    grouped = keep(queries.mapInPandas(to_nearest(False), "id long, vector binary, row long, group int, distance double"),
                    "query-groups")
     groups = grouped.groupBy("group").agg(F.max("distance"), F.ceil(F.count(F.lit(1)) / BLOCK_QUERIES)).collect()
     reach, parts = {g: far for g, far, _ in groups}, {g: int(n) for g, _, n in groups}
-    near = points.mapInPandas(closest, "group int, id long, distance double").groupBy("group", "id").agg(
+    near = points.select("id", "vector").mapInPandas(closest, "group int, id long, distance double").groupBy("group", "id").agg(
         F.min("distance").alias("distance"))
     near = top_k_per_group(near, k + 1, ["group"], [F.col("distance").asc()])
     # With fewer ids than that, every point is needed.
     kth = dict(near.groupBy("group").agg(F.when(F.count(F.lit(1)) > k, F.max("distance")).otherwise(float("inf"))).collect())
-    # A query's k nearest lie within reach + kth of it, hence within this of its pivot.
-    bounds = np.array([2 * reach[g] + kth[g] if g in reach else -1.0 for g in range(len(pivots))])
-    bounds += 1e-6 * (1 + np.sqrt(longest))
-    blocks = -(-facts[0] // BLOCK_POINTS)
+    slack = 1e-6 * (1 + np.sqrt(longest))
+    # A query's k nearest lie within its distance from its pivot + kth, hence this near to the pivot.
+    bounds = np.array([2 * reach[g] + kth[g] if g in reach else -np.inf for g in range(len(pivots))]) + slack
+    sizes, inner, outer = np.zeros(len(pivots), dtype=np.int64), np.full(len(pivots), np.inf), np.full(len(pivots), -np.inf)
+    for cell, size, least, most in points.groupBy("group").agg(
+            F.count(F.lit(1)), F.min("distance"), F.max("distance")).collect():
+        sizes[cell], inner[cell], outer[cell] = size, least, most
+    first, splits, _ = _dealt(sizes, from_pivots(pivots[:1], level=False)[0].argsort(kind="stable"))
+    sharing: dict[tuple[int, int], list[int]] = {}  # cells by their blocks
+    for cell in np.flatnonzero(sizes):
+        sharing.setdefault((int(first[cell]), int(splits[cell])), []).append(int(cell))
 
     def copy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Points for every group that may need them."""
+        for batch in batches:
+            near = from_pivots(_matrix(batch["vector"], width), level=True) <= bounds
+            cell, lot = batch["group"].to_numpy(), pd.util.hash_array(batch["id"].to_numpy())
+            batch = batch[["id", "vector"]].assign(block=first[cell] + (lot % splits[cell].astype(np.uint64)).astype(np.int64))
+            for to in np.flatnonzero(near.any(axis=0)):
+                for part in range(parts[to]):
+                    yield batch[near[:, to]].assign(group=np.int32(to), part=np.int32(part))
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Queries for every block with a cell that may hold one of their nearest points."""
         for batch in batches:
-            row, to = np.nonzero(from_pivots(_matrix(batch["vector"], width), level=True) <= bounds)
-            yield batch.iloc[row].assign(group=to.astype(np.int32))
-
-    # One number per pivot.
-    own_parts = F.get(F.array(*[F.lit(parts.get(g, 1)) for g in range(len(pivots))]), F.col("group"))
-    copied = points.mapInPandas(copy, "id long, vector binary, group int").select(
-        "id", "vector", "group", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"),
-        F.explode(F.sequence(F.lit(0), own_parts - 1)).alias("part"))
-    asked = grouped.select("row", "id", "vector", "group", F.pmod(F.xxhash64("row"), own_parts).cast("int").alias("part"),
-                           F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+            own = batch["group"].to_numpy()
+            within = (batch["distance"].to_numpy() + np.array([kth[g] for g in own]) + slack)[:, None]
+            away = from_pivots(_matrix(batch["vector"], width), level=False)
+            needed = (away - within <= outer) & (away + within >= inner)
+            lot = pd.util.hash_array(batch["row"].to_numpy())
+            batch = batch[["row", "id", "vector", "group"]].assign(
+                part=(lot % np.array([parts[g] for g in own], dtype=np.uint64)).astype(np.int32))
+            for (start, count), cells in sharing.items():
+                some = batch[needed[:, cells].any(axis=1)]
+                for block in range(start, start + count if len(some) else start):
+                    yield some.assign(block=block)
+
+    copied = points.mapInPandas(copy, "id long, vector binary, block long, group int, part int")
+    asked = grouped.mapInPandas(ask, "row long, id long, vector binary, group int, part int, block long")
 
     def solve(asked: pd.DataFrame, own: pd.DataFrame) -> pd.DataFrame:
         own = own.sort_values("id", kind="stable")
