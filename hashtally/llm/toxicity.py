@@ -97,10 +97,10 @@ class ToxicityModel:
         return np.fromiter(map(known.__getitem__, tokens), dtype=np.float64, count=len(tokens))
 
 
-def marginals(odds: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> np.ndarray:
-    """Every token's probability of being toxic, for texts that lie one after another.
+def both_passes(odds: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The odds of label 1 against 0 at every token, from the text up to it and from what follows.
 
-    ``odds`` are the tokens' own odds.  Both passes carry the odds of label 1 against 0 and
+    ``odds`` are the tokens' own odds, of texts that lie one after another.  The passes
     step through all texts at once, the longest first, so that finished texts drop out.
     """
     (m00, m01), (m10, m11) = np.exp(moves)
@@ -117,10 +117,24 @@ def marginals(odds: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> np.nd
         at = starts[: active[t]] + t
         after = odds[at] * backward[at]
         backward[at - 1] = (m10 + after * m11) / (m00 + after * m01)
+    return forward, backward
+
+
+def marginals(odds: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> np.ndarray:
+    """Every token's probability of being toxic."""
+    forward, backward = both_passes(odds, lengths, moves)
     both = forward * backward
     return both / (1 + both)
 
 
+def expected_moves(odds: np.ndarray, forward: np.ndarray, backward: np.ndarray, moves: np.ndarray,
+                   after: np.ndarray) -> np.ndarray:
+    """How often label b is expected after label a, at the tokens ``after`` others in their text."""
+    before, behind = forward[after - 1], odds[after] * backward[after]
+    pairs = np.exp(moves)[:, :, None] * np.array([[np.ones(len(after)), behind], [before, before * behind]])
+    return (pairs / pairs.sum(axis=(0, 1))).sum(axis=2)
+
+
 def telling_features(texts: list[str], toxic: list[int]) -> dict[str, float]:
     """How strongly features tell toxic from other documents, if they do."""
     counts = Counter(), Counter()
@@ -168,13 +182,10 @@ def learn(texts: list[str], toxic: list[int]) -> ToxicityModel:
     squares = [np.full(len(used), 1e-8), 1e-8, np.full((2, 2), 1e-8)]
     for _ in range(STEPS):
         odds = np.exp(np.clip(bias + np.bincount(owner, own[feature], len(flat)), -30, 30))
-        found = marginals(odds, lengths, moves)
-        wrong = target - found
-        # Expected moves, with neighbours' probabilities taken as independent given the text.
-        p, q = found[after - 1], found[after]
-        expected = np.array([[((1 - p) * (1 - q)).sum(), ((1 - p) * q).sum()], [(p * (1 - q)).sum(), (p * q).sum()]])
+        forward, backward = both_passes(odds, lengths, moves)
+        wrong = target - forward * backward / (1 + forward * backward)
         steps = [np.bincount(feature, wrong[owner], len(used)) - PENALTY * len(flat) * own / len(used),
-                 wrong.sum(), wanted - expected]
+                 wrong.sum(), wanted - expected_moves(odds, forward, backward, moves, after)]
         squares = [s + g * g for s, g in zip(squares, steps)]
         own, bias, moves = (x + RATE * g / np.sqrt(s) for x, g, s in zip((own, bias, moves), steps, squares))
     return ToxicityModel(dict(zip(used, own.tolist())), float(bias), moves)

@@ -2,6 +2,7 @@
 
 import os
 import random
+import sys
 
 import numpy as np
 import pytest
@@ -170,19 +171,25 @@ def test_toxic_words_count_after_any_separator(spark):
 def test_marginals_match_all_labellings():
     rng = np.random.default_rng(0)
     odds, moves, lengths = np.exp(rng.normal(size=9)), rng.normal(size=(2, 2)), np.array([4, 0, 5])
-    expected = []
+    expected, pairs = [], np.zeros((2, 2))
     for own in (odds[:4], odds[4:]):
+        counts = np.zeros((2, 2))
         weights = np.zeros((len(own), 2))
         for code in range(1 << len(own)):
             y = [code >> i & 1 for i in range(len(own))]
             weight = np.prod([o**b for o, b in zip(own, y)]) * np.exp(sum(moves[a, b] for a, b in zip(y, y[1:])))
             weights[range(len(own)), y] += weight
+            for a, b in zip(y, y[1:]):
+                counts[a, b] += weight
+        pairs += counts / weights[0].sum()
         expected += (weights[:, 1] / weights.sum(axis=1)).tolist()
     assert np.allclose(toxicity.marginals(odds, lengths, moves), expected)
+    after = np.array([1, 2, 3, 5, 6, 7, 8])
+    assert np.allclose(toxicity.expected_moves(odds, *toxicity.both_passes(odds, lengths, moves), moves, after), pairs)
 
 
 def test_nearest_vectors_match_all_products(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "GROUP_QUERIES", 4)
+    monkeypatch.setattr(neighbours, "GROUP_ROOTS", 0.5)
     monkeypatch.setattr(neighbours, "BLOCK_POINTS", 50)
     rng = np.random.default_rng(2)
     vectors = [[float(x) for x in v] for v in rng.integers(-9, 9, (150, 4))] + [[1.0, 2.0, 3.0, 4.0]] * 60
@@ -199,6 +206,35 @@ def test_nearest_vectors_match_all_products(spark, monkeypatch):
     assert neighbours.nearest(rows.limit(0), rows, 5).count() == 0
 
 
+def test_far_cells_get_no_queries(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "GROUP_ROOTS", 0.5)
+    monkeypatch.setattr(neighbours, "BLOCK_POINTS", 40)
+    rng = np.random.default_rng(4)
+    # Eight tight bundles of directions, all of one length.
+    centres = np.repeat(np.vstack([np.eye(4), -np.eye(4)]), 50, axis=0)
+    vectors = centres + rng.normal(scale=0.01, size=centres.shape)
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<double>")
+    scored = spark.sparkContext.accumulator(0)
+    plain = neighbours._matrix
+
+    def counted(packed, width):
+        if sys._getframe(1).f_code.co_name == "solve":
+            scored.add(len(packed))
+        return plain(packed, width)
+
+    monkeypatch.setattr(neighbours, "_matrix", counted)
+    got = neighbours.nearest(rows.where("vec_id % 5 = 0"), rows, 3).groupBy("query_id").agg(
+        F.array_sort(F.collect_list(F.struct("rank", "vec_id"))).alias("found")).collect()
+    products = vectors @ vectors.T
+    np.fill_diagonal(products, -np.inf)
+    assert len(got) == 80
+    for r in got:
+        assert [f["vec_id"] for f in r["found"]] == np.argsort(-products[r["query_id"]])[:3].tolist()
+    # Sending all 400 points to every group would score each several times.
+    assert 480 <= scored.value < 3 * 480
+
+
 def test_repeated_rows_keep_all_neighbours(spark):
     # Id 0 lies nearest to itself in many rows; the others follow with falling products.
     rows = [(0, [9.0, 0.0])] * 8 + [(i, [9.0 - i, float(i)]) for i in range(1, 9)]
