@@ -60,6 +60,23 @@ def copied_post_groups(tweets: DataFrame) -> DataFrame:
     return groups.where(F.col("posts") > 1).drop("plain")
 
 
+def tag_lookups(uses: DataFrame, mentions: DataFrame) -> DataFrame:
+    """``fewer, more, asks, hashtag, use``: tags to look up for the two accounts of a mention.
+
+    They are those of the account that used fewer tags, so accounts with many tags and many
+    mentions don't multiply.  ``asks`` tells whether that account is the one that mentions.
+    """
+    used = uses.groupBy("account").agg(F.count(F.lit(1)).alias("tags"))
+    pairs = mentions.groupBy("account", "other").agg(F.min("date").alias("since"), F.max("date").alias("latest"))
+    pairs = pairs.join(used, "account").join(used.toDF("other", "other_tags"), "other")
+    asks = F.col("tags") <= F.col("other_tags")
+    pairs = pairs.select(F.when(asks, F.col("account")).otherwise(F.col("other")).alias("fewer"),
+                         F.when(asks, F.col("other")).otherwise(F.col("account")).alias("more"), asks.alias("asks"), "since", "latest")
+    in_time = F.when(F.col("asks"), F.col("since") <= F.col("use")).otherwise(F.col("use") < F.col("latest"))
+    own = uses.select(F.col("account").alias("fewer"), "hashtag", F.col("first_use").alias("use"))
+    return pairs.join(own, "fewer").where(in_time).select("fewer", "more", "asks", "hashtag", "use")
+
+
 def hashtag_spread_exposure(posts: DataFrame) -> DataFrame:
     """``hashtag, adopters, exposed, share``: how many accounts used a tag, and how many of
     them had by then mentioned an account that already used it.
@@ -76,9 +93,11 @@ def hashtag_spread_exposure(posts: DataFrame) -> DataFrame:
     mentions = named.select("account", "date", F.explode_outer(mentioned_accounts(F.col("text"))).alias("other")).where(
         F.col("other").isNotNull() & (F.col("other") != F.col("account"))).distinct().checkpoint(eager=True)
 
-    pairs = mentions.select("account", "other").distinct()
-    earlier = uses.select(F.col("account").alias("other"), "hashtag", F.col("first_use").alias("other_use"))
-    asked = uses.join(pairs, "account").join(earlier, ["other", "hashtag"]).where(F.col("other_use") < F.col("first_use"))
+    asked = tag_lookups(uses, mentions)
+    asked = asked.join(uses.select(F.col("account").alias("more"), "hashtag", F.col("first_use").alias("more_use")), ["more", "hashtag"]).select(
+        "hashtag", *[F.when(F.col("asks"), F.col(a)).otherwise(F.col(b)).alias(name) for name, a, b in (
+            ("account", "fewer", "more"), ("other", "more", "fewer"), ("first_use", "use", "more_use"), ("other_use", "more_use", "use"))])
+    asked = asked.where(F.col("other_use") < F.col("first_use"))
     events = mentions.select("account", "other", "date", F.col("date").alias("mentioned")).unionByName(
         asked.select("account", "other", F.col("first_use").alias("date"), "hashtag", "other_use"), allowMissingColumns=True)
     events = events.withColumn("day", F.to_date("date"))

@@ -27,6 +27,14 @@ def test_exposure_needs_a_mention_between_both_first_uses(spark):
     assert diffusion.hashtag_spread_exposure(rows.limit(0)).count() == 0
 
 
+def test_lookups_dont_multiply_tags_by_mentions(spark):
+    # Made-up accounts: one used 40 tags and mentions 30 others that used one tag each.
+    uses = spark.createDataFrame([("hub", f"t{i}", 5) for i in range(40)] + [(f"u{i}", "t1", 1) for i in range(30)],
+                                 "account string, hashtag string, first_use int")
+    mentions = spark.createDataFrame([("hub", f"u{i}", 3) for i in range(30)], "account string, other string, date int")
+    assert diffusion.tag_lookups(uses, mentions).count() == 30
+
+
 def test_cascades_follow_reposts_of_reposts(spark):
     rows = [("a", None, "text", None, 5), ("a", None, "text", None, 5)]
     last = "text"
