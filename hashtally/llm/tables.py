@@ -7,7 +7,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashtally.session import prepare, run_folder
+from hashtally.session import keep, prepare
 from hashtally.sources.tables import table_path
 
 #: Bytes of text that one Arrow batch gives to Python at most, besides its last row.
@@ -31,17 +31,6 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return by_bytes(spark).read.parquet(table_path(folder, name))
 
 
-def keep(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
-
-    This cuts the lineage: what follows starts from the files, also after the loss of
-    the executors that made them.
-    """
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def drawn(rows: DataFrame, by: str, wanted: int, total: int) -> DataFrame:
     """About ``wanted`` of ``total`` rows, those whose ``by`` has a low hash.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hashtally.functions.hashtags import MENTIONS_CTE_SQL, list_tags, text_tags
+from hashtally.operators.ranking import top_k_per_group
 from hashtally.schemas import TWEET_COLUMNS, TWEET_FIELDS
 
 
@@ -29,17 +30,10 @@ def duplicate_post_ids(tweets: DataFrame) -> DataFrame:
 
 def dedupe_posts(tweets: DataFrame) -> DataFrame:
     """One row per non-NULL id: the row greatest by favorites, retweets, then the other
-    columns in schema order, NULL lowest.  One ``max`` over a struct per id."""
-    others = [c for c in TWEET_COLUMNS if c not in ("favorites", "retweets")]
-    key = F.struct(
-        F.col("favorites").alias("k_favorites"),
-        F.col("retweets").alias("k_retweets"),
-        *[F.col(c) for c in others],
-        F.col("retweets"),
-        F.col("favorites"),
-    )
-    best = tweets.where(F.col("id").isNotNull()).groupBy("id").agg(F.max(key).alias("b"))
-    return best.select(*[F.col(f"b.{c}").alias(c) for c in TWEET_COLUMNS])
+    columns in schema order, NULL lowest."""
+    order = ["favorites", "retweets", *[c for c in TWEET_COLUMNS if c not in ("id", "favorites", "retweets")]]
+    best = top_k_per_group(tweets.where(F.col("id").isNotNull()), 1, ["id"], [F.col(c).desc_nulls_last() for c in order])
+    return best.select(*TWEET_COLUMNS)
 
 
 def list_text_disagreement(tweets: DataFrame) -> DataFrame:

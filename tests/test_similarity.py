@@ -50,3 +50,15 @@ def test_identical_and_short_texts(spark):
     got = {(r.id_a, r.id_b): round(r.similarity, 4) for r in near_duplicate_posts(full).collect()}
     assert got == {("1", "2"): 1.0, ("1", "3"): 1.0, ("2", "3"): 1.0,
                    ("1", "4"): 0.8889, ("2", "4"): 0.8889, ("3", "4"): 0.8889}
+
+
+def test_posts_are_read_once_and_split_at_white_space_only(spark, scratch):
+    # made-up posts: other kinds of white space, and a control character that is none
+    rows = [("1", "one two three four"), ("2", "One\u2003two\x85three \xa0four"), ("3", "one two three\x1cfour five six")]
+    from hashtally.schemas import TWEET_SCHEMA
+    full = [tuple(dict(id=i, text=text).get(c) for c in TWEET_SCHEMA.names) for i, text in rows]
+    spark.createDataFrame(full, TWEET_SCHEMA).write.parquet(f"{scratch}/posts")
+    tweets = spark.read.parquet(f"{scratch}/posts")
+    found = near_duplicate_posts(tweets)
+    assert [tuple(r) for r in found.collect()] == [("1", "2", 1.0)]
+    assert not set(found.inputFiles()) & set(tweets.inputFiles())
