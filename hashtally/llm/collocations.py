@@ -1,23 +1,21 @@
 """Phrases whose words keep company, mined level by level from whole texts.
 
-A phrase can only be frequent if its parts are.  So words are counted first, and texts become
-arrays of the numbers of frequent words.  Then each level's frequent phrases go into a
-double-array trie that every task receives.  A task advances the trie states of all text
-positions at once; where a position and the next one both reach an accepting state, the
-phrase one word longer is safe to count.  Tasks count by accepting state and following word,
-and Spark sums their counts.
-
-What is sent to tasks is bounded: larger vocabularies and tries are dealt into parts, each
-of which passes over the texts on its own.
+A phrase can only be frequent if its parts are.  Texts are split into words once and kept as
+arrays of word codes, each with the hashes of its distinct words.  Frequent words get numbers,
+and neighbouring ones are counted as pairs.  A bitmap of the frequent pairs, which every task
+receives, then tells where three words in a row are worth counting.  Tasks count what they
+gather, and Spark sums their counts.
+
+What is sent to tasks is bounded: a larger vocabulary is dealt into parts, and the bitmap
+stops growing.  It may let a rare pair through, whose phrases then turn out rare as well.
 """
 
 from __future__ import annotations
 
-from array import array
+import hashlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import reduce
-from itertools import repeat
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -27,16 +25,18 @@ from pyspark.sql import functions as F
 from hashtally.llm.tables import by_bytes, keep
 from hashtally.operators.ranking import global_rank, top_k_per_group
 
-#: Words in one part of the vocabulary, and phrases in one trie, about.
-MOST_WORDS, MOST_PHRASES = 250_000, 150_000
+#: Words in one part of the vocabulary, and pairs that the bitmap has room for.
+MOST_WORDS, MOST_PHRASES = 4_000_000, 8_000_000
 #: Distinct words and text positions that a task gathers before it passes its counts on.
 GATHERED_WORDS, GATHERED_POSITIONS = 250_000, 1_000_000
+#: Text positions in one row of word codes, about.
+ROW_POSITIONS = 100_000
 #: Stands for the end of a piece; no UTF-8 text holds this byte.
 _END = b"\xff"
-#: States with more children than this get a block of the trie for themselves.
-_CROWDED = 12
-#: Marks slots of the trie that are being claimed.
-_CLAIMED = 2**31 - 1
+#: Bits of the bitmap for every pair, and bits in one bitmap of Spark's.
+_PAIR_BITS, _BLOCK_BITS = 16, 8 * 4096
+#: Multipliers that spread pairs over the bitmap; products with 32-bit numbers fit 64 bits.
+_SPREAD = 805_306_457, 402_653_189
 _SEPARATORS = b".,;:!?\x0a\x0b\x0c\x0d"
 _PIECES = bytes.maketrans(_SEPARATORS, _END * len(_SEPARATORS))
 
@@ -46,73 +46,6 @@ def tokens(text: str) -> list[bytes]:
     return text.encode().lower().translate(_PIECES).replace(_END, b" \xff ").split()
 
 
-class DoubleArray:
-    """A trie over the bytes of integer pairs, in two arrays.
-
-    The child of a state by byte b lies at ``base[state] + b`` and names its parent in
-    ``check``.  States with many children get a block of their own and the others share, all
-    of one level being placed at once.
-    """
-
-    def __init__(self, firsts: np.ndarray, seconds: np.ndarray):
-        self.width = max(1, -(-int(max(firsts.max(initial=0), seconds.max(initial=0))).bit_length() // 8))
-        path = self._bytes(firsts, seconds)
-        self.base, self.check = np.zeros(1, np.int32), np.full(1, -1, np.int32)
-        states = np.zeros(len(firsts), np.int64)
-        for digits in path:
-            edges, own = np.unique(states << 8 | digits, return_inverse=True)
-            states = self._place(edges >> 8, edges & 255)[own]
-        #: Each pair's number by its accepting state.
-        self.number = np.full(len(self.check), -1, np.int32)
-        self.number[states] = np.arange(len(firsts), dtype=np.int32)
-
-    def _bytes(self, firsts: np.ndarray, seconds: np.ndarray) -> list[np.ndarray]:
-        return [word >> 8 * i & 255 for word in (firsts, seconds) for i in reversed(range(self.width))]
-
-    def _place(self, parents: np.ndarray, digits: np.ndarray) -> np.ndarray:
-        """Give every edge (sorted by parent) a slot, and return the slots."""
-        nodes, starts, sizes = np.unique(parents, return_index=True, return_counts=True)
-        old, crowded = len(self.check), int((sizes > _CROWDED).sum())
-        shared = old + 256 * crowded
-        room = shared + 3 * int(sizes[sizes <= _CROWDED].sum()) + 512
-        self.check = np.concatenate([self.check, np.full(room - old, -1, np.int32)])
-        self.base = np.concatenate([self.base, np.zeros(room - old, np.int32)])
-        slots, rng = np.zeros(len(parents), np.int64), np.random.default_rng(old)
-        own = old + 256 * np.arange(crowded)
-        for size in sorted(set(sizes.tolist()), reverse=True):
-            waiting = np.flatnonzero(sizes == size)
-            while len(waiting):
-                # All of a size try a place at once; one that finds a slot taken tries again.
-                edges = starts[waiting, None] + np.arange(size)
-                if size > _CROWDED:
-                    base, own = own[: len(waiting)], own[len(waiting) :]
-                else:
-                    base = rng.integers(shared, room - 255, len(waiting))
-                tried, claim = base[:, None] + digits[edges], np.arange(len(waiting), dtype=np.int32)[:, None] - _CLAIMED
-                free = (self.check[tried] == -1).all(axis=1)
-                self.check[tried[free]] = np.broadcast_to(claim, tried.shape)[free]
-                won = free & (self.check[tried] == claim).all(axis=1)  # the last to claim a slot has it
-                self.check[tried[free]] = -1
-                self.check[tried[won]] = nodes[waiting[won], None]
-                self.base[nodes[waiting[won]]] = base[won]
-                slots[edges[won]] = tried[won]
-                waiting = waiting[~won]
-        return slots
-
-    def numbers(self, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
-        """The number of every pair, -1 for those that the trie doesn't hold."""
-        found = np.full(len(firsts), -1, np.int64)
-        fits = (firsts | seconds) >> 8 * self.width == 0
-        alive, states = np.flatnonzero(fits), np.zeros(int(fits.sum()), np.int64)
-        for digits in self._bytes(firsts, seconds):
-            slots = self.base[states] + digits[alive]
-            slots[slots >= len(self.check)] = 0
-            real = self.check[slots] == states
-            alive, states = alive[real], slots[real]
-        found[alive] = self.number[states]
-        return found
-
-
 def _first() -> Column:
     return F.shiftright("pair", 32)
 
@@ -132,60 +65,88 @@ def _counted(rows: DataFrame, columns: list[str], least: int) -> DataFrame:
     return rows.groupBy(*columns).agg(F.sum("count").alias("count")).where(F.col("count") >= least)
 
 
-def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts: dict[str, Counter] = defaultdict(Counter)
+def _hashes(lang: str, words: np.ndarray) -> np.ndarray:
+    """64-bit hashes of a language's words by a key of its own, the same in every task."""
+    key = hashlib.blake2b(lang.encode(), digest_size=8).hexdigest()
+    return pd.util.hash_array(words, hash_key=key, categorize=False).view(np.int64)
+
 
-    def gathered() -> pd.DataFrame:
-        rows = [(lang, word.decode(), n) for lang, own in counts.items() for word, n in own.items() if word != _END]
-        counts.clear()
-        return pd.DataFrame(rows, columns=["lang", "word", "count"])
+def _split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows of two kinds: word counts, and texts as word codes."""
+    waiting: dict[str, list[bytes]] = defaultdict(list)
+    counts: dict[str, Counter] = defaultdict(Counter)
+    columns = ["lang", "word", "hash", "count", "hashes", "codes"]
+
+    def coded(lang: str) -> pd.DataFrame:
+        codes, words = pd.factorize(np.array(waiting.pop(lang), dtype=object))
+        own = counts[lang]
+        for word, n in zip(words, np.bincount(codes).tolist()):
+            own[word] += n
+        return pd.DataFrame([(None, None, None, None, _hashes(lang, words).tobytes(), codes.astype(np.int32).tobytes())], columns=columns)
+
+    def gathered() -> Iterator[pd.DataFrame]:
+        for lang in list(counts):
+            own = counts.pop(lang)
+            own.pop(_END, None)
+            items = iter(own.items())
+            while some := list(islice(items, 20_000)):  # small frames keep memory low
+                hashes = _hashes(lang, np.array([word for word, _ in some], dtype=object)).tolist()
+                rows = [(lang, word.decode(), code, n, None, None) for (word, n), code in zip(some, hashes)]
+                yield pd.DataFrame(rows, columns=columns)
 
     for batch in batches:
         for lang, text in zip(batch["lang"], batch["text"]):
-            counts[lang].update(tokens(text))
+            own = waiting[lang]
+            own += tokens(text)
+            own.append(_END)
+            if len(own) > ROW_POSITIONS:
+                yield coded(lang)
         if sum(map(len, counts.values())) > GATHERED_WORDS:
-            yield gathered()
-    yield gathered()
+            yield from gathered()
+    for lang in list(waiting):
+        yield coded(lang)
+    yield from gathered()
 
 
-def _numbered_texts(docs: DataFrame, words: DataFrame, parts: int) -> DataFrame:
-    """Every text as an array of word numbers, 0 for rare words and between pieces."""
-    numbered = docs.withColumn("words", F.lit(None).cast("binary"))
+def _numbered_texts(texts: DataFrame, words: DataFrame, parts: int) -> DataFrame:
+    """The texts' codes with the numbers they stand for, 0 for rare words and between pieces."""
+    numbered = texts.select("hashes", "codes", F.lit(None).cast("binary").alias("numbers"))
     for part in range(parts):
-        # A part holds about MOST_WORDS words; tasks make a dictionary of it.
-        own = words.where(F.col("number") % parts == part).select("lang", F.encode("word", "UTF-8").alias("word"), "number")
-        sent = docs.sparkSession.sparkContext.broadcast(own.toArrow())
+        first = part * MOST_WORDS + 1
+        own = words.where(F.col("number").between(first, first + MOST_WORDS - 1)).select("hash").toArrow()
+        sent = texts.sparkSession.sparkContext.broadcast(np.sort(own["hash"].to_numpy()))
         last = part == parts - 1
 
-        def number(batches: Iterator[pd.DataFrame], sent=sent, last=last) -> Iterator[pd.DataFrame]:
-            vocabulary: dict[str, dict[bytes, int]] = defaultdict(dict)
-            for some in sent.value.to_batches(max_chunksize=10_000):
-                for lang, word, number in zip(*(column.to_pylist() for column in some.columns)):
-                    vocabulary[lang][word] = number
+        def number(batches: Iterator[pd.DataFrame], sent=sent, first=first, last=last) -> Iterator[pd.DataFrame]:
+            known = sent.value
             for batch in batches:
                 arrays = []
-                for lang, text, earlier in zip(batch["lang"], batch["text"], batch["words"]):
-                    own = np.frombuffer(array("q", map(vocabulary[lang].get, tokens(text), repeat(0))), np.int64)
-                    arrays.append((own if earlier is None else own + np.frombuffer(earlier, np.int64)).tobytes())
-                yield batch.assign(words=arrays, text="" if last else batch["text"])
-
-        numbered = keep(numbered.mapInPandas(number, "lang string, text string, words binary"), "word-numbers")
+                for hashes, earlier in zip(batch["hashes"], batch["numbers"]):
+                    hashes = np.frombuffer(hashes, np.int64)
+                    own = np.zeros(len(hashes), np.int64) if earlier is None else np.frombuffer(earlier, np.int64).copy()
+                    if len(known):
+                        at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+                        own[known[at] == hashes] = first + at[known[at] == hashes]
+                    arrays.append(own.tobytes())
+                yield batch.assign(numbers=arrays, hashes=b"" if last else batch["hashes"])
+
+        numbered = keep(numbered.mapInPandas(number, "hashes binary, codes binary, numbers binary"), "word-numbers")
         sent.destroy()
-    return numbered.select("words")
+    return numbered.select("codes", "numbers")
 
 
 def _positions(batches: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
     """The texts' word numbers one after another, with 0 between texts, in large arrays."""
     waiting, size = [], 0
     for batch in batches:
-        for words in batch["words"]:
-            waiting += [words, bytes(8)]
-            size += len(words) // 8 + 1
-        if size > GATHERED_POSITIONS:
-            yield np.frombuffer(b"".join(waiting), np.int64)
-            waiting, size = [], 0
+        for codes, numbers in zip(batch["codes"], batch["numbers"]):
+            waiting.append(np.frombuffer(numbers, np.int64)[np.frombuffer(codes, np.int32)])
+            size += len(waiting[-1])
+            if size > GATHERED_POSITIONS:
+                yield np.concatenate(waiting)
+                waiting, size = [], 0
     if waiting:
-        yield np.frombuffer(b"".join(waiting), np.int64)
+        yield np.concatenate(waiting)
 
 
 def _pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -196,32 +157,42 @@ def _pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"pair": keys, "count": counts})
 
 
+def _slot(first, second, size: int):
+    """The bit of a pair, for columns as for arrays."""
+    return (first * _SPREAD[0] + second * _SPREAD[1]) % size
+
+
+def _bitmap(pairs: DataFrame) -> np.ndarray:
+    """Bytes whose bits mark the slots of all ``pairs``."""
+    blocks = -(-_PAIR_BITS * max(1, min(pairs.count(), MOST_PHRASES)) // _BLOCK_BITS)
+    slots = pairs.select((_slot(_first(), _second(), blocks * _BLOCK_BITS) + 1).alias("slot"))
+    marked = slots.groupBy(F.bitmap_bucket_number("slot").alias("block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
+    bits = np.zeros((blocks, _BLOCK_BITS // 8), np.uint8)
+    for row in marked.collect():  # at most 16 MB
+        bits[row["block"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return bits.ravel()
+
+
 def _triples(texts: DataFrame, pairs: DataFrame, least: int) -> DataFrame:
     """Counts of three words in a row, both of whose pairs are frequent."""
-    spark, found = texts.sparkSession, []
-    parts = -(-pairs.count() // MOST_PHRASES)
-    for part in range(parts):
-        # Both pairs of a triple share its middle word, which decides the part.
-        own = pairs.where((_first() % parts == part) | (_second() % parts == part)).select("pair").toArrow()
-        own = np.sort(own["pair"].to_numpy())
-        sent = spark.sparkContext.broadcast((DoubleArray(own >> 32, own & 2**32 - 1), own))
-
-        def count(batches: Iterator[pd.DataFrame], sent=sent, part=part) -> Iterator[pd.DataFrame]:
-            trie, own = sent.value
-            for words in _positions(batches):
-                states = trie.numbers(words[:-1], words[1:])
-                safe = np.flatnonzero((states[:-1] >= 0) & (states[1:] >= 0) & (words[1:-1] % parts == part))
-                reached, following = np.unique(states[safe + 1], return_inverse=True)
-                keys, at = np.unique(states[safe] * len(reached) + following, return_inverse=True)
-                before, after = own[keys // max(len(reached), 1)], own[reached[keys % max(len(reached), 1)]]
-                yield pd.DataFrame({"pair": before, "next_pair": after, "count": np.bincount(at, minlength=len(keys))})
-
-        counts = _counted(texts.mapInPandas(count, "pair long, next_pair long, count long"), ["pair", "next_pair"], least)
-        found.append(keep(counts, "triples"))
-        sent.destroy()
-    if not found:
-        return spark.createDataFrame([], "pair long, next_pair long, count long")
-    return reduce(DataFrame.unionByName, found)  # each triple is in one part
+    sent = texts.sparkSession.sparkContext.broadcast(_bitmap(pairs))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bits, low = sent.value, 2**32 - 1
+        for words in _positions(batches):
+            slots = _slot(words[:-1], words[1:], 8 * len(bits))
+            likely = (words[:-1] > 0) & (words[1:] > 0) & (bits[slots >> 3] >> (slots & 7) & 1 > 0)
+            safe = np.flatnonzero(likely[:-1] & likely[1:])
+            before, at = np.unique(words[safe] << 32 | words[safe + 1], return_inverse=True)
+            keys, counts = np.unique(at << 32 | words[safe + 2], return_counts=True)
+            pair = before[keys >> 32]
+            yield pd.DataFrame({"pair": pair, "next_pair": (pair & low) << 32 | keys & low, "count": counts})
+
+    counts = _counted(texts.mapInPandas(count, "pair long, next_pair long, count long"), ["pair", "next_pair"], least)
+    triples = keep(counts, "triples")
+    sent.destroy()
+    return triples
 
 
 def collocations(docs: DataFrame, least: int = 10, inside: int = 50, top: int = 2000, lang_column: str = "lang",
@@ -238,11 +209,12 @@ def collocations(docs: DataFrame, least: int = 10, inside: int = 50, top: int =
     """
     spark = by_bytes(docs.sparkSession)
     docs = docs.select(F.coalesce(lang_column, F.lit("und")).alias("lang"), F.coalesce(text_column, F.lit("")).alias("text"))
-    counted = docs.mapInPandas(_word_counts, "lang string, word string, count long")
-    words = keep(_counted(counted, ["lang", "word"], 1), "word-counts")
+    split = keep(docs.mapInPandas(
+        _split, "lang string, word string, hash long, count long, hashes binary, codes binary"), "split-texts")
+    words = keep(_counted(split.where(F.col("word").isNotNull()), ["lang", "word", "hash"], 1), "word-counts")
     sizes = words.groupBy("lang").agg(F.sum("count").alias("n"))
-    frequent = keep(global_rank(words.where(F.col("count") >= least), [F.col("lang"), F.col("word")], "number"), "frequent-words")
-    texts = _numbered_texts(docs, frequent, max(1, -(-frequent.count() // MOST_WORDS)))
+    frequent = keep(global_rank(words.where(F.col("count") >= least), [F.col("hash")], "number"), "frequent-words")
+    texts = _numbered_texts(split.where(F.col("codes").isNotNull()), frequent, max(1, -(-frequent.count() // MOST_WORDS)))
     pairs = keep(_counted(texts.mapInPandas(_pairs, "pair long, count long"), ["pair"], least), "pairs")
     triples = _triples(texts, pairs, least)
 

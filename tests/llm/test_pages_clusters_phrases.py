@@ -105,7 +105,7 @@ def plain_collocations(rows, least, inside, top):
 
 @pytest.mark.parametrize("most", [10**6, 7])
 def test_collocations_match_plain_counts(spark, monkeypatch, most):
-    """Small limits deal the vocabulary and the tries into many parts."""
+    """Small limits deal the vocabulary into many parts and crowd the bitmap."""
     monkeypatch.setattr(collocations, "MOST_WORDS", most)
     monkeypatch.setattr(collocations, "MOST_PHRASES", 10 * most)
     rng = random.Random(2)
@@ -119,6 +119,21 @@ def test_collocations_match_plain_counts(spark, monkeypatch, most):
     assert collocations.collocations(docs.limit(0)).count() == 0
 
 
+def test_words_named_like_languages_stay_apart(spark):
+    texts = [("en", "fr fr en en " * 9), ("fr", "en en fr fr " * 7), (None, "en und en " * 8), ("en", "und und " * 6)]
+    found = collocations.collocations(spark.createDataFrame(texts, "lang string, text string"))
+    assert sorted(map(tuple, found.collect())) == plain_collocations(texts, 10, 50, 2000)
+
+
+def test_texts_are_passed_once_for_any_number_of_phrases(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(collocations, "MOST_PHRASES", 3)
+    monkeypatch.setattr(collocations, "keep", lambda df, name, keep=collocations.keep: kept.append(name) or keep(df, name))
+    docs = spark.createDataFrame([("en", "a b c d e f g h " * 20)], "lang string, text string")
+    assert collocations.collocations(docs).count() > 0
+    assert kept.count("triples") == 1
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     a, left, right = 3_000_000_019, 4_000_000_007, 5_000_000_029
     row = spark.createDataFrame([(a, left, right)], "a long, l long, r long")
